@@ -80,13 +80,24 @@ def sessionize(
         *partials.keys(),
         F.when(at_edge, F.lit(None)).otherwise(F.col("time1")).alias("_solo"),
     )
+    return merge_pieces(pieces, keys, gap_s, merges, solo="_solo").select(*keys, "time1", "time2", *partials.keys())
+
+
+def merge_pieces(pieces: DataFrame, keys: list[str], gap_s: int, merges: dict[str, Column],
+                 solo: str | None = None) -> DataFrame:
+    """Merge session pieces (keys, time1, time2 and partial aggregates) whose intervals
+    come within ``gap_s`` seconds of each other, recombining the partials with ``merges``.
+
+    Pieces with a non-null ``solo`` value form groups of their own.
+    """
+    group = [*keys, solo] if solo else list(keys)
     merge_window = F.session_window(event_time(F.col("time1")), _gap_interval(F.col("time1"), F.col("time2"), gap_s))
-    merged = pieces.groupBy(*keys, "_solo", merge_window.alias("_sw")).agg(
+    merged = pieces.groupBy(*group, merge_window.alias("_sw")).agg(
         F.min("time1").alias("time1"),
         F.max("time2").alias("time2"),
         *[expr.alias(name) for name, expr in merges.items()],
     )
-    return merged.select(*keys, "time1", "time2", *partials.keys())
+    return merged.select(*keys, "time1", "time2", *merges.keys())
 
 
 def order_key(time_s: Column, seg: Column, dir_: Column, westbound: int = 1) -> Column:

@@ -41,6 +41,13 @@ def stop_window_summary(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s
     report is expanded to its windows in the scan stage and aggregated
     partially before the shuffle.
     """
+    return window_summary_columns(stop_window_partials(reports, size_s, slide_s), size_s)
+
+
+def stop_window_partials(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s: int = STOP_SLIDE_S) -> DataFrame:
+    """Per (vid, dir, pos, win_start): n, time1, time2 and ``first`` (struct of time_s, xway,
+    seg of the first report).  Partials of the same window combine with
+    ``merge_window_partials``."""
     stopped = reports.where((F.col("spd") == 0) & F.col("pos").isNotNull())
     expanded = stopped.select(
         *STOP_KEYS,
@@ -48,17 +55,26 @@ def stop_window_summary(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s
         F.struct("time_s", "xway", "seg").alias("first"),
         F.explode(_window_starts(F.col("time_s"), size_s, slide_s)).alias("win_start"),
     )
-    windows = expanded.groupBy(*STOP_KEYS, "win_start").agg(
+    return expanded.groupBy(*STOP_KEYS, "win_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("time_s").alias("time1"),
         F.max("time_s").alias("time2"),
         F.min("first").alias("first"),
     )
+
+
+def merge_window_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*STOP_KEYS, "win_start").agg(
+        F.sum("n").alias("n"), F.min("time1").alias("time1"), F.max("time2").alias("time2"), F.min("first").alias("first")
+    )
+
+
+def window_summary_columns(windows: DataFrame, size_s: int = STOP_WINDOW_S) -> DataFrame:
     return windows.select(
         *STOP_KEYS,
         "win_start",
         (F.col("win_start") + F.lit(size_s)).alias("win_end"),
-        "n",
+        F.col("n").cast("bigint").alias("n"),
         "time1",
         "time2",
         F.col("first.xway").alias("xway"),
@@ -128,16 +144,30 @@ def accident_incidents(reports: DataFrame, n_reports: int = ACCIDENT_REPORTS,
     vid, dir, pos, time1 (smallest), time2 (largest), xway and seg of the row with
     the smallest time1 (ties: smallest xway, then seg), n_rows (rows merged).
     """
-    rows = accidents(reports, n_reports, size_s, slide_s).select(
-        *STOP_KEYS, "time1", "time2", F.struct("time1", "xway", "seg").alias("first_row")
-    )
+    rows = incident_pieces(accidents(reports, n_reports, size_s, slide_s))
     incidents = sessionize(
-        rows, STOP_KEYS, "time1", 0,
+        rows.drop("n_rows"), STOP_KEYS, "time1", 0,
         partials={"n_rows": F.count(F.lit(1)), "first_row": F.min("first_row")},
-        merges={"n_rows": F.sum("n_rows"), "first_row": F.min("first_row")},
+        merges=incident_merges(),
         end="time2",
         max_span_s=size_s - 1,
     )
+    return incident_columns(incidents)
+
+
+def incident_pieces(accident_rows: DataFrame) -> DataFrame:
+    """Accident rows as mergeable incident pieces: vid, dir, pos, time1, time2, n_rows, first_row."""
+    return accident_rows.select(
+        *STOP_KEYS, "time1", "time2", F.lit(1).cast("bigint").alias("n_rows"),
+        F.struct("time1", "xway", "seg").alias("first_row"),
+    )
+
+
+def incident_merges() -> dict:
+    return {"n_rows": F.sum("n_rows"), "first_row": F.min("first_row")}
+
+
+def incident_columns(incidents: DataFrame) -> DataFrame:
     return incidents.select(
         *STOP_KEYS,
         F.col("time1").cast("int").alias("time1"),

@@ -34,20 +34,17 @@ def control_zone_reports(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int =
     return reports.where(F.col("seg").between(lo, hi)).select(*REPORT_FIELDS)
 
 
-def _zone_rows(reports: DataFrame, lo: int, hi: int) -> DataFrame:
+def zone_rows(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int = ZONE_LAST_SEG) -> DataFrame:
+    """Zone reports with a speed, keyed for passes, with their in-pass order key."""
     return reports.where(F.col("seg").between(lo, hi) & F.col("spd").isNotNull()).select(
         *PASS_KEYS, "time_s", "spd", "seg",
         order_key(F.col("time_s"), F.col("seg"), F.col("dir"), WESTBOUND).alias("ord"),
     )
 
 
-def speed_runs(rows: DataFrame, gap_s: int = PASS_GAP_S, bucket_s: int = 600) -> DataFrame:
-    """Sessionize reports (vid, xway, dir, time_s, spd, seg, ord) into runs.
-
-    One row per run: vid, xway, dir, time1, time2, first_seg, last_seg, n,
-    sum_spd, max_spd.
-    """
-    partials = {
+def run_partials() -> dict:
+    """Per-piece aggregates of a run of reports (rows carry spd, seg and ord)."""
+    return {
         "n": F.count(F.lit(1)),
         "sum_spd": F.sum(F.col("spd").cast("bigint")),
         "max_spd": F.max("spd"),
@@ -56,7 +53,11 @@ def speed_runs(rows: DataFrame, gap_s: int = PASS_GAP_S, bucket_s: int = 600) ->
         "last_ord": F.max("ord"),
         "last_seg": F.max_by("seg", "ord"),
     }
-    merges = {
+
+
+def run_merges() -> dict:
+    """How pieces of one run combine their ``run_partials``."""
+    return {
         "n": F.sum("n"),
         "sum_spd": F.sum("sum_spd"),
         "max_spd": F.max("max_spd"),
@@ -65,13 +66,21 @@ def speed_runs(rows: DataFrame, gap_s: int = PASS_GAP_S, bucket_s: int = 600) ->
         "last_ord": F.max("last_ord"),
         "last_seg": F.max_by("last_seg", "last_ord"),
     }
-    return sessionize(rows, PASS_KEYS, "time_s", gap_s, partials, merges, bucket_s=bucket_s)
+
+
+def speed_runs(rows: DataFrame, gap_s: int = PASS_GAP_S, bucket_s: int = 600) -> DataFrame:
+    """Sessionize reports (vid, xway, dir, time_s, spd, seg, ord) into runs.
+
+    One row per run: vid, xway, dir, time1, time2, n, sum_spd, max_spd,
+    first_ord, first_seg, last_ord, last_seg.
+    """
+    return sessionize(rows, PASS_KEYS, "time_s", gap_s, run_partials(), run_merges(), bucket_s=bucket_s)
 
 
 def zone_passes(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int = ZONE_LAST_SEG,
                 gap_s: int = PASS_GAP_S) -> DataFrame:
     """Passes with all their statistics (internal form shared by the zone reports)."""
-    return speed_runs(_zone_rows(reports, lo, hi), gap_s)
+    return speed_runs(zone_rows(reports, lo, hi), gap_s)
 
 
 def zone_sessions(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int = ZONE_LAST_SEG,
@@ -81,7 +90,7 @@ def zone_sessions(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int = ZONE_L
     return passes.select(*PASS_KEYS, F.col("time1").cast("int"), F.col("time2").cast("int"), "n")
 
 
-def _summary_columns(passes: DataFrame) -> DataFrame:
+def pass_summary_columns(passes: DataFrame) -> DataFrame:
     truncated = F.expr("sum_spd div n").cast("double")
     exact = (F.col("sum_spd") / F.col("n")).cast("double")
     return passes.select(
@@ -100,7 +109,7 @@ def zone_pass_summary(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int = ZO
                       gap_s: int = PASS_GAP_S) -> DataFrame:
     """One row per pass: vid, xway, dir, time1, time2, first_seg, last_seg, n and
     avg_spd, the sum of speeds divided by n truncated toward zero, as a double."""
-    return _summary_columns(zone_passes(reports, lo, hi, gap_s)).drop("exact_spd")
+    return pass_summary_columns(zone_passes(reports, lo, hi, gap_s)).drop("exact_spd")
 
 
 def _leaves_at_exit(lo: int, hi: int):
@@ -109,12 +118,12 @@ def _leaves_at_exit(lo: int, hi: int):
     )
 
 
-def _coded_traversal(lo: int, hi: int):
+def coded_traversal(lo: int, hi: int):
     """Starts at either end, leaves at the exit, at least two reports."""
     return (F.col("n") > 1) & F.col("first_seg").isin(lo, hi) & _leaves_at_exit(lo, hi)
 
 
-def _full_traversal(lo: int, hi: int):
+def full_traversal(lo: int, hi: int):
     """Enters at the entry and leaves at the exit for its direction, at least two reports."""
     enters = ((F.col("dir") == EASTBOUND) & (F.col("first_seg") == lo)) | (
         (F.col("dir") == WESTBOUND) & (F.col("first_seg") == hi)
@@ -125,7 +134,7 @@ def _full_traversal(lo: int, hi: int):
 def zone_traversals(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int = ZONE_LAST_SEG) -> DataFrame:
     """Passes (columns of ``zone_pass_summary``) that start at either zone end and
     leave at the exit for their direction, with at least two reports."""
-    return zone_pass_summary(reports, lo, hi).where(_coded_traversal(lo, hi))
+    return zone_pass_summary(reports, lo, hi).where(coded_traversal(lo, hi))
 
 
 def avg_speed_fines(reports: DataFrame, limit: int = AVG_SPEED_LIMIT_MPH,
@@ -133,7 +142,7 @@ def avg_speed_fines(reports: DataFrame, limit: int = AVG_SPEED_LIMIT_MPH,
     """Average-speed fines as coded: time1, time2, vid, xway, dir, avg_spd (truncated mean)."""
     return (
         zone_pass_summary(reports, lo, hi)
-        .where(_coded_traversal(lo, hi) & (F.col("avg_spd") > limit))
+        .where(coded_traversal(lo, hi) & (F.col("avg_spd") > limit))
         .select(*AVG_SPEED_FINE_COLUMNS)
     )
 
@@ -143,7 +152,7 @@ def avg_speed_fines_full_zone(reports: DataFrame, limit: int = AVG_SPEED_LIMIT_M
     """Average-speed fines as documented: only passes from the entry to the exit; mean truncated."""
     return (
         zone_pass_summary(reports, lo, hi)
-        .where(_full_traversal(lo, hi) & (F.col("avg_spd") > limit))
+        .where(full_traversal(lo, hi) & (F.col("avg_spd") > limit))
         .select(*AVG_SPEED_FINE_COLUMNS)
     )
 
@@ -151,9 +160,9 @@ def avg_speed_fines_full_zone(reports: DataFrame, limit: int = AVG_SPEED_LIMIT_M
 def avg_speed_fines_exact_mean(reports: DataFrame, limit: int = AVG_SPEED_LIMIT_MPH,
                                lo: int = ZONE_FIRST_SEG, hi: int = ZONE_LAST_SEG) -> DataFrame:
     """The coded rule with the exact mean speed, so a mean of 60.8 is fined."""
-    summary = _summary_columns(zone_passes(reports, lo, hi))
+    summary = pass_summary_columns(zone_passes(reports, lo, hi))
     return (
-        summary.where(_coded_traversal(lo, hi) & (F.col("exact_spd") > limit))
+        summary.where(coded_traversal(lo, hi) & (F.col("exact_spd") > limit))
         .select("time1", "time2", "vid", "xway", "dir", F.col("exact_spd").alias("avg_spd"))
     )
 
@@ -162,9 +171,9 @@ def avg_speed_rule_differences(reports: DataFrame, limit: int = AVG_SPEED_LIMIT_
                                lo: int = ZONE_FIRST_SEG, hi: int = ZONE_LAST_SEG) -> DataFrame:
     """Passes fined by exactly one of the coded rule (either end, truncated mean) and the
     documented rule (entry to exit, exact mean), with both means and the rule that fines it."""
-    summary = _summary_columns(zone_passes(reports, lo, hi))
-    coded = _coded_traversal(lo, hi) & (F.col("avg_spd") > limit)
-    documented = _full_traversal(lo, hi) & (F.col("exact_spd") > limit)
+    summary = pass_summary_columns(zone_passes(reports, lo, hi))
+    coded = coded_traversal(lo, hi) & (F.col("avg_spd") > limit)
+    documented = full_traversal(lo, hi) & (F.col("exact_spd") > limit)
     return summary.where(coded != documented).select(
         "time1", "time2", "vid", "xway", "dir", "avg_spd", "exact_spd",
         F.when(coded, F.lit("coded_only")).otherwise(F.lit("documented_only")).alias("rule"),

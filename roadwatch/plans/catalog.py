@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import abnormal, feed, quality, radar, stops, summaries, traffic, zone
 from roadwatch.operators import event_time as stamps
-from roadwatch.session import shuffle_partitions
+from roadwatch.plans import jobs
+from roadwatch.session import scratch_path, shuffle_partitions
+from roadwatch.sinks import csv, tables
 from roadwatch.sources.tables import feed_files, feed_lines, position_reports
 
 
@@ -176,3 +178,54 @@ def watermarked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.watermarked_reports(
         feed_lines(spark, data_dir), feed_files(spark, data_dir), partitions=shuffle_partitions(spark)
     )
+
+
+# --- writers and whole jobs --------------------------------------------------------
+# These write into a fresh folder under the session's checkpoint root and return
+# what they wrote, read back from storage.
+
+def ingest_with_quarantine_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the feed into a typed table and a quarantine table; returns both, read back."""
+    out = scratch_path(spark, "ingest")
+    return jobs.ingest_to_tables(feed_lines(spark, data_dir), f"{out}/typed", f"{out}/quarantine")
+
+
+def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the average-speed fines as a CSV report folder; returns its lines."""
+    out = scratch_path(spark, "avgspeedfines")
+    csv.write_report_csv(zone.avg_speed_fines(position_reports(spark, data_dir)), out)
+    return csv.read_report_lines(spark, out)
+
+
+def write_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the speed fines as one file ``speedfines.csv``; returns its lines."""
+    out = scratch_path(spark, "reports")
+    path = csv.write_report_single_file(radar.speed_fines(position_reports(spark, data_dir)), out, "speedfines.csv")
+    return csv.read_report_lines(spark, path)
+
+
+def write_partitioned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.write_partitioned_reports(position_reports(spark, data_dir), scratch_path(spark, "reports-by-hour"))
+
+
+def telematics_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.telematics_reports_batch(position_reports(spark, data_dir), scratch_path(spark, "telematics"))
+
+
+def telematics_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.telematics_feed_batch(feed_lines(spark, data_dir), scratch_path(spark, "telematics-feed"))
+
+
+def telematics_feed_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.telematics_feed_batch_quarantine(feed_lines(spark, data_dir), scratch_path(spark, "telematics-feed"))
+
+
+def incremental_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two merge runs: the files that arrived in the first half of the feed's arrival span,
+    then every file (the first run's files load again and change nothing)."""
+    files = feed_files(spark, data_dir)
+    span = files.agg(F.min(F.unix_micros("arrived_at")).alias("lo"), F.max(F.unix_micros("arrived_at")).alias("hi"))
+    bounds = span.first()
+    middle = (bounds["lo"] + bounds["hi"]) // 2 if bounds["lo"] is not None else 0
+    runs = [files.where(F.unix_micros("arrived_at") <= middle), files]
+    return jobs.incremental_feed_upsert(feed_lines(spark, data_dir), runs, scratch_path(spark, "typed-feed"))

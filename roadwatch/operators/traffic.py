@@ -13,7 +13,7 @@ from roadwatch.schema import PASS_GAP_S, REPORT_FIELDS, WESTBOUND
 SEGMENT_KEYS = ["xway", "dir", "seg"]
 
 
-def _per_vehicle_minute(reports: DataFrame) -> DataFrame:
+def vehicle_minute_partials(reports: DataFrame) -> DataFrame:
     """Partial counts per (xway, dir, seg, minute, vid): the first step of an exact distinct count."""
     rows = reports.where(F.col("seg").isNotNull()).select(
         *SEGMENT_KEYS, floor_seconds(F.col("time_s"), 60).alias("minute"), "vid", "spd"
@@ -32,7 +32,18 @@ def segment_minute_traffic(reports: DataFrame) -> DataFrame:
     The distinct count is two partial aggregations, first per vehicle and then per
     segment-minute, so no group is ever collected into a set.
     """
-    per_vehicle = _per_vehicle_minute(reports)
+    return minute_totals(vehicle_minute_partials(reports))
+
+
+def merge_vehicle_minutes(partials: DataFrame) -> DataFrame:
+    """Combine partials of the same (xway, dir, seg, minute, vid)."""
+    return partials.groupBy(*SEGMENT_KEYS, "minute", "vid").agg(
+        F.sum("n").alias("n"), F.sum("sum_spd").alias("sum_spd"), F.sum("n_spd").alias("n_spd")
+    )
+
+
+def minute_totals(per_vehicle: DataFrame) -> DataFrame:
+    """Per (xway, dir, seg, minute) statistics from complete per-vehicle partials."""
     per_minute = per_vehicle.groupBy(*SEGMENT_KEYS, "minute").agg(
         F.sum("n").alias("n_reports"),
         F.count(F.lit(1)).alias("n_vehicles"),

@@ -1,0 +1,259 @@
+"""Exact windowed reports on the feed stream, one micro-batch at a time.
+
+Lateness is decided per delivered file: a valid line is late when its time_s
+is at most ``M - delay``, where ``M`` is the largest valid time_s of all files
+that arrived before its own (in arrival order, then file id).  Spark's built-in
+watermark advances only between micro-batches, which gives this rule only with
+one file per trigger; to keep micro-batches large, every batch computes ``M``
+for each of its files (earlier files of the same batch, plus the value carried
+from earlier batches) with the distributed scan in ``roadwatch.functions.scan``.
+
+Because no future on-time line can be earlier than ``next_time = M_after - delay
++ 1`` (``M_after`` covering every file seen so far), everything that ends before
+``next_time`` is final.  Each report keeps the *open* part of its result as
+mergeable partial aggregates (open stop windows, open passes, open minutes,
+open incidents, the last reports per vehicle), merges it with the batch's new
+rows using the batch operators, appends what became final and carries the rest.
+State and outputs are versioned by batch id (``roadwatch.streaming.state``),
+so a replayed batch rewrites exactly what it wrote before.
+
+``finish`` closes everything that is still open once a feed is complete.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from roadwatch.functions.lines import with_typed_fields
+from roadwatch.functions.scan import max_before
+from roadwatch.operators import stops, traffic, zone
+from roadwatch.operators.sessions import merge_pieces
+from roadwatch.schema import (
+    ACCIDENT_COLUMNS,
+    ACCIDENT_REPORTS,
+    AVG_SPEED_FINE_COLUMNS,
+    AVG_SPEED_LIMIT_MPH,
+    PASS_GAP_S,
+    REPORT_FIELDS,
+    STOP_WINDOW_S,
+    ZONE_FIRST_SEG,
+    ZONE_LAST_SEG,
+)
+from roadwatch.streaming.state import FINAL_BATCH, BatchOutputs, BatchStore
+
+# Later than any report time: closes every window when a feed is finished.
+END_OF_FEED_S = 2**40
+AFTER_LAST_BATCH = 2**62
+
+
+@dataclass
+class StreamContext:
+    spark: SparkSession
+    store: BatchStore
+    outputs: BatchOutputs
+    delay_s: int
+    partitions: int
+
+
+def stamp_batch(batch: DataFrame, seen_before: int | None, delay_s: int, partitions: int) -> DataFrame:
+    """Judge and type the lines of one micro-batch and mark late ones.
+
+    Adds ``accepted``, the eight fields, ``seen_max`` (the largest valid time of all
+    files that arrived before the line's file) and ``late``.
+    """
+    judged = with_typed_fields(batch.select("line_id", "file_id", "line_no", "line", "arrived_at"))
+    per_file = judged.where(F.col("accepted")).groupBy("file_id").agg(F.max("time_s").alias("file_max"))
+    files = batch.select("file_id", "arrived_at").distinct().join(per_file, "file_id", "left")
+    progress = max_before(files, ["arrived_at", "file_id"], "file_max", "in_batch", partitions)
+    progress = progress.select(
+        "file_id", F.greatest(F.col("in_batch"), F.lit(seen_before).cast("int")).alias("seen_max")
+    )
+    marked = judged.join(progress, "file_id", "left")
+    late = F.col("accepted") & F.col("seen_max").isNotNull() & (F.col("time_s") <= F.col("seen_max") - delay_s)
+    return marked.withColumn("late", F.coalesce(late, F.lit(False)))
+
+
+def next_time(seen_max: int | None, delay_s: int) -> int | None:
+    """The smallest time_s an on-time line can still have after lines up to ``seen_max``."""
+    return None if seen_max is None else seen_max - delay_s + 1
+
+
+def _closes(condition, t_next: int | None):
+    return condition if t_next is not None else F.lit(False)
+
+
+class Report:
+    """One incrementally maintained report."""
+
+    name = ""
+
+    def step(self, ctx: StreamContext, batch_id: int, rows: DataFrame,
+             t_prev: int | None, t_next: int | None, label) -> None:
+        raise NotImplementedError
+
+
+class StopReports(Report):
+    """Coded accidents (exactly four stopped reports in a sliding window) and, optionally,
+    the accident incidents merged from them.  State: open windows, open incidents."""
+
+    name = "stops"
+
+    def __init__(self, accidents: str | None = "accidents", incidents: str | None = None,
+                 n_reports: int = ACCIDENT_REPORTS):
+        self.accidents = accidents
+        self.incidents = incidents
+        self.n_reports = n_reports
+
+    def step(self, ctx, batch_id, rows, t_prev, t_next, label):
+        new = stops.stop_window_partials(rows)
+        state = ctx.store.read("stop_windows", batch_id, like=new)
+        merged = stops.merge_window_partials(state.unionByName(new)).persist(StorageLevel.MEMORY_AND_DISK)
+        closed = _closes(F.col("win_start") + F.lit(STOP_WINDOW_S) <= F.lit(t_next), t_next)
+        if label != FINAL_BATCH:
+            ctx.store.write("stop_windows", batch_id, merged.where(~closed))
+        found = stops.window_summary_columns(merged.where(closed)).where(F.col("n") == self.n_reports)
+        found = found.select(*ACCIDENT_COLUMNS)
+        if self.accidents:
+            ctx.outputs.write(self.accidents, label, found)
+        if self.incidents:
+            self._incidents(ctx, batch_id, found, t_next, label)
+        merged.unpersist()
+
+    def _incidents(self, ctx, batch_id, accident_rows, t_next, label):
+        new = stops.incident_pieces(accident_rows)
+        state = ctx.store.read("incidents", batch_id, like=new)
+        merged = merge_pieces(state.unionByName(new), stops.STOP_KEYS, 0, stops.incident_merges())
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        # Windows still open start at or after t_next - (window - 1); an incident
+        # ending before that can no longer be extended.
+        complete = _closes(F.col("time2") + F.lit(STOP_WINDOW_S - 1) < F.lit(t_next), t_next)
+        if label != FINAL_BATCH:
+            ctx.store.write("incidents", batch_id, merged.where(~complete))
+        ctx.outputs.write(self.incidents, label, stops.incident_columns(merged.where(complete)))
+        merged.unpersist()
+
+
+class PassReports(Report):
+    """Average-speed fines: the coded rule and/or the documented full-zone rule.
+    State: open passes as partial aggregates."""
+
+    name = "passes"
+
+    def __init__(self, coded: str | None = "avgspeedfines", full_zone: str | None = None,
+                 limit: int = AVG_SPEED_LIMIT_MPH):
+        self.coded = coded
+        self.full_zone = full_zone
+        self.limit = limit
+
+    def step(self, ctx, batch_id, rows, t_prev, t_next, label):
+        new = zone.speed_runs(zone.zone_rows(rows), PASS_GAP_S)
+        state = ctx.store.read("passes", batch_id, like=new)
+        merged = merge_pieces(state.unionByName(new), zone.PASS_KEYS, PASS_GAP_S, zone.run_merges())
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        closed = _closes(F.col("time2") + F.lit(PASS_GAP_S) < F.lit(t_next), t_next)
+        if label != FINAL_BATCH:
+            ctx.store.write("passes", batch_id, merged.where(~closed))
+        summary = zone.pass_summary_columns(merged.where(closed))
+        lo, hi = ZONE_FIRST_SEG, ZONE_LAST_SEG
+        if self.coded:
+            fines = summary.where(zone.coded_traversal(lo, hi) & (F.col("avg_spd") > self.limit))
+            ctx.outputs.write(self.coded, label, fines.select(*AVG_SPEED_FINE_COLUMNS))
+        if self.full_zone:
+            fines = summary.where(zone.full_traversal(lo, hi) & (F.col("avg_spd") > self.limit))
+            ctx.outputs.write(self.full_zone, label, fines.select(*AVG_SPEED_FINE_COLUMNS))
+        merged.unpersist()
+
+
+class SegmentMinuteReport(Report):
+    """Traffic per segment and minute, appended once a minute closes.
+    State: per-vehicle partials of open minutes."""
+
+    name = "segment_minutes"
+
+    def __init__(self, output: str = "segment_minute_traffic"):
+        self.output = output
+
+    def step(self, ctx, batch_id, rows, t_prev, t_next, label):
+        new = traffic.vehicle_minute_partials(rows)
+        state = ctx.store.read("segment_minutes", batch_id, like=new)
+        merged = traffic.merge_vehicle_minutes(state.unionByName(new)).persist(StorageLevel.MEMORY_AND_DISK)
+        closed = _closes(F.col("minute") + F.lit(60) <= F.lit(t_next), t_next)
+        if label != FINAL_BATCH:
+            ctx.store.write("segment_minutes", batch_id, merged.where(~closed))
+        ctx.outputs.write(self.output, label, traffic.minute_totals(merged.where(closed)))
+        merged.unpersist()
+
+
+class ConsecutiveReport(Report):
+    """Documented accidents (four consecutive reports at one place).  A run is appended
+    once its last report is earlier than any line still to come, so its order can
+    no longer change.  State: per vehicle, reports not yet final plus the last
+    three final ones."""
+
+    name = "consecutive"
+
+    def __init__(self, output: str = "accidents_consecutive", n_reports: int = ACCIDENT_REPORTS):
+        self.output = output
+        self.n_reports = n_reports
+
+    def step(self, ctx, batch_id, rows, t_prev, t_next, label):
+        new = rows.where(F.col("pos").isNotNull()).select("vid", "time_s", "xway", "dir", "pos", "seg")
+        state = ctx.store.read("consecutive", batch_id, like=new)
+        recent = state.unionByName(new).persist(StorageLevel.MEMORY_AND_DISK)
+        runs = stops.accidents_consecutive(recent, self.n_reports)
+        final = _closes(F.col("time2") < F.lit(t_next), t_next)
+        if t_prev is not None:
+            final = final & (F.col("time2") >= F.lit(t_prev))
+        ctx.outputs.write(self.output, label, runs.where(final))
+        if label != FINAL_BATCH:
+            settled = _closes(F.col("time_s") < F.lit(t_next), t_next)
+            newest_first = Window.partitionBy("vid").orderBy(
+                *[F.col(c).desc_nulls_last() for c in ("time_s", "xway", "dir", "pos", "seg")]
+            )
+            tail = recent.where(settled).withColumn("_r", F.row_number().over(newest_first))
+            keep = recent.where(~settled).unionByName(
+                tail.where(F.col("_r") < self.n_reports).drop("_r")
+            )
+            ctx.store.write("consecutive", batch_id, keep)
+        recent.unpersist()
+
+
+def process_batch(ctx: StreamContext, reports: list[Report], batch: DataFrame, batch_id: int,
+                  side_outputs: bool = False) -> None:
+    """Run one micro-batch: stamp lateness, advance every report, then record progress."""
+    progress_like = ctx.spark.createDataFrame([], "seen_max INT")
+    earlier = ctx.store.read("progress", batch_id, like=progress_like).first()
+    seen_before = earlier["seen_max"] if earlier else None
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    marked = stamp_batch(batch, seen_before, ctx.delay_s, ctx.partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    batch_max = marked.where(F.col("accepted")).agg(F.max("time_s")).first()[0]
+    candidates = [v for v in (seen_before, batch_max) if v is not None]
+    seen_after = max(candidates) if candidates else None
+    on_time = marked.where(F.col("accepted") & ~F.col("late")).select("line_id", *REPORT_FIELDS)
+    if side_outputs:
+        ctx.outputs.write("late_lines", batch_id, marked.where(F.col("late")).select(
+            "line_id", "file_id", "time_s", "vid", (F.col("seen_max").cast("bigint") - F.col("time_s")).alias("behind_s")
+        ))
+    t_prev, t_next = next_time(seen_before, ctx.delay_s), next_time(seen_after, ctx.delay_s)
+    for report in reports:
+        report.step(ctx, batch_id, on_time, t_prev, t_next, batch_id)
+    ctx.store.write("progress", batch_id, ctx.spark.createDataFrame([(seen_after,)], "seen_max INT"))
+    marked.unpersist()
+    batch.unpersist()
+
+
+def finish(ctx: StreamContext, reports: list[Report]) -> None:
+    """Close every open window, pass, minute and incident of a completed feed and append
+    the results under the final batch label."""
+    progress_like = ctx.spark.createDataFrame([], "seen_max INT")
+    last = ctx.store.read("progress", AFTER_LAST_BATCH, like=progress_like).first()
+    t_prev = next_time(last["seen_max"], ctx.delay_s) if last else None
+    empty = ctx.spark.createDataFrame([], ", ".join(f"{c} INT" for c in REPORT_FIELDS)).withColumn(
+        "line_id", F.lit(None).cast("bigint")
+    )
+    for report in reports:
+        report.step(ctx, AFTER_LAST_BATCH, empty, t_prev, END_OF_FEED_S, FINAL_BATCH)

@@ -1,0 +1,69 @@
+"""Versioned Parquet folders for micro-batch state and outputs.
+
+A micro-batch writes its state and outputs into folders named after its batch
+id (``<root>/<name>/batch=<id>``), replacing them if they exist.  When Spark
+replays a batch after a failure it reprocesses the same input files under the
+same id, so the rewrite is exact: nothing is lost or written twice.  State is
+read from the newest batch before the current one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadwatch.sinks.csv import CRLF, csv_lines
+
+FINAL_BATCH = "end"
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[6:]))
+    return sorted(ids)
+
+
+class BatchStore:
+    """State tables of a streaming job, one version per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def read(self, name: str, batch_id: int, like: DataFrame) -> DataFrame:
+        """The newest version of ``name`` written before ``batch_id`` (empty, shaped like
+        ``like``, when there is none)."""
+        earlier = [i for i in _batch_ids(self.spark, f"{self.root}/{name}") if i < batch_id]
+        if not earlier:
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).parquet(f"{self.root}/{name}/batch={earlier[-1]}")
+
+    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+
+
+class BatchOutputs:
+    """Append-only report outputs: one folder per micro-batch, CSV (CRLF, no header) or Parquet."""
+
+    def __init__(self, spark: SparkSession, root: str, csv: bool = True):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.csv = csv
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def write(self, name: str, batch: int | str, df: DataFrame) -> None:
+        target = f"{self.root}/{name}/batch={batch}"
+        if self.csv:
+            csv_lines(df).write.mode("overwrite").option("lineSep", CRLF).text(target)
+        else:
+            df.write.mode("overwrite").parquet(target)

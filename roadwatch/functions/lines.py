@@ -29,27 +29,19 @@ def line_body(line: str | Column = "line") -> Column:
 def with_typed_fields(df: DataFrame, line: str = "line", accepted: str = "accepted") -> DataFrame:
     """Add ``accepted`` and the eight typed report columns to a DataFrame of raw lines.
 
-    The typed columns are null unless the line is accepted.  The stripped body
-    and its fields are projected once and then referenced, so the pattern and the
-    split run once per line.
+    The typed columns are null unless the line is accepted.  The line is split and
+    cast once, into one array of eight values, so a filter on ``accepted`` that the
+    optimizer pushes below this projection repeats only that one expression.
     """
+    n = len(REPORT_FIELDS)
     body = line_body(line)
-    staged = df.select("*", body.alias("_body")).select(
-        "*",
-        F.col("_body").rlike(LINE_PATTERN).alias("_shaped"),
-        F.split(F.col("_body"), ",", len(REPORT_FIELDS) + 1).alias("_parts"),
-    )
-    raw = [
-        F.when(F.col("_shaped"), F.get(F.col("_parts"), i).try_cast("int")).alias(f"_{name}")
-        for i, name in enumerate(REPORT_FIELDS)
-    ]
-    staged = staged.select(*df.columns, *raw)
-    ok = F.lit(True)
-    for name in REPORT_FIELDS:
-        ok = ok & F.col(f"_{name}").isNotNull()
-    staged = staged.select("*", ok.alias(accepted))
+    staged = df.select("*", body.alias("_body"))
+    values = F.transform(F.slice(F.split(F.col("_body"), ",", n + 1), 1, n), lambda v: v.try_cast("int"))
+    staged = staged.select("*", F.when(F.col("_body").rlike(LINE_PATTERN), values).alias("_values"))
+    ok = F.coalesce(F.forall(F.col("_values"), lambda v: v.isNotNull()), F.lit(False))
+    staged = staged.select(*df.columns, "_values", ok.alias(accepted))
     return staged.select(
         *df.columns,
         F.col(accepted),
-        *[F.when(F.col(accepted), F.col(f"_{name}")).alias(name) for name in REPORT_FIELDS],
+        *[F.when(F.col(accepted), F.get(F.col("_values"), i)).alias(name) for i, name in enumerate(REPORT_FIELDS)],
     )

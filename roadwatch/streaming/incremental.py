@@ -228,6 +228,8 @@ def process_batch(ctx: StreamContext, reports: list[Report], batch: DataFrame, b
     progress_like = ctx.spark.createDataFrame([], "seen_max INT")
     earlier = ctx.store.read("progress", batch_id, like=progress_like).first()
     seen_before = earlier["seen_max"] if earlier else None
+    # Landing files are small; pack them into fewer tasks (no shuffle).
+    batch = batch.coalesce(max(ctx.partitions, ctx.spark.sparkContext.defaultParallelism))
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     marked = stamp_batch(batch, seen_before, ctx.delay_s, ctx.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     batch_max = marked.where(F.col("accepted")).agg(F.max("time_s")).first()[0]

@@ -60,7 +60,7 @@ def feed_report_context(spark: SparkSession, work_dir: str, output_dir: str, del
 
 def run_feed_reports(spark: SparkSession, source: str, work_dir: str, output_dir: str,
                      reports: list[incremental.Report], delay_s: int = DEFAULT_DELAY_S,
-                     max_files_per_trigger: int = 200, csv: bool = False, side_outputs: bool = False,
+                     max_files_per_trigger: int = 1000, csv: bool = False, side_outputs: bool = False,
                      available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
     """Maintain ``reports`` over the feed landing in ``source``.
 
@@ -89,7 +89,7 @@ def finish_feed_reports(spark: SparkSession, work_dir: str, output_dir: str,
 
 
 def run_speed_fines_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           limit: int = SPEED_LIMIT_MPH, csv: bool = True, max_files_per_trigger: int = 200,
+                           limit: int = SPEED_LIMIT_MPH, csv: bool = True, max_files_per_trigger: int = 1000,
                            available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
     """Speed fines of every valid streamed line, appended by Spark's file sink (CSV with CRLF
     line ends, or Parquet).  Event time plays no part, so nothing is dropped as late."""
@@ -104,7 +104,7 @@ def run_speed_fines_stream(spark: SparkSession, source: str, output: str, checkp
 
 
 def run_quarantine_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          max_files_per_trigger: int = 200, available_now: bool = True,
+                          max_files_per_trigger: int = 1000, available_now: bool = True,
                           trigger_interval: str = "1 minute") -> StreamingQuery:
     """Invalid streamed lines (line_id, file_id, line_no, line), appended as Parquet."""
     lines = feed_line_stream(spark, source, max_files_per_trigger)
@@ -115,7 +115,7 @@ def run_quarantine_stream(spark: SparkSession, source: str, output: str, checkpo
 
 
 def run_ingest_stream(spark: SparkSession, source: str, output_dir: str, checkpoint: str,
-                      max_files_per_trigger: int = 200, available_now: bool = True,
+                      max_files_per_trigger: int = 1000, available_now: bool = True,
                       trigger_interval: str = "1 minute") -> StreamingQuery:
     """Type streamed lines into ``output_dir/typed`` (line_id, file_id, line_no and the eight
     fields) and ``output_dir/quarantine`` (line_id, file_id, line_no, line).  Nothing is
@@ -141,7 +141,7 @@ LATEST_ORDER = ["time_s", "line_id", "spd", "xway", "lane", "dir", "seg", "pos"]
 
 
 def run_latest_positions_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                max_files_per_trigger: int = 200, available_now: bool = True,
+                                max_files_per_trigger: int = 1000, available_now: bool = True,
                                 trigger_interval: str = "1 minute") -> StreamingQuery:
     """Keep the latest valid report of every vehicle (greatest time_s, then line_id).
 
@@ -178,6 +178,58 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None, csv:
     return frame.drop("batch")
 
 
+def run_telematics_feed_stream(spark: SparkSession, source: str, work_dir: str, output_dir: str,
+                               delay_s: int = DEFAULT_DELAY_S, max_files_per_trigger: int = 1000,
+                               available_now: bool = True, trigger_interval: str = "1 minute") -> list[StreamingQuery]:
+    """The whole job as streams, each output with its own checkpoint under ``work_dir``:
+
+    * ``speedfines.csv``: speed fines of every valid line (Spark's file sink);
+    * ``avgspeedfines.csv`` and ``accidents.csv``: the windowed reports, lines later
+      than ``delay_s`` dropped, appended once final;
+    * ``rejected``: invalid lines (Parquet).
+
+    All three reports are CSV with CRLF line ends and no header.
+    """
+    work = work_dir.rstrip("/")
+    out = output_dir.rstrip("/")
+    common = dict(max_files_per_trigger=max_files_per_trigger, available_now=available_now,
+                  trigger_interval=trigger_interval)
+    return [
+        run_speed_fines_stream(spark, source, f"{out}/speedfines.csv", f"{work}/speedfines/checkpoint",
+                               csv=True, **common),
+        run_feed_reports(spark, source, f"{work}/avgspeedfines", out, telematics_reports()[:1],
+                         delay_s=delay_s, csv=True, **common),
+        run_feed_reports(spark, source, f"{work}/accidents", out, telematics_reports()[1:],
+                         delay_s=delay_s, csv=True, **common),
+        run_quarantine_stream(spark, source, f"{out}/rejected", f"{work}/rejected/checkpoint", **common),
+    ]
+
+
+def telematics_reports() -> list[incremental.Report]:
+    return [incremental.PassReports("avgspeedfines.csv"), incremental.StopReports("accidents.csv")]
+
+
+def finish_telematics_feed_stream(spark: SparkSession, work_dir: str, output_dir: str,
+                                  delay_s: int = DEFAULT_DELAY_S) -> None:
+    """Close the windowed reports of a completed feed."""
+    work = work_dir.rstrip("/")
+    avg, acc = telematics_reports()
+    finish_feed_reports(spark, f"{work}/avgspeedfines", output_dir, [avg], delay_s, csv=True)
+    finish_feed_reports(spark, f"{work}/accidents", output_dir, [acc], delay_s, csv=True)
+
+
+def telematics_stream_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(report, n_rows) for the outputs of ``run_telematics_feed_stream``, read back."""
+    out = output_dir.rstrip("/")
+    rows = [
+        ("speedfines", spark.read.text(f"{out}/speedfines.csv").count()),
+        ("avgspeedfines", spark.read.text(f"{out}/avgspeedfines.csv").count()),
+        ("accidents", spark.read.text(f"{out}/accidents.csv").count()),
+        ("rejected", spark.read.parquet(f"{out}/rejected").count()),
+    ]
+    return spark.createDataFrame(rows, "report string, n_rows bigint")
+
+
 __all__ = [
     "FINAL_BATCH",
     "finish_feed_reports",
@@ -188,4 +240,7 @@ __all__ = [
     "run_latest_positions_stream",
     "run_quarantine_stream",
     "run_speed_fines_stream",
+    "run_telematics_feed_stream",
+    "finish_telematics_feed_stream",
+    "telematics_stream_counts",
 ]

@@ -15,7 +15,7 @@ FEED_STREAM_SCHEMA = (
 )
 
 
-def feed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 200) -> DataFrame:
+def feed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A streaming DataFrame of the lines of feed files landing in ``folder``."""
     return (
         spark.readStream.schema(FEED_STREAM_SCHEMA)

@@ -34,6 +34,12 @@ def move_replacing(spark: SparkSession, src: str, dst: str) -> None:
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     ctx.rename(src_path, dst_path, options)
+    # A checksummed local file system renames the hidden checksum file along with
+    # the data; that sidecar belongs to the file just written, not to the folder.
+    sidecar = jvm.org.apache.hadoop.fs.Path(dst_path.getParent(), f".{dst_path.getName()}.crc")
+    fs = sidecar.getFileSystem(conf)
+    if fs.exists(sidecar):
+        fs.delete(sidecar, False)
 
 
 def create_empty(spark: SparkSession, path: str) -> None:

@@ -1,8 +1,8 @@
 """Abnormal driving: vehicles that drive far off the speed of the traffic around them.
 
 The fixed rules fine absolute speeds.  This operator compares every report with
-its *peers*, the other reports in the same highway, direction, segment and
-minute, and flags vehicles that repeatedly drive much faster or much slower
+its *peers*, the other reports in the same highway, direction and segment within
+the same few minutes, and flags vehicles that repeatedly drive much faster or much slower
 (while moving) than those peers: weaving through or holding up traffic.
 Only speeds in the documented 0..100 mph range are used; glitch readings belong
 to the collector quality check.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.time import floor_seconds
 from roadwatch.schema import SPEED_RANGE
 
-CELL = ["xway", "dir", "seg", "minute"]
+CELL = ["xway", "dir", "seg", "span"]
 
 
 def abnormal_driving_detection(
@@ -26,19 +26,24 @@ def abnormal_driving_detection(
     sigmas: float = 3.0,
     min_flagged: int = 3,
     min_share: float = 0.2,
+    cell_s: int = 300,
 ) -> DataFrame:
     """Vehicles whose speed departs from their peers' in at least ``min_flagged`` reports
     and at least ``min_share`` of their compared reports.
 
-    A report departs when it differs from the mean speed of the other reports in
-    its cell by more than ``max(min_gap_mph, sigmas * peer standard deviation)``
-    and the cell has at least ``min_peers`` other reports.  Columns: vid,
-    n_reports, n_compared, n_fast, n_slow, share, max_over_peers (mph above the
-    peer mean, largest), max_under_peers.
+    A cell is a highway, direction and segment over ``cell_s`` seconds.  A report
+    departs when it differs from the mean speed of the other reports in its cell
+    by more than ``max(min_gap_mph, sigmas * peer standard deviation)`` and the
+    cell has at least ``min_peers`` other reports.  Columns: vid, n_reports,
+    n_compared, n_fast, n_slow, share (departing share of compared reports),
+    max_over_peers and max_under_peers (largest mph above and below the peer
+    mean, 0 when never).  Cells are aggregated once and joined back on their key,
+    so a busy cell is one partial aggregate, and per-vehicle counts are partial
+    aggregations too.
     """
     lo, hi = SPEED_RANGE
     rows = reports.where(F.col("seg").isNotNull() & F.col("spd").between(lo, hi)).select(
-        "vid", "xway", "dir", "seg", floor_seconds(F.col("time_s"), 60).alias("minute"),
+        "vid", "xway", "dir", "seg", floor_seconds(F.col("time_s"), cell_s).alias("span"),
         F.col("spd").cast("double").alias("spd"),
     )
     cells = rows.groupBy(*CELL).agg(
@@ -65,6 +70,6 @@ def abnormal_driving_detection(
     )
     return flagged.join(totals, "vid").select(
         "vid", "n_reports", "n_compared", "n_fast", "n_slow", "share",
-        F.round("max_over_peers", 1).alias("max_over_peers"),
-        F.round(-F.col("min_delta"), 1).alias("max_under_peers"),
+        F.round(F.greatest(F.col("max_over_peers"), F.lit(0.0)), 1).alias("max_over_peers"),
+        F.round(F.greatest(-F.col("min_delta"), F.lit(0.0)), 1).alias("max_under_peers"),
     )

@@ -110,31 +110,32 @@ def accidents_consecutive(reports: DataFrame, n_reports: int = ACCIDENT_REPORTS,
     )
     order = [F.col(c).asc_nulls_first() for c in ("time_s", "xway", "dir", "pos", "seg")]
     in_bucket = Window.partitionBy("vid", "bucket").orderBy(*order)
-    ranked = rows.select(
-        "*",
-        F.row_number().over(in_bucket).alias("rn"),
-        F.count(F.lit(1)).over(Window.partitionBy("vid", "bucket")).alias("cnt"),
-    )
+    place = F.struct("xway", "dir", "pos")
 
-    def runs(df: DataFrame, window: Window, extra: Column) -> DataFrame:
-        place = F.struct("xway", "dir", "pos")
+    def run_columns(window: Window) -> list[Column]:
         same = F.lit(True)
         for i in range(1, k + 1):
             same = same & (F.lag(place, i).over(window) == place)
-        found = df.select(
-            "vid", "xway", "dir", "pos", "rn",
-            F.col("time_s").alias("time2"),
+        return [
             F.lag("time_s", k).over(window).alias("time1"),
-            F.lag("seg", k).over(window).alias("seg"),
-            F.coalesce(same, F.lit(False)).alias("_run"),
-            extra.alias("_keep"),
-        )
-        return found.where(F.col("_run") & F.col("_keep")).select(*ACCIDENT_COLUMNS)
-
-    inside = runs(ranked, in_bucket, F.col("rn") > k)
-    edges = ranked.where((F.col("rn") <= k) | (F.col("rn") > F.col("cnt") - k))
-    across = runs(edges, Window.partitionBy("vid").orderBy("bucket", "rn"), F.col("rn") <= k)
-    return inside.unionByName(across)
+            F.lag("seg", k).over(window).alias("seg1"),
+            F.coalesce(same, F.lit(False)).alias("run"),
+        ]
+
+    # One ordering pass per (vid, bucket) gives the runs inside buckets and marks the
+    # first and last k reports of each bucket for the pass across bucket edges.
+    ranked = rows.select(
+        "*",
+        F.row_number().over(in_bucket).alias("rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("vid", "bucket")).alias("cnt"),
+        *run_columns(in_bucket),
+    )
+    inside = ranked.where(F.col("run") & (F.col("rn") > k))
+    edges = ranked.where((F.col("rn") <= k) | (F.col("rn") > F.col("cnt") - k)).drop("time1", "seg1", "run")
+    across = edges.select("*", *run_columns(Window.partitionBy("vid").orderBy("bucket", "rn")))
+    across = across.where(F.col("run") & (F.col("rn") <= k))
+    columns = ["time1", F.col("time_s").alias("time2"), "vid", "xway", F.col("seg1").alias("seg"), "dir", "pos"]
+    return inside.select(*columns).unionByName(across.select(*columns))
 
 
 def accident_incidents(reports: DataFrame, n_reports: int = ACCIDENT_REPORTS,

@@ -169,3 +169,16 @@ def test_approximate_vehicle_counts_stay_within_ten_percent(spark, data_root):
         | (F.col("n_vehicles_est") < 1) | (F.col("n_vehicles_est") > F.col("n_reports"))
     )
     assert off.count() == 0
+
+
+def test_abnormal_driving_flags_a_vehicle_far_off_its_peers(spark):
+    from roadwatch.operators.abnormal import abnormal_driving_detection
+    rng = random.Random(21)
+    rows = []
+    for minute in range(20):
+        for vid in range(1, 9):
+            rows.append((60 * minute + vid, vid, rng.randint(58, 66), 0, 1, 0, 10, 100 * vid))
+        rows.append((60 * minute + 30, 99, 98, 0, 1, 0, 10, 5))
+    flagged = abnormal_driving_detection(spark.createDataFrame(rows, REPORT_SCHEMA)).collect()
+    assert [r["vid"] for r in flagged] == [99]
+    assert flagged[0]["n_fast"] == 20 and flagged[0]["max_under_peers"] == 0.0

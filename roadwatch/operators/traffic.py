@@ -42,6 +42,18 @@ def merge_vehicle_minutes(partials: DataFrame) -> DataFrame:
     )
 
 
+def minute_sums(reports: DataFrame) -> DataFrame:
+    """Per (xway, dir, seg, minute) with reports: minute (epoch seconds), n_reports,
+    n_vehicles, sum_spd and n_spd, from which exact means combine."""
+    per_vehicle = vehicle_minute_partials(reports)
+    return per_vehicle.groupBy(*SEGMENT_KEYS, "minute").agg(
+        F.sum("n").alias("n_reports"),
+        F.count(F.lit(1)).alias("n_vehicles"),
+        F.sum("sum_spd").alias("sum_spd"),
+        F.sum("n_spd").alias("n_spd"),
+    )
+
+
 def minute_totals(per_vehicle: DataFrame) -> DataFrame:
     """Per (xway, dir, seg, minute) statistics from complete per-vehicle partials."""
     per_minute = per_vehicle.groupBy(*SEGMENT_KEYS, "minute").agg(

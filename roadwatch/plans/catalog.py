@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import abnormal, feed, quality, radar, stops, summaries, traffic, zone
+from roadwatch.operators import abnormal, feed, fleet, quality, radar, stops, summaries, traffic, zone
 from roadwatch.operators import event_time as stamps
 from roadwatch.plans import jobs
 from roadwatch.session import scratch_path, shuffle_partitions
@@ -146,6 +146,14 @@ def highway_hourly_report_counts(spark: SparkSession, data_dir: str) -> DataFram
     return summaries.highway_hourly_report_counts(position_reports(spark, data_dir))
 
 
+def vehicle_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.vehicle_daily_statistics(position_reports(spark, data_dir))
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.congestion_episodes(position_reports(spark, data_dir))
+
+
 def abnormal_driving_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return abnormal.abnormal_driving_detection(position_reports(spark, data_dir))
 

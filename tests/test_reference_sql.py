@@ -3,7 +3,7 @@ on the sf0.01 tables and on the small tables with nulls, repeats and glitches.""
 
 import pytest
 
-from roadwatch.operators import event_time, feed, quality, radar, stops, summaries, traffic, zone
+from roadwatch.operators import event_time, feed, fleet, quality, radar, stops, summaries, traffic, zone
 from roadwatch.plans import catalog
 
 from tests.helpers import assert_same_rows, duck
@@ -40,6 +40,8 @@ CASES = [
     (catalog.late_feed_lines, feed.LATE_FEED_LINES_SQL),
     (catalog.watermarked_reports, feed.WATERMARKED_REPORTS_SQL),
     (catalog.duplicate_feed_files, feed.DUPLICATE_FEED_FILES_SQL),
+    (catalog.vehicle_daily_statistics, fleet.VEHICLE_DAILY_STATISTICS_SQL),
+    (catalog.congestion_episodes, fleet.CONGESTION_EPISODES_SQL),
 ]
 
 

@@ -54,13 +54,23 @@ def write_reports(reports: DataFrame, output_dir: str, single_file: bool = False
     return _counts(spark, rows)
 
 
-def telematics_reports_batch(reports: DataFrame, output_dir: str, single_file: bool = False) -> DataFrame:
-    """The three reports from a typed reports table, one read serving all three."""
-    shared = reports.select(*REPORT_COLUMNS_USED).persist(StorageLevel.MEMORY_AND_DISK)
+def telematics_reports_batch(reports: DataFrame, output_dir: str, single_file: bool = False,
+                             shared_read: bool = True) -> DataFrame:
+    """The three reports from a typed reports table.
+
+    With ``shared_read`` one read serves all three: the seven report columns are
+    persisted (memory, spilling to disk; lost blocks are recomputed from the
+    source).  Without it each report scans the columnar source itself, which on
+    very large tables costs less than holding a copy.
+    """
+    shared = reports.select(*REPORT_COLUMNS_USED)
+    if shared_read:
+        shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_reports(shared, output_dir, single_file)
     finally:
-        shared.unpersist()
+        if shared_read:
+            shared.unpersist()
 
 
 def telematics_feed_batch(lines: DataFrame, output_dir: str, single_file: bool = False) -> DataFrame:

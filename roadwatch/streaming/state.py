@@ -31,12 +31,19 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return sorted(ids)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class BatchStore:
     """State tables of a streaming job, one version per micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = {}
 
     def read(self, name: str, batch_id: int, like: DataFrame) -> DataFrame:
         """The newest version of ``name`` written before ``batch_id`` (empty, shaped like
@@ -47,7 +54,15 @@ class BatchStore:
         return self.spark.read.schema(like.schema).parquet(f"{self.root}/{name}/batch={earlier[-1]}")
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Write version ``batch_id`` of ``name``.  Versions this store wrote earlier in
+        this run and older than the previous one are no longer needed (a replayed
+        batch reads only the version before it) and are removed."""
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+        written = self._written.setdefault(name, [])
+        written.append(batch_id)
+        for old in [i for i in written if i < batch_id - 1]:
+            _remove(self.spark, f"{self.root}/{name}/batch={old}")
+            written.remove(old)
 
 
 class BatchOutputs:

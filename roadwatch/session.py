@@ -15,15 +15,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     HDFS or an object store).  In local mode, when it is unset, a fresh local
     folder is created and registered so that tests and local runs work.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="roadwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 

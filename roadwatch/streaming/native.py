@@ -1,0 +1,113 @@
+"""The windowed reports on Spark's own event-time machinery.
+
+``withWatermark`` plus ``window`` (accidents) and ``session_window`` (average-speed
+passes), appended by Spark's file sink once the watermark closes a window.  Spark
+advances the watermark between micro-batches: with one feed file per
+micro-batch (``max_files_per_trigger=1``) a line is dropped exactly when it is
+``delay`` seconds behind the largest valid time of the files before its own;
+with larger micro-batches the comparison is with earlier micro-batches only, so
+fewer lines are dropped.  ``roadwatch.streaming.incremental`` keeps the per-file
+rule for any micro-batch size.
+
+Two details matter:
+
+* Spark pushes filters that do not mention the event-time column below the
+  watermark, which would let only stopped (or zone) traffic advance event time
+  and hold results back.  Report filters therefore also accept rows with a null
+  event time (``_above_watermark``), which keeps them above it; every valid line
+  has an event time, so the result is the same.
+* A zero delay would let another vehicle's report close a pass before the
+  vehicle's own report 30 seconds later arrives; the delay must be at least one
+  second.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roadwatch.functions.lines import with_typed_fields
+from roadwatch.operators import zone
+from roadwatch.operators.sessions import order_key
+from roadwatch.schema import (
+    ACCIDENT_COLUMNS,
+    ACCIDENT_REPORTS,
+    AVG_SPEED_FINE_COLUMNS,
+    AVG_SPEED_LIMIT_MPH,
+    PASS_GAP_S,
+    STOP_SLIDE_S,
+    STOP_WINDOW_S,
+    WESTBOUND,
+    ZONE_FIRST_SEG,
+    ZONE_LAST_SEG,
+)
+from roadwatch.streaming.source import feed_line_stream
+
+
+def stamped_reports(lines: DataFrame, delay_s: int) -> DataFrame:
+    """Valid lines typed and stamped, with a watermark ``delay_s`` behind the largest event time."""
+    if delay_s < 1:
+        raise ValueError("the lateness allowance must be at least one second")
+    typed = with_typed_fields(lines.select("line_id", "file_id", "line_no", "line")).where(F.col("accepted"))
+    stamped = typed.withColumn("event_time", F.timestamp_seconds("time_s"))
+    return stamped.withWatermark("event_time", f"{delay_s} seconds")
+
+
+def _above_watermark(condition: Column) -> Column:
+    return condition | F.col("event_time").isNull()
+
+
+def accidents_on_watermark(stamped: DataFrame, n_reports: int = ACCIDENT_REPORTS) -> DataFrame:
+    stopped = stamped.where(_above_watermark((F.col("spd") == 0) & F.col("pos").isNotNull()))
+    windows = stopped.groupBy(
+        "vid", "dir", "pos", F.window("event_time", f"{STOP_WINDOW_S} seconds", f"{STOP_SLIDE_S} seconds")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("time_s").alias("time1"),
+        F.max("time_s").alias("time2"),
+        F.min(F.struct("time_s", "xway", "seg")).alias("first"),
+    )
+    found = windows.where(F.col("n") == n_reports)
+    return found.select(
+        "time1", "time2", "vid", F.col("first.xway").alias("xway"), F.col("first.seg").alias("seg"), "dir", "pos"
+    ).select(*ACCIDENT_COLUMNS)
+
+
+def avg_speed_fines_on_watermark(stamped: DataFrame, limit: int = AVG_SPEED_LIMIT_MPH) -> DataFrame:
+    lo, hi = ZONE_FIRST_SEG, ZONE_LAST_SEG
+    rows = stamped.where(_above_watermark(F.col("seg").between(lo, hi) & F.col("spd").isNotNull()))
+    rows = rows.withColumn("ord", order_key(F.col("time_s"), F.col("seg"), F.col("dir"), WESTBOUND))
+    passes = rows.groupBy(*zone.PASS_KEYS, F.session_window("event_time", f"{PASS_GAP_S} seconds")).agg(
+        F.min("time_s").alias("time1"),
+        F.max("time_s").alias("time2"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("spd").cast("bigint")).alias("sum_spd"),
+        F.min_by("seg", "ord").alias("first_seg"),
+        F.max_by("seg", "ord").alias("last_seg"),
+    )
+    summary = zone.pass_summary_columns(passes)
+    fines = summary.where(zone.coded_traversal(lo, hi) & (F.col("avg_spd") > limit))
+    return fines.select(*AVG_SPEED_FINE_COLUMNS)
+
+
+def run_reports_on_watermark(spark: SparkSession, source: str, output_dir: str, work_dir: str,
+                             delay_s: int = 600, max_files_per_trigger: int = 1,
+                             available_now: bool = True, trigger_interval: str = "1 minute") -> list[StreamingQuery]:
+    """Accidents and average-speed fines as two append-mode queries with their own
+    checkpoints, written as Parquet under ``output_dir/accidents`` and
+    ``output_dir/avgspeedfines``."""
+    queries = []
+    for name, build in (("accidents", accidents_on_watermark), ("avgspeedfines", avg_speed_fines_on_watermark)):
+        stamped = stamped_reports(feed_line_stream(spark, source, max_files_per_trigger), delay_s)
+        writer = (
+            build(stamped).writeStream.format("parquet").outputMode("append")
+            .option("path", f"{output_dir.rstrip('/')}/{name}")
+            .option("checkpointLocation", f"{work_dir.rstrip('/')}/{name}/checkpoint")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        queries.append(query)
+    return queries

@@ -40,7 +40,7 @@ def make_feed(seed=5, n_files=12):
         files.append([f, arrived, lines])
     # One file arrives again much later, and one file arrives out of order.
     files.append([n_files, START + dt.timedelta(seconds=300 * n_files + 400), files[3][2]])
-    files[10][1], files[11][1] = files[11][1], files[10][1]
+    files[n_files - 2][1], files[n_files - 1][1] = files[n_files - 1][1], files[n_files - 2][1]
     rows = []
     for file_id, arrived, lines in files:
         for no, text in enumerate(lines, start=1):
@@ -180,3 +180,21 @@ def test_read_feed_text_keeps_every_line(spark):
         for no, piece in enumerate(pieces, start=1):
             want[(name, no, piece[:-1] if piece.endswith("\r") else piece)] += 1
     assert got == want
+
+
+def test_watermark_variant_equals_exact_rule_with_one_file_per_trigger(spark):
+    from roadwatch.streaming import native
+
+    rows = make_feed(seed=13, n_files=6)
+    # A made-up end-of-feed report far in the future closes every window; it is
+    # in the zone at 50 mph with a position, so it starts no fine and no stop.
+    last = max(r[5] for r in rows) + dt.timedelta(hours=1)
+    rows.append((10**6, 10**6, 1, "10000000,-1,50,0,1,0,54,0", "in/end.csv", last))
+    work = scratch_path(spark, "native-windows")
+    land(rows, f"{work}/landing")
+    native.run_reports_on_watermark(spark, f"{work}/landing", f"{work}/out", work, delay_s=600,
+                                    max_files_per_trigger=1)
+    want = expected(spark, rows, 600)
+    assert len(want["accidents"]) > 0 and len(want["avg"]) > 0
+    assert rows_of(spark.read.parquet(f"{work}/out/accidents")) == want["accidents"]
+    assert rows_of(spark.read.parquet(f"{work}/out/avgspeedfines")) == want["avg"]

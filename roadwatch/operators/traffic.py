@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.scan import number_in_order
 from roadwatch.functions.time import floor_seconds
 from roadwatch.operators.sessions import order_key
 from roadwatch.operators.zone import speed_runs
@@ -117,29 +118,18 @@ def trip_summary(reports: DataFrame, gap_s: int = PASS_GAP_S) -> DataFrame:
     )
 
 
-def vehicle_track(reports: DataFrame, vid: int, from_s: int, to_s: int) -> DataFrame:
+def vehicle_track(reports: DataFrame, vid: int, from_s: int, to_s: int, partitions: int = 8) -> DataFrame:
     """All reports of vehicle ``vid`` with ``from_s <= time_s < to_s``, numbered in order of
     time_s, xway, dir, seg, pos, lane, spd (nulls first): seq and the eight columns.
 
-    The filter is pushed into the scan.  Numbering is distributed: rows are range
-    partitioned by the sort order, each partition counts its rows, and a
-    partition's first number is the running total of the counts before it, so no
-    single task has to see the whole track.
+    The filter is pushed into the scan.  Numbering is distributed over time
+    ranges (``roadwatch.functions.scan.number_in_order``), so no single task has
+    to see the whole track.
     """
     order = [F.col(c).asc_nulls_first() for c in ("time_s", "xway", "dir", "seg", "pos", "lane", "spd")]
     track = reports.where((F.col("vid") == vid) & (F.col("time_s") >= from_s) & (F.col("time_s") < to_s))
-    parts = track.select(*REPORT_FIELDS).repartitionByRange(*order)
-    parts = parts.withColumn("_part", F.spark_partition_id())
-    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-    )
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.select((F.col("_before") + F.col("_local")).cast("bigint").alias("seq"), *REPORT_FIELDS)
+    numbered = number_in_order(track.select(*REPORT_FIELDS), order, "time_s", partitions)
+    return numbered.select("seq", *REPORT_FIELDS)
 
 
 # Reference SQL (DuckDB, over a view named position_reports), used by the tests.

@@ -135,7 +135,8 @@ def vehicle_track(spark: SparkSession, data_dir: str) -> DataFrame:
     span = reports.agg(F.min("time_s").alias("lo"), F.max("time_s").alias("hi")).first()
     if top is None or span["lo"] is None:
         return traffic.vehicle_track(reports, vid=0, from_s=0, to_s=0)
-    return traffic.vehicle_track(reports, vid=top["vid"], from_s=span["lo"], to_s=span["hi"] + 1)
+    return traffic.vehicle_track(reports, vid=top["vid"], from_s=span["lo"], to_s=span["hi"] + 1,
+                                 partitions=shuffle_partitions(spark))
 
 
 def vehicle_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,6 +199,28 @@ def ingest_with_quarantine_tables(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.ingest_to_tables(feed_lines(spark, data_dir), f"{out}/typed", f"{out}/quarantine")
 
 
+# Reference SQL for the written lines (DuckDB renders integers and one-decimal doubles
+# as Spark writes them; a null is an empty field).
+def _csv_line_sql(columns: list[str]) -> str:
+    return "concat_ws(',', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in columns) + ") AS line"
+
+
+WRITE_REPORT_CSV_SQL = (
+    f"SELECT {_csv_line_sql(['time1', 'time2', 'vid', 'xway', 'dir', 'avg_spd'])} "
+    f"FROM ({zone.AVG_SPEED_FINES_SQL})"
+)
+
+WRITE_REPORT_SINGLE_FILE_SQL = (
+    f"SELECT {_csv_line_sql(['time_s', 'vid', 'xway', 'seg', 'dir', 'spd'])} "
+    f"FROM ({radar.SPEED_FINES_SQL})"
+)
+
+WRITE_PARTITIONED_REPORTS_SQL = """
+SELECT xway, to_timestamp(time_s - ((time_s % 3600) + 3600) % 3600) AS hour_start, count(*) AS n_rows
+FROM position_reports GROUP BY xway, time_s - ((time_s % 3600) + 3600) % 3600
+"""
+
+
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the average-speed fines as a CSV report folder; returns its lines."""
     out = scratch_path(spark, "avgspeedfines")

@@ -13,14 +13,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators.feed import ingest_position_reports, ingest_with_quarantine
-from roadwatch.operators.radar import speed_fines
-from roadwatch.operators.stops import accidents
-from roadwatch.operators.zone import avg_speed_fines
+from roadwatch.operators.feed import INGEST_WITH_QUARANTINE_SQL, ingest_position_reports, ingest_with_quarantine
+from roadwatch.operators.radar import SPEED_FINES_SQL, speed_fines
+from roadwatch.operators.stops import ACCIDENTS_SQL, accidents
+from roadwatch.operators.zone import AVG_SPEED_FINES_SQL, avg_speed_fines
 from roadwatch.functions.lines import with_typed_fields
 from roadwatch.schema import REPORT_FIELDS, REPORT_NAMES
 from roadwatch.sinks.csv import read_report_lines, write_report_csv, write_report_single_file
-from roadwatch.sinks.tables import TYPED_FEED_COLUMNS, merge_typed_lines
+from roadwatch.sinks.tables import TYPED_FEED_COLUMNS, arrival_day, merge_typed_lines
 
 REPORT_COLUMNS_USED = ["time_s", "vid", "spd", "xway", "dir", "seg", "pos"]
 
@@ -127,13 +127,38 @@ def ingest_to_tables(lines: DataFrame, typed_path: str, quarantine_path: str) ->
 def incremental_feed_upsert(lines: DataFrame, runs: list[DataFrame], table_path: str) -> DataFrame:
     """Merge the valid lines of each run's files into the typed table at ``table_path``.
 
-    ``runs`` holds one DataFrame of file ids (column ``file_id``) per run, in run
-    order; runs may overlap.  Returns the final table: file_id, line_no and the
-    eight typed fields.
+    ``runs`` holds one DataFrame of delivered files (file_id, arrived_at) per run,
+    in run order; runs may overlap.  Returns the final table: file_id, line_no and
+    the eight typed fields.
     """
     spark = lines.sparkSession
     judged = ingest_with_quarantine(lines).where(F.col("accepted"))
-    for file_ids in runs:
-        batch = judged.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
-        merge_typed_lines(batch.select(*TYPED_FEED_COLUMNS), table_path)
+    for run_files in runs:
+        chosen = run_files.select("file_id", arrival_day().alias("arrival_day")).dropDuplicates(["file_id"])
+        batch = judged.join(chosen, "file_id")
+        merge_typed_lines(batch.select("arrival_day", *TYPED_FEED_COLUMNS), table_path)
     return spark.read.parquet(table_path).select(*TYPED_FEED_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named after the tables), used by the tests.
+INCREMENTAL_FEED_UPSERT_SQL = (
+    "SELECT file_id, line_no, time_s, vid, spd, xway, lane, dir, seg, pos "
+    f"FROM ({INGEST_WITH_QUARANTINE_SQL}) WHERE accepted"
+)
+
+TELEMATICS_REPORTS_BATCH_SQL = f"""
+SELECT 'speedfines' AS report, count(*) AS n_rows FROM ({SPEED_FINES_SQL})
+UNION ALL SELECT 'avgspeedfines', count(*) FROM ({AVG_SPEED_FINES_SQL})
+UNION ALL SELECT 'accidents', count(*) FROM ({ACCIDENTS_SQL})
+"""
+
+_VALID_REPORTS = (
+    "SELECT time_s, vid, spd, xway, lane, dir, seg, pos "
+    f"FROM ({INGEST_WITH_QUARANTINE_SQL}) WHERE accepted"
+)
+
+TELEMATICS_FEED_BATCH_QUARANTINE_SQL = f"""
+WITH position_reports AS ({_VALID_REPORTS})
+SELECT * FROM ({TELEMATICS_REPORTS_BATCH_SQL})
+UNION ALL SELECT 'rejected', count(*) FROM ({INGEST_WITH_QUARANTINE_SQL}) WHERE NOT accepted
+"""

@@ -44,23 +44,31 @@ def read_partitioned_reports(spark, path: str) -> DataFrame:
 TYPED_FEED_COLUMNS = ["file_id", "line_no", *REPORT_FIELDS]
 
 
+def arrival_day(arrived_at: str = "arrived_at"):
+    """Days since the epoch (UTC) of a file's arrival: the partition of the typed table."""
+    return F.floor(F.unix_seconds(F.col(arrived_at)) / 86400).cast("int")
+
+
 def merge_typed_lines(typed: DataFrame, path: str) -> int:
-    """Merge typed feed lines (file_id, line_no and the eight fields) into the table at ``path``.
+    """Merge typed feed lines (arrival_day, file_id, line_no and the eight fields) into the
+    table at ``path``, stored as Parquet partitioned by ``arrival_day``.
 
     Keys (file_id, line_no) already stored stay as they are; new keys are
-    appended.  Loading the same file again therefore changes nothing.  Only the
-    stored keys of the incoming files are read for the comparison.  Returns the
+    appended, so loading the same file again changes nothing.  The stored keys are
+    joined on their partition column too, so only the arrival days of the incoming
+    files are read (dynamic partition pruning), not the whole table.  Returns the
     number of rows appended.
     """
     spark = typed.sparkSession
-    incoming = typed.select(*TYPED_FEED_COLUMNS).dropDuplicates(["file_id", "line_no"])
+    incoming = typed.select("arrival_day", *TYPED_FEED_COLUMNS).dropDuplicates(["file_id", "line_no"])
     if files.exists(spark, path):
-        stored = spark.read.parquet(path).select("file_id", "line_no")
-        stored = stored.join(incoming.select("file_id").distinct(), "file_id", "left_semi")
-        incoming = incoming.join(stored, ["file_id", "line_no"], "left_anti")
+        stored = spark.read.parquet(path).select(
+            F.col("arrival_day").cast("int").alias("arrival_day"), "file_id", "line_no"
+        )
+        incoming = incoming.join(stored, ["arrival_day", "file_id", "line_no"], "left_anti")
     incoming = incoming.persist()
     added = incoming.count()
     if added:
-        incoming.write.mode("append").parquet(path)
+        incoming.write.mode("append").partitionBy("arrival_day").parquet(path)
     incoming.unpersist()
     return added

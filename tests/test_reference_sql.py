@@ -4,7 +4,7 @@ on the sf0.01 tables and on the small tables with nulls, repeats and glitches.""
 import pytest
 
 from roadwatch.operators import event_time, feed, fleet, quality, radar, stops, summaries, traffic, zone
-from roadwatch.plans import catalog
+from roadwatch.plans import catalog, jobs
 
 from tests.helpers import assert_same_rows, duck
 
@@ -41,6 +41,13 @@ CASES = [
     (catalog.watermarked_reports, feed.WATERMARKED_REPORTS_SQL),
     (catalog.duplicate_feed_files, feed.DUPLICATE_FEED_FILES_SQL),
     (catalog.vehicle_daily_statistics, fleet.VEHICLE_DAILY_STATISTICS_SQL),
+    (catalog.incremental_feed_upsert, jobs.INCREMENTAL_FEED_UPSERT_SQL),
+    (catalog.telematics_reports_batch, jobs.TELEMATICS_REPORTS_BATCH_SQL),
+    (catalog.telematics_feed_batch_quarantine, jobs.TELEMATICS_FEED_BATCH_QUARANTINE_SQL),
+    (catalog.write_report_csv, catalog.WRITE_REPORT_CSV_SQL),
+    (catalog.write_report_single_file, catalog.WRITE_REPORT_SINGLE_FILE_SQL),
+    (catalog.write_partitioned_reports, catalog.WRITE_PARTITIONED_REPORTS_SQL),
+    (catalog.ingest_with_quarantine_tables, feed.INGEST_WITH_QUARANTINE_SQL),
     (catalog.congestion_episodes, fleet.CONGESTION_EPISODES_SQL),
 ]
 

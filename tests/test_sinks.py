@@ -1,5 +1,6 @@
 """Report files and tables: exact bytes, replacement on rerun, round trips."""
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
@@ -81,7 +82,10 @@ def test_merge_is_idempotent(spark):
         [(1, 10, 1, "1,2,3,4,5,6,7,8"), (2, 10, 2, "x"), (3, 11, 1, "9,2,3,4,5,6,7,8"), (4, 12, 1, "9,2,3,4,5,6,7,8")],
         "line_id long, file_id long, line_no int, line string",
     )
-    files = spark.createDataFrame([(10,), (11,), (12,)], "file_id long")
+    files = spark.createDataFrame(
+        [(10, dt.datetime(2026, 3, 2, 1)), (11, dt.datetime(2026, 3, 2, 2)), (12, dt.datetime(2026, 3, 3, 1))],
+        "file_id long, arrived_at timestamp",
+    )
     first = jobs.incremental_feed_upsert(lines, [files.where("file_id = 10")], table)
     assert first.count() == 1
     final = jobs.incremental_feed_upsert(lines, [files.where("file_id <= 11"), files, files], table)

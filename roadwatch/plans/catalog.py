@@ -139,6 +139,18 @@ def vehicle_track(spark: SparkSession, data_dir: str) -> DataFrame:
                                  partitions=shuffle_partitions(spark))
 
 
+# Reference SQL: the track the registered query reviews (rank 1 of the speeders, whole time range).
+VEHICLE_TRACK_SQL = f"""
+WITH top AS (SELECT vid FROM ({radar.TOP_SPEEDING_VEHICLES_SQL}) WHERE rank = 1),
+span AS (SELECT min(time_s) AS lo, max(time_s) AS hi FROM position_reports)
+SELECT row_number() OVER (ORDER BY time_s NULLS FIRST, xway NULLS FIRST, dir NULLS FIRST, seg NULLS FIRST,
+                          pos NULLS FIRST, lane NULLS FIRST, spd NULLS FIRST) AS seq,
+       time_s, vid, spd, xway, lane, dir, seg, pos
+FROM position_reports, span
+WHERE vid = (SELECT vid FROM top) AND time_s >= span.lo AND time_s <= span.hi
+"""
+
+
 def vehicle_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.vehicle_violation_summary(position_reports(spark, data_dir))
 

@@ -48,6 +48,7 @@ CASES = [
     (catalog.write_report_single_file, catalog.WRITE_REPORT_SINGLE_FILE_SQL),
     (catalog.write_partitioned_reports, catalog.WRITE_PARTITIONED_REPORTS_SQL),
     (catalog.ingest_with_quarantine_tables, feed.INGEST_WITH_QUARANTINE_SQL),
+    (catalog.vehicle_track, catalog.VEHICLE_TRACK_SQL),
     (catalog.congestion_episodes, fleet.CONGESTION_EPISODES_SQL),
 ]
 

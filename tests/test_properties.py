@@ -21,7 +21,8 @@ def test_deduplicated_fines_are_the_distinct_fines(spark, data_root):
     fines = radar.speed_fines(reports)
     distinct = radar.speed_fines_deduplicated(reports)
     assert distinct.count() == fines.distinct().count()
-    assert fines.join(distinct, fines.columns, "left_anti").count() == 0 or fines.where("seg is null").count() > 0
+    same = [fines[c].eqNullSafe(distinct[c]) for c in fines.columns]
+    assert fines.join(distinct, same, "left_anti").count() == 0
 
 
 def test_accident_rows_lie_inside_their_stop_windows(spark, data_root):

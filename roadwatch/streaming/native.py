@@ -1,13 +1,14 @@
 """The windowed reports on Spark's own event-time machinery.
 
 ``withWatermark`` plus ``window`` (accidents) and ``session_window`` (average-speed
-passes), appended by Spark's file sink once the watermark closes a window.  Spark
-advances the watermark between micro-batches: with one feed file per
-micro-batch (``max_files_per_trigger=1``) a line is dropped exactly when it is
-``delay`` seconds behind the largest valid time of the files before its own;
-with larger micro-batches the comparison is with earlier micro-batches only, so
-fewer lines are dropped.  ``roadwatch.streaming.incremental`` keeps the per-file
-rule for any micro-batch size.
+passes), appended by Spark's file sink once the watermark closes a window.
+
+Spark's lateness differs from the per-file rule of
+``roadwatch.streaming.incremental`` in two ways: the watermark advances only
+between micro-batches, and a row behind the watermark is dropped only when its
+window has already closed (a late row that still falls in an open window is
+counted).  The two agree when no line is late; the incremental reports keep the
+per-file rule for any feed and any micro-batch size.
 
 Two details matter:
 

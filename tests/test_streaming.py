@@ -20,7 +20,7 @@ from roadwatch.streaming import jobs as streams
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
-def make_feed(seed=5, n_files=12):
+def make_feed(seed=5, n_files=12, resend=True):
     """Made-up feed files: a few vehicles moving through the zone or stopping, files that
     arrive late or twice, and invalid lines."""
     rng = random.Random(seed)
@@ -39,7 +39,8 @@ def make_feed(seed=5, n_files=12):
         arrived = START + dt.timedelta(seconds=base + 330)
         files.append([f, arrived, lines])
     # One file arrives again much later, and one file arrives out of order.
-    files.append([n_files, START + dt.timedelta(seconds=300 * n_files + 400), files[3][2]])
+    if resend:
+        files.append([n_files, START + dt.timedelta(seconds=300 * n_files + 400), files[3][2]])
     files[n_files - 2][1], files[n_files - 1][1] = files[n_files - 1][1], files[n_files - 2][1]
     rows = []
     for file_id, arrived, lines in files:
@@ -182,10 +183,12 @@ def test_read_feed_text_keeps_every_line(spark):
     assert got == want
 
 
-def test_watermark_variant_equals_exact_rule_with_one_file_per_trigger(spark):
+def test_watermark_variant_equals_exact_rule_without_late_lines(spark):
     from roadwatch.streaming import native
 
-    rows = make_feed(seed=13, n_files=6)
+    # Files arrive slightly out of order but no line is late, so Spark's per-window
+    # eviction and the per-line rule agree.
+    rows = make_feed(seed=13, n_files=6, resend=False)
     # A made-up end-of-feed report far in the future closes every window; it is
     # in the zone at 50 mph with a position, so it starts no fine and no stop.
     last = max(r[5] for r in rows) + dt.timedelta(hours=1)
@@ -195,6 +198,8 @@ def test_watermark_variant_equals_exact_rule_with_one_file_per_trigger(spark):
     native.run_reports_on_watermark(spark, f"{work}/landing", f"{work}/out", work, delay_s=600,
                                     max_files_per_trigger=1)
     want = expected(spark, rows, 600)
+    lines, files = tables(spark, rows)
+    assert feed.late_feed_lines(lines, files, 600).count() == 0
     assert len(want["accidents"]) > 0 and len(want["avg"]) > 0
     assert rows_of(spark.read.parquet(f"{work}/out/accidents")) == want["accidents"]
     assert rows_of(spark.read.parquet(f"{work}/out/avgspeedfines")) == want["avg"]

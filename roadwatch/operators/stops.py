@@ -105,12 +105,14 @@ def accidents_consecutive(reports: DataFrame, n_reports: int = ACCIDENT_REPORTS,
     ``n_reports - 1`` reports of each bucket, which are ordered again per vid.
     """
     k = n_reports - 1
+    # The place is a column of its own, so both uses below read one shuffle.
     rows = reports.where(F.col("pos").isNotNull()).select(
-        "vid", "time_s", "xway", "dir", "pos", "seg", floor_seconds(F.col("time_s"), bucket_s).alias("bucket")
+        "vid", "time_s", "xway", "dir", "pos", "seg", floor_seconds(F.col("time_s"), bucket_s).alias("bucket"),
+        F.struct("xway", "dir", "pos").alias("place"),
     )
     order = [F.col(c).asc_nulls_first() for c in ("time_s", "xway", "dir", "pos", "seg")]
     in_bucket = Window.partitionBy("vid", "bucket").orderBy(*order)
-    place = F.struct("xway", "dir", "pos")
+    place = F.col("place")
 
     def run_columns(window: Window) -> list[Column]:
         same = F.lit(True)

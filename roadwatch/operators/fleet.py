@@ -91,6 +91,38 @@ def congestion_episodes(reports: DataFrame, max_mean_mph: float = 40.0, min_vehi
     )
 
 
+def segment_travel_times(reports: DataFrame) -> DataFrame:
+    """Time to cross a segment, per highway, direction, segment and UTC hour.
+
+    Every trip (see ``trip_summary``) that moves at least one segment in its
+    direction of travel has a pace: its duration divided by the number of
+    segments it advanced.  The pace is credited to each segment the trip covered,
+    from its first to its last segment, in the hour the trip started.  Columns:
+    xway, dir, seg, hour_start, n_trips, avg_s (mean seconds per segment), min_s,
+    max_s.  A trip covers at most the highway's segments, so the expansion is
+    bounded, and the result is a partial aggregation.
+    """
+    trips = traffic.trip_summary(reports)
+    advanced = F.when(F.col("dir") == 1, F.col("first_seg") - F.col("last_seg")).otherwise(
+        F.col("last_seg") - F.col("first_seg")
+    )
+    moving = trips.where(advanced >= 1).select(
+        "xway", "dir", "time1",
+        ((F.col("time2") - F.col("time1")) / advanced).alias("pace"),
+        F.explode(F.sequence(F.least("first_seg", "last_seg"), F.greatest("first_seg", "last_seg"))).alias("seg"),
+    )
+    per_segment = moving.groupBy("xway", "dir", "seg", floor_seconds(F.col("time1"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.avg("pace").alias("avg_s"),
+        F.min("pace").alias("min_s"),
+        F.max("pace").alias("max_s"),
+    )
+    return per_segment.select(
+        "xway", "dir", "seg", F.timestamp_seconds("hour").alias("hour_start"),
+        "n_trips", "avg_s", F.col("min_s").cast("double"), F.col("max_s").cast("double"),
+    )
+
+
 # Reference SQL (DuckDB, over a view named position_reports), used by the tests.
 VEHICLE_DAILY_STATISTICS_SQL = f"""
 WITH per_report AS (
@@ -127,3 +159,17 @@ SELECT xway, dir, seg, to_timestamp(min(minute)) AS start, to_timestamp(max(minu
        max(n_vehicles) AS max_vehicles
 FROM numbered GROUP BY xway, dir, seg, episode
 """
+
+SEGMENT_TRAVEL_TIMES_SQL = f"""
+WITH trips AS ({traffic.TRIP_SUMMARY_SQL}), moving AS (
+  SELECT xway, dir, time1, CAST(time2 - time1 AS DOUBLE) / adv AS pace, least(first_seg, last_seg) AS lo,
+         greatest(first_seg, last_seg) AS hi
+  FROM (SELECT *, CASE WHEN dir = 1 THEN first_seg - last_seg ELSE last_seg - first_seg END AS adv FROM trips)
+  WHERE adv >= 1
+), covered AS (
+  SELECT xway, dir, time1, pace, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS seg FROM moving
+)
+SELECT xway, dir, seg, to_timestamp(time1 - ((time1 % 3600) + 3600) % 3600) AS hour_start, count(*) AS n_trips,
+       avg(pace) AS avg_s, min(pace) AS min_s, max(pace) AS max_s
+FROM covered GROUP BY xway, dir, seg, time1 - ((time1 % 3600) + 3600) % 3600
+"""

@@ -163,6 +163,10 @@ def vehicle_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_daily_statistics(position_reports(spark, data_dir))
 
 
+def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.segment_travel_times(position_reports(spark, data_dir))
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.congestion_episodes(position_reports(spark, data_dir))
 

@@ -117,8 +117,9 @@ def duplicate_feed_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     file_id, file_name, first_file_id (the earliest file with that content) and
     n_lines.  Files are grouped by a content signature (line count, byte count and
     two position-aware 64-bit hashes), so no file's lines are ever collected;
-    each candidate is then compared line by line with its group's first file,
-    which makes the result exact.
+    each candidate is then compared line by line with its group's first file, so
+    a file is reported only when its lines are equal.  A repeat could be missed
+    only if two different contents agreed in all parts of the signature.
     """
     signature = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),

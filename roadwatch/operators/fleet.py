@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.time import floor_seconds
@@ -123,6 +123,61 @@ def segment_travel_times(reports: DataFrame) -> DataFrame:
     )
 
 
+def segment_crossing_times(reports: DataFrame, gap_s: int = 30, bucket_s: int = 600) -> DataFrame:
+    """Measured time to cross a segment, per highway, direction, segment and UTC hour.
+
+    A *visit* is a vehicle's run of reports in one segment (gap over ``gap_s``
+    seconds splits).  When a vehicle's next visit (on the same highway and
+    direction, ordered by start time, then segment) is the next segment in its
+    direction of travel and starts at most ``gap_s`` seconds after the visit ends,
+    the crossing time is the time between the two visits' first reports.  Columns:
+    xway, dir, seg, hour_start (hour of entering the segment), n_crossings, avg_s,
+    min_s, max_s.
+
+    Visits come from the skew-safe sessionization; the next visit is found per
+    (vehicle, highway, direction, time bucket), and only the last visit of each
+    bucket looks across the bucket edge, among the first and last visits of the
+    buckets, so no vehicle's visits are ordered in one task.
+    """
+    rows = reports.where(F.col("seg").isNotNull()).select("vid", "xway", "dir", "seg", "time_s")
+    visits = sessionize(rows, ["vid", "xway", "dir", "seg"], "time_s", gap_s,
+                        partials={"n": F.count(F.lit(1))}, merges={"n": F.sum("n")})
+    keys = ["vid", "xway", "dir"]
+    visits = visits.select(*keys, "seg", "time1", "time2", floor_seconds(F.col("time1"), bucket_s).alias("bucket"))
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("time1", "seg")
+    ranked = visits.select(
+        "*",
+        F.row_number().over(in_bucket).alias("rn"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys, "bucket")).alias("cnt"),
+        F.lead("seg").over(in_bucket).alias("next_seg"),
+        F.lead("time1").over(in_bucket).alias("next_time1"),
+    )
+    inside = ranked.where(F.col("rn") < F.col("cnt"))
+    edges = ranked.where((F.col("rn") == 1) | (F.col("rn") == F.col("cnt"))).drop("next_seg", "next_time1")
+    across_order = Window.partitionBy(*keys).orderBy("bucket", "rn")
+    across = edges.select(
+        "*", F.lead("seg").over(across_order).alias("next_seg"), F.lead("time1").over(across_order).alias("next_time1")
+    ).where(F.col("rn") == F.col("cnt"))
+    columns = ["xway", "dir", "seg", "time1", "time2", "next_seg", "next_time1"]
+    pairs = inside.select(*columns).unionByName(across.select(*columns))
+    step = F.when(F.col("dir") == 0, F.lit(1)).when(F.col("dir") == 1, F.lit(-1))
+    crossings = pairs.where(
+        (F.col("next_seg") == F.col("seg") + step)
+        & (F.col("next_time1") - F.col("time2")).between(0, gap_s)
+    ).select("xway", "dir", "seg", floor_seconds(F.col("time1"), 3600).alias("hour"),
+             (F.col("next_time1") - F.col("time1")).alias("secs"))
+    per_hour = crossings.groupBy("xway", "dir", "seg", "hour").agg(
+        F.count(F.lit(1)).alias("n_crossings"),
+        F.avg("secs").alias("avg_s"),
+        F.min("secs").alias("min_s"),
+        F.max("secs").alias("max_s"),
+    )
+    return per_hour.select(
+        "xway", "dir", "seg", F.timestamp_seconds("hour").alias("hour_start"), "n_crossings", "avg_s",
+        F.col("min_s").cast("int"), F.col("max_s").cast("int"),
+    )
+
+
 # Reference SQL (DuckDB, over a view named position_reports), used by the tests.
 VEHICLE_DAILY_STATISTICS_SQL = f"""
 WITH per_report AS (
@@ -173,3 +228,27 @@ SELECT xway, dir, seg, to_timestamp(time1 - ((time1 % 3600) + 3600) % 3600) AS h
        avg(pace) AS avg_s, min(pace) AS min_s, max(pace) AS max_s
 FROM covered GROUP BY xway, dir, seg, time1 - ((time1 % 3600) + 3600) % 3600
 """
+
+SEGMENT_CROSSING_TIMES_SQL = """
+WITH marked AS (
+  SELECT vid, xway, dir, seg, time_s,
+         CASE WHEN time_s - lag(time_s) OVER (PARTITION BY vid, xway, dir, seg ORDER BY time_s) <= 30
+              THEN 0 ELSE 1 END AS opens
+  FROM position_reports WHERE seg IS NOT NULL
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY vid, xway, dir, seg ORDER BY time_s) AS visit FROM marked
+), visits AS (
+  SELECT vid, xway, dir, seg, min(time_s) AS time1, max(time_s) AS time2 FROM numbered
+  GROUP BY vid, xway, dir, seg, visit
+), ordered AS (
+  SELECT *, lead(seg) OVER w AS next_seg, lead(time1) OVER w AS next_time1
+  FROM visits WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY time1, seg)
+)
+SELECT xway, dir, seg, to_timestamp(time1 - ((time1 % 3600) + 3600) % 3600) AS hour_start,
+       count(*) AS n_crossings, avg(next_time1 - time1) AS avg_s,
+       min(next_time1 - time1) AS min_s, max(next_time1 - time1) AS max_s
+FROM ordered
+WHERE dir IN (0, 1) AND next_seg = seg + CASE WHEN dir = 1 THEN -1 ELSE 1 END
+  AND next_time1 - time2 BETWEEN 0 AND 30
+GROUP BY xway, dir, seg, time1 - ((time1 % 3600) + 3600) % 3600
+"""

@@ -167,6 +167,10 @@ def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.segment_travel_times(position_reports(spark, data_dir))
 
 
+def segment_crossing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.segment_crossing_times(position_reports(spark, data_dir))
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.congestion_episodes(position_reports(spark, data_dir))
 

@@ -31,3 +31,14 @@ def test_accident_rows_lie_inside_their_stop_windows(spark, data_root):
     bad = summary.where("time1 < win_start or time2 >= win_end or time1 > time2 or n < 1")
     assert bad.count() == 0
     assert stops.accidents(reports).count() == summary.where("n = 4").count()
+
+
+def test_crossing_times_do_not_depend_on_the_time_buckets(spark, data_root):
+    from collections import Counter
+
+    from roadwatch.operators import fleet
+
+    reports = position_reports(spark, f"{data_root}/odd")
+    fine = Counter(tuple(r) for r in fleet.segment_crossing_times(reports, bucket_s=45).collect())
+    coarse = Counter(tuple(r) for r in fleet.segment_crossing_times(reports, bucket_s=3600).collect())
+    assert fine == coarse and len(fine) > 0

@@ -42,6 +42,7 @@ CASES = [
     (catalog.duplicate_feed_files, feed.DUPLICATE_FEED_FILES_SQL),
     (catalog.vehicle_daily_statistics, fleet.VEHICLE_DAILY_STATISTICS_SQL),
     (catalog.segment_travel_times, fleet.SEGMENT_TRAVEL_TIMES_SQL),
+    (catalog.segment_crossing_times, fleet.SEGMENT_CROSSING_TIMES_SQL),
     (catalog.incremental_feed_upsert, jobs.INCREMENTAL_FEED_UPSERT_SQL),
     (catalog.telematics_reports_batch, jobs.TELEMATICS_REPORTS_BATCH_SQL),
     (catalog.telematics_feed_batch_quarantine, jobs.TELEMATICS_FEED_BATCH_QUARANTINE_SQL),

@@ -63,7 +63,14 @@ def sessionize(
         floor_seconds(start_col, bucket_s).alias("_bucket"),
     )
 
-    piece_window = F.session_window(event_time(F.col("_start")), _gap_interval(F.col("_start"), F.col("_end"), gap_s))
+    if end is None:
+        # Point rows: a fixed gap; Spark merges sessions that touch, so a report
+        # exactly gap_s seconds later joins.
+        piece_window = F.session_window(event_time(F.col("_start")), f"{gap_s} seconds")
+    else:
+        piece_window = F.session_window(
+            event_time(F.col("_start")), _gap_interval(F.col("_start"), F.col("_end"), gap_s)
+        )
     pieces = staged.groupBy(*keys, "_bucket", piece_window.alias("_sw")).agg(
         F.min("_start").alias("time1"),
         F.max("_end").alias("time2"),

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.lines import with_typed_fields
 from roadwatch.functions.scan import max_before
+from roadwatch.functions.time import floor_seconds
 from roadwatch.operators import stops, traffic, zone
 from roadwatch.operators.sessions import merge_pieces
 from roadwatch.schema import (
@@ -217,13 +218,20 @@ class ConsecutiveReport(Report):
         ctx.outputs.write(self.output, label, runs.where(final))
         if label != FINAL_BATCH:
             settled = _closes(F.col("time_s") < F.lit(t_next), t_next)
-            newest_first = Window.partitionBy("vid").orderBy(
-                *[F.col(c).desc_nulls_last() for c in ("time_s", "xway", "dir", "pos", "seg")]
-            )
-            tail = recent.where(settled).withColumn("_r", F.row_number().over(newest_first))
-            keep = recent.where(~settled).unionByName(
-                tail.where(F.col("_r") < self.n_reports).drop("_r")
+            newest = [F.col(c).desc_nulls_last() for c in ("time_s", "xway", "dir", "pos", "seg")]
+            k = self.n_reports - 1
+            # The last k settled reports of each vehicle: first the last k of each
+            # (vehicle, time bucket), then the last k of those, so a busy vehicle id
+            # is never ordered in one task.
+            per_bucket = Window.partitionBy("vid", "_bucket").orderBy(*newest)
+            candidates = (
+                recent.where(settled)
+                .withColumn("_bucket", floor_seconds(F.col("time_s"), 600))
+                .withColumn("_r", F.row_number().over(per_bucket))
+                .where(F.col("_r") <= k)
             )
+            tail = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("vid").orderBy(*newest)))
+            keep = recent.where(~settled).unionByName(tail.where(F.col("_r") <= k).drop("_r", "_bucket"))
             ctx.store.write("consecutive", batch_id, keep)
         recent.unpersist()
 

@@ -22,108 +22,133 @@ from roadwatch.sources.tables import feed_files, feed_lines, position_reports
 # --- speed radar -------------------------------------------------------------
 
 def speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fine per report above 90 mph (time_s, vid, xway, seg, dir, spd)."""
     return radar.speed_fines(position_reports(spark, data_dir))
 
 
 def speed_fines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fines with retransmitted copies fined once."""
     return radar.speed_fines_deduplicated(position_reports(spark, data_dir))
 
 
 def top_speeding_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vehicles with the most speed fines, ranked."""
     return radar.top_speeding_vehicles(position_reports(spark, data_dir))
 
 
 # --- average-speed control -----------------------------------------------------
 
 def control_zone_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports in segments 52 to 56."""
     return zone.control_zone_reports(position_reports(spark, data_dir))
 
 
 def zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes per vehicle, highway and direction (gap over 30 s splits)."""
     return zone.zone_sessions(position_reports(spark, data_dir))
 
 
 def zone_pass_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pass: times, first and last segment, reports, truncated mean speed."""
     return zone.zone_pass_summary(position_reports(spark, data_dir))
 
 
 def zone_traversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes that start at either zone end and leave at the exit."""
     return zone.zone_traversals(position_reports(spark, data_dir))
 
 
 def avg_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-speed fines, the rule as coded."""
     return zone.avg_speed_fines(position_reports(spark, data_dir))
 
 
 def avg_speed_fines_full_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-speed fines, only entry-to-exit passes."""
     return zone.avg_speed_fines_full_zone(position_reports(spark, data_dir))
 
 
 def avg_speed_fines_exact_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coded rule with the exact mean."""
     return zone.avg_speed_fines_exact_mean(position_reports(spark, data_dir))
 
 
 def avg_speed_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes fined by only one of the coded and documented rules."""
     return zone.avg_speed_rule_differences(position_reports(spark, data_dir))
 
 
 # --- accident reporter -----------------------------------------------------------
 
 def stopped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with speed 0."""
     return stops.stopped_reports(position_reports(spark, data_dir))
 
 
 def stop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-speed reports per vehicle, direction, position and 120 s window."""
     return stops.stop_windows(position_reports(spark, data_dir))
 
 
 def stop_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-speed reports per vehicle, direction, position and 120 s window."""
     return stops.stop_window_summary(position_reports(spark, data_dir))
 
 
 def accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows with exactly four zero-speed reports at one position."""
     return stops.accidents(position_reports(spark, data_dir))
 
 
 def accidents_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every four consecutive reports of a vehicle at one place."""
     return stops.accidents_consecutive(position_reports(spark, data_dir))
 
 
 def accident_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping accident rows merged into one incident per stop."""
     return stops.accident_incidents(position_reports(spark, data_dir))
 
 
 def accident_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accident rows the two rules report a different number of times."""
     return stops.accident_rule_differences(position_reports(spark, data_dir))
 
 
 # --- report quality and statistics ---------------------------------------------
 
 def event_time_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with their event timestamp."""
     return stamps.event_time_reports(position_reports(spark, data_dir))
 
 
 def dedupe_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct report."""
     return quality.dedupe_position_reports(position_reports(spark, data_dir))
 
 
 def report_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports missing a field or outside the documented ranges, with the failed checks."""
     return quality.report_range_violations(position_reports(spark, data_dir))
 
 
 def latest_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest report of every vehicle."""
     return quality.latest_vehicle_positions(position_reports(spark, data_dir))
 
 
 def segment_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and minute: reports, distinct vehicles, mean speed."""
     return traffic.segment_minute_traffic(position_reports(spark, data_dir))
 
 
 def approx_segment_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with a HyperLogLog estimate of distinct vehicles."""
     return traffic.approx_segment_minute_traffic(position_reports(spark, data_dir))
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip: times, segments, reports, mean and top speed."""
     return traffic.trip_summary(position_reports(spark, data_dir))
 
 
@@ -152,58 +177,71 @@ WHERE vid = (SELECT vid FROM top) AND time_s >= span.lo AND time_s <= span.hi
 
 
 def vehicle_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: speed fines, average-speed fines, accidents, top fined speed."""
     return summaries.vehicle_violation_summary(position_reports(spark, data_dir))
 
 
 def highway_hourly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per highway, direction and hour: counts of the three reports."""
     return summaries.highway_hourly_report_counts(position_reports(spark, data_dir))
 
 
 def vehicle_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and day: reports, trips, time driven, stops, fines, speeds."""
     return fleet.vehicle_daily_statistics(position_reports(spark, data_dir))
 
 
 def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and hour: seconds per segment from the pace of the trips that covered it."""
     return fleet.segment_travel_times(position_reports(spark, data_dir))
 
 
 def segment_crossing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and hour: measured times from entering a segment to entering the next one."""
     return fleet.segment_crossing_times(position_reports(spark, data_dir))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of slow minutes on a segment."""
     return fleet.congestion_episodes(position_reports(spark, data_dir))
 
 
 def abnormal_driving_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles repeatedly far faster or slower than the traffic around them."""
     return abnormal.abnormal_driving_detection(position_reports(spark, data_dir))
 
 
 # --- the raw feed -------------------------------------------------------------------
 
 def ingest_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed feed; fails on the first invalid line."""
     return feed.ingest_position_reports(feed_lines(spark, data_dir))
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line judged; valid ones to a typed table, the rest to a quarantine."""
     return feed.ingest_with_quarantine(feed_lines(spark, data_dir))
 
 
 def feed_file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, valid and invalid lines, time span."""
     return feed.feed_file_ingest_summary(feed_lines(spark, data_dir), feed_files(spark, data_dir))
 
 
 def duplicate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier file line for line."""
     return feed.duplicate_feed_files(feed_lines(spark, data_dir), feed_files(spark, data_dir))
 
 
 def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines a stream with a 600 s allowance drops, and how late they were."""
     return feed.late_feed_lines(
         feed_lines(spark, data_dir), feed_files(spark, data_dir), partitions=shuffle_partitions(spark)
     )
 
 
 def watermarked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines that are not late, with their event time."""
     return feed.watermarked_reports(
         feed_lines(spark, data_dir), feed_files(spark, data_dir), partitions=shuffle_partitions(spark)
     )
@@ -256,18 +294,22 @@ def write_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_partitioned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports stored by highway and hour."""
     return tables.write_partitioned_reports(position_reports(spark, data_dir), scratch_path(spark, "reports-by-hour"))
 
 
 def telematics_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job from the typed table or the raw feed."""
     return jobs.telematics_reports_batch(position_reports(spark, data_dir), scratch_path(spark, "telematics"))
 
 
 def telematics_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job from the typed table or the raw feed."""
     return jobs.telematics_feed_batch(feed_lines(spark, data_dir), scratch_path(spark, "telematics-feed"))
 
 
 def telematics_feed_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job from the typed table or the raw feed."""
     return jobs.telematics_feed_batch_quarantine(feed_lines(spark, data_dir), scratch_path(spark, "telematics-feed"))
 
 

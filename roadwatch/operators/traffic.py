@@ -76,9 +76,10 @@ def approx_segment_minute_traffic(reports: DataFrame, rsd: float = 0.02) -> Data
     """Per (xway, dir, seg, minute): n_reports (exact) and n_vehicles_est, a HyperLogLog
     estimate of the distinct vehicles with relative standard deviation ``rsd``.
 
-    One partial aggregation with a fixed-size sketch per group instead of a
-    vehicle set; the estimate is kept within [1, n_reports], bounds that the exact
-    count also obeys.
+    One partial aggregation with a fixed-size sketch per group (about 3 KB at the
+    default) instead of a vehicle set.  The default keeps a 10% error bound at five
+    standard deviations; small counts are estimated almost exactly.  The estimate
+    is kept within [1, n_reports], bounds that the exact count also obeys.
     """
     rows = reports.where(F.col("seg").isNotNull()).select(
         *SEGMENT_KEYS, floor_seconds(F.col("time_s"), 60).alias("minute"), "vid"

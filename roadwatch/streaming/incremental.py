@@ -3,10 +3,11 @@
 Lateness is decided per delivered file: a valid line is late when its time_s
 is at most ``M - delay``, where ``M`` is the largest valid time_s of all files
 that arrived before its own (in arrival order, then file id).  Spark's built-in
-watermark advances only between micro-batches, which gives this rule only with
-one file per trigger; to keep micro-batches large, every batch computes ``M``
-for each of its files (earlier files of the same batch, plus the value carried
-from earlier batches) with the distributed scan in ``roadwatch.functions.scan``.
+watermark advances only between micro-batches and drops late rows per window
+(see ``roadwatch.streaming.native``), so every batch computes ``M`` for each of
+its files itself (earlier files of the same batch, plus the value carried from
+earlier batches) with the distributed scan in ``roadwatch.functions.scan``; any
+micro-batch size gives the same result.
 
 Because no future on-time line can be earlier than ``next_time = M_after - delay
 + 1`` (``M_after`` covering every file seen so far), everything that ends before

@@ -32,6 +32,8 @@ from roadwatch.streaming.source import feed_line_stream
 from roadwatch.streaming.state import FINAL_BATCH, BatchOutputs, BatchStore
 
 DEFAULT_DELAY_S = 600
+REJECTED_SCHEMA = "line_id BIGINT, file_id BIGINT, line_no INT, line STRING"
+SPEED_FINE_SCHEMA = "time_s INT, vid INT, xway INT, seg INT, dir INT, spd INT"
 
 
 def _run(writer, available_now: bool, trigger_interval: str) -> StreamingQuery:
@@ -225,7 +227,7 @@ def telematics_stream_counts(spark: SparkSession, output_dir: str) -> DataFrame:
         ("speedfines", spark.read.text(f"{out}/speedfines.csv").count()),
         ("avgspeedfines", spark.read.text(f"{out}/avgspeedfines.csv").count()),
         ("accidents", spark.read.text(f"{out}/accidents.csv").count()),
-        ("rejected", spark.read.parquet(f"{out}/rejected").count()),
+        ("rejected", spark.read.schema(REJECTED_SCHEMA).parquet(f"{out}/rejected").count()),
     ]
     return spark.createDataFrame(rows, "report string, n_rows bigint")
 

@@ -203,3 +203,11 @@ def test_watermark_variant_equals_exact_rule_without_late_lines(spark):
     assert len(want["accidents"]) > 0 and len(want["avg"]) > 0
     assert rows_of(spark.read.parquet(f"{work}/out/accidents")) == want["accidents"]
     assert rows_of(spark.read.parquet(f"{work}/out/avgspeedfines")) == want["avg"]
+
+
+def test_watermark_variant_rejects_a_zero_delay(spark):
+    from roadwatch.streaming import native
+
+    lines = spark.createDataFrame([(1, 1, 1, "1,2,3,4,5,6,7,8")], "line_id long, file_id long, line_no int, line string")
+    with pytest.raises(ValueError):
+        native.stamped_reports(lines, 0)

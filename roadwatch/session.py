@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,18 +10,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a folder every executor can reach, e.g. on
-    HDFS or an object store).  In local mode, when it is unset, a fresh local
-    folder is created and registered so that tests and local runs work.
+    It must be set, to a folder that every executor can reach, such as one on HDFS or an object store.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -11,6 +11,8 @@ import numpy as np
 #: A text may be cut before a space that a visible character follows: no token of either
 #: tokenizer kind used here, byte-level or word-end BPE, reaches across such a place.
 CUT = re.compile(r" (?=\S)")
+#: A space with another end: where it occurs, not every space is a place to cut.
+OTHER_SPACE = re.compile(r" (?!\S)")
 LONGEST_KEPT = 40
 MOST_KEPT = 600_000
 
@@ -28,6 +30,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        #: The ids of words as they follow a space.
         self.kept: dict[str, bytes] = {}
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
@@ -36,29 +39,32 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        group: list[list[str]] = []
+        firsts: list[str] = []
+        rests: list[list[str]] = []
         size = 0
         for text in texts:
-            first, *rest = CUT.split(text or "")
-            group.append([first, *[" " + word for word in rest]])
+            text = text or ""
+            first, *rest = CUT.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+            firsts.append(first)
+            rests.append(rest)
             size += len(rest) + 1
             if size > 200_000:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
+                yield from self._encode_group(firsts, rests)
+                firsts, rests, size = [], [], 0
+        yield from self._encode_group(firsts, rests)
 
-    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+    def _encode_group(self, firsts: list[str], rests: list[list[str]]) -> Iterator[bytes]:
         if len(self.kept) > MOST_KEPT:
             self.kept = {}
-        new = list(set().union(*group).difference(self.kept))
+        new = list(set().union(*rests).difference(self.kept))
         known = self.kept
         long = {}
-        for word, ids in zip(new, self._bytes(new), strict=True):
+        for word, ids in zip(new, self._bytes([" " + word for word in new]), strict=True):
             (known if len(word) <= LONGEST_KEPT else long)[word] = ids
         if long:
             known = known | long
-        for words in group:
-            yield b"".join(map(known.__getitem__, words))
+        for first, rest in zip(self._bytes(firsts), rests, strict=True):
+            yield first + b"".join(map(known.__getitem__, rest))
 
 
 _encoders: dict[str, WordEncoder] = {}

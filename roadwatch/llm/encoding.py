@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-
-import numpy as np
+from functools import partial
 
 #: A text may be cut before a space that a visible character follows: no token of either
 #: tokenizer kind used here, byte-level or word-end BPE, reaches across such a place.
 CUT = re.compile(r" (?=\S)")
 #: A space with another end: where it occurs, not every space is a place to cut.
 OTHER_SPACE = re.compile(r" (?!\S)")
+#: C's unsigned int has 32 bits on every platform that Spark's workers run on.
+_PACK = partial(array, "I")
 LONGEST_KEPT = 40
-MOST_KEPT = 600_000
+MOST_KEPT = 1_200_000
 
 
 class WordEncoder:
@@ -35,7 +37,7 @@ class WordEncoder:
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [_PACK(e.ids).tobytes() for e in encoded]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""

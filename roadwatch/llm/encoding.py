@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
+
+import numpy as np
 
 #: A text may be cut before a space that a visible character follows: no token of either
 #: tokenizer kind used here, byte-level or word-end BPE, reaches across such a place.
 CUT = re.compile(r" (?=\S)")
 #: A space with another end: where it occurs, not every space is a place to cut.
 OTHER_SPACE = re.compile(r" (?!\S)")
-#: C's unsigned int has 32 bits on every platform that Spark's workers run on.
-_PACK = partial(array, "I")
+#: A control character that parts words encoded together; it is a token of its own after a space.
+MARK = "\x03"
+POINTS = (".", ",")
 LONGEST_KEPT = 40
 MOST_KEPT = 1_200_000
 
@@ -32,12 +33,29 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
         #: The ids of words as they follow a space.
         self.kept: dict[str, bytes] = {}
+        self.points: dict[str, bytes] = {}
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [_PACK(e.ids).tobytes() for e in encoded]
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids after a space; many are encoded as one text with marks between them."""
+        marked = [word for word in words if MARK in word]
+        yield from zip(marked, self._bytes([" " + word for word in marked]), strict=True)
+        if marked:
+            words = [word for word in words if MARK not in word]
+        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
+        texts = ["".join([f" {word} {MARK}" for word in group]) for group in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            after = 4 * (np.flatnonzero(ids == self.mark[-1]) + 1)
+            ends = (after - 4 * len(self.mark)).tolist()
+            data = ids.tobytes()
+            yield from zip(group, [data[a:b] for a, b in zip([0, *after[:-1].tolist()], ends, strict=True)], strict=True)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
@@ -58,10 +76,20 @@ class WordEncoder:
     def _encode_group(self, firsts: list[str], rests: list[list[str]]) -> Iterator[bytes]:
         if len(self.kept) > MOST_KEPT:
             self.kept = {}
-        new = list(set().union(*rests).difference(self.kept))
+        new = set().union(*rests).difference(self.kept)
         known = self.kept
         long = {}
-        for word, ids in zip(new, self._bytes([" " + word for word in new]), strict=True):
+        # Points and commas after a letter or digit are tokens of their own, so words share what is before them.
+        ended = [(word, stem) for word in new if word[-1:] in POINTS and (stem := word.rstrip(".,"))[-1:].isalnum()]
+        new.difference_update([word for word, _ in ended])
+        new.update([stem for _, stem in ended if stem not in known])
+        for word, ids in self._encode_words(list(new)):
+            (known if len(word) <= LONGEST_KEPT else long)[word] = ids
+        for word, stem in ended:
+            points = word[len(stem) :]
+            if points not in self.points:
+                self.points[points] = self._bytes([points])[0]
+            ids = (known if stem in known else long)[stem] + self.points[points]
             (known if len(word) <= LONGEST_KEPT else long)[word] = ids
         if long:
             known = known | long

@@ -1,8 +1,8 @@
 """Abnormal driving: vehicles that drive far off the speed of the traffic around them.
 
 The fixed rules fine absolute speeds.  This operator compares every report with
-its *peers*, the other reports in the same highway, direction and segment within
-the same few minutes, and flags vehicles that repeatedly drive much faster or much slower
+its *peers*, the reports of other vehicles in the same highway, direction and segment
+within the same few minutes, and flags vehicles that repeatedly drive much faster or much slower
 (while moving) than those peers: weaving through or holding up traffic.
 Only speeds in the documented 0..100 mph range are used; glitch readings belong
 to the collector quality check.
@@ -32,9 +32,9 @@ def abnormal_driving_detection(
     and at least ``min_share`` of their compared reports.
 
     A cell is a highway, direction and segment over ``cell_s`` seconds.  A report
-    departs when it differs from the mean speed of the other reports in its cell
+    departs when it differs from the mean speed of the other vehicles' reports in its cell
     by more than ``max(min_gap_mph, sigmas * peer standard deviation)`` and the
-    cell has at least ``min_peers`` other reports.  Columns: vid, n_reports,
+    cell has at least ``min_peers`` of these.  Columns: vid, n_reports,
     n_compared, n_fast, n_slow, share (departing share of compared reports),
     max_over_peers and max_under_peers (largest mph above and below the peer
     mean, 0 when never).  Cells are aggregated once and joined back on their key,
@@ -49,10 +49,13 @@ def abnormal_driving_detection(
     cells = rows.groupBy(*CELL).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("spd").alias("_s"), F.sum(F.col("spd") * F.col("spd")).alias("_q")
     )
-    joined = rows.join(cells, CELL)
-    peers = F.col("_n") - 1
-    peer_mean = (F.col("_s") - F.col("spd")) / peers
-    peer_var = F.greatest((F.col("_q") - F.col("spd") * F.col("spd")) / peers - peer_mean * peer_mean, F.lit(0.0))
+    own = rows.groupBy(*CELL, "vid").agg(
+        F.count(F.lit(1)).alias("_own_n"), F.sum("spd").alias("_own_s"), F.sum(F.col("spd") * F.col("spd")).alias("_own_q")
+    )
+    joined = rows.join(own.join(cells, CELL), [*CELL, "vid"])
+    peers = F.col("_n") - F.col("_own_n")
+    peer_mean = (F.col("_s") - F.col("_own_s")) / peers
+    peer_var = F.greatest((F.col("_q") - F.col("_own_q")) / peers - peer_mean * peer_mean, F.lit(0.0))
     band = F.greatest(F.lit(min_gap_mph), F.lit(sigmas) * F.sqrt(peer_var))
     compared = joined.where(peers >= min_peers).select(
         "vid", (F.col("spd") - peer_mean).alias("delta"), band.alias("band"), "spd"

@@ -39,7 +39,7 @@ def ingest_position_reports(lines: DataFrame) -> DataFrame:
         " ",
         F.lit("invalid feed line"),
         *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in ids],
-        F.concat(F.lit("text="), F.to_json(F.array(F.substring("line", 1, 200)))),
+        F.concat(F.lit("text="), F.to_json(F.array("line"))),
     )
     # The filter keeps the check even when a consumer reads no column (a count).
     checked = judged.where(F.when(F.col("accepted"), F.lit(True)).otherwise(F.raise_error(label)))
@@ -93,7 +93,7 @@ def late_feed_lines(lines: DataFrame, files: DataFrame, delay_s: int = DEFAULT_L
     time_s, vid and behind_s = M - time_s.
     """
     marked = _judged_with_progress(lines, files, partitions)
-    late = marked.where(F.col("time_s") <= F.col("seen_max") - F.lit(delay_s))
+    late = marked.where(F.col("time_s") <= F.col("seen_max").cast("bigint") - F.lit(delay_s))
     return late.select(
         "line_id", "file_id", "time_s", "vid",
         (F.col("seen_max").cast("bigint") - F.col("time_s")).alias("behind_s"),
@@ -106,7 +106,7 @@ def watermarked_reports(lines: DataFrame, files: DataFrame, delay_s: int = DEFAU
     line_id, the eight fields and event_time."""
     marked = _judged_with_progress(lines, files, partitions)
     on_time = marked.where(
-        F.col("seen_max").isNull() | (F.col("time_s") > F.col("seen_max") - F.lit(delay_s))
+        F.col("seen_max").isNull() | (F.col("time_s") > F.col("seen_max").cast("bigint") - F.lit(delay_s))
     )
     return on_time.select("line_id", *REPORT_FIELDS, event_time("time_s").alias("event_time"))
 

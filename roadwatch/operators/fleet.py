@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.time import floor_seconds
 from roadwatch.operators import traffic
 from roadwatch.operators.sessions import sessionize
-from roadwatch.schema import SPEED_LIMIT_MPH
+from roadwatch.schema import SEG_RANGE, SPEED_LIMIT_MPH
 
 DAY_S = 86400
 
@@ -91,6 +91,11 @@ def congestion_episodes(reports: DataFrame, max_mean_mph: float = 40.0, min_vehi
     )
 
 
+def _of_single_vehicles(reports: DataFrame) -> DataFrame:
+    """Reports in the documented segments, without those of vehicle 0, the id that all unregistered transponders send."""
+    return reports.where((F.col("vid") != 0) & F.col("seg").between(*SEG_RANGE))
+
+
 def segment_travel_times(reports: DataFrame) -> DataFrame:
     """Time to cross a segment, per highway, direction, segment and UTC hour.
 
@@ -102,7 +107,7 @@ def segment_travel_times(reports: DataFrame) -> DataFrame:
     max_s.  A trip covers at most the highway's segments, so the expansion is
     bounded, and the result is a partial aggregation.
     """
-    trips = traffic.trip_summary(reports)
+    trips = traffic.trip_summary(_of_single_vehicles(reports))
     advanced = F.when(F.col("dir") == 1, F.col("first_seg") - F.col("last_seg")).otherwise(
         F.col("last_seg") - F.col("first_seg")
     )
@@ -139,7 +144,7 @@ def segment_crossing_times(reports: DataFrame, gap_s: int = 30, bucket_s: int =
     bucket looks across the bucket edge, among the first and last visits of the
     buckets, so no vehicle's visits are ordered in one task.
     """
-    rows = reports.where(F.col("seg").isNotNull()).select("vid", "xway", "dir", "seg", "time_s")
+    rows = _of_single_vehicles(reports).select("vid", "xway", "dir", "seg", "time_s")
     visits = sessionize(rows, ["vid", "xway", "dir", "seg"], "time_s", gap_s,
                         partials={"n": F.count(F.lit(1))}, merges={"n": F.sum("n")})
     keys = ["vid", "xway", "dir"]
@@ -215,8 +220,12 @@ SELECT xway, dir, seg, to_timestamp(min(minute)) AS start, to_timestamp(max(minu
 FROM numbered GROUP BY xway, dir, seg, episode
 """
 
+_SINGLE_VEHICLE_TRIPS_SQL = traffic.TRIP_SUMMARY_SQL.replace(
+    "WHERE seg IS NOT NULL AND", "WHERE vid <> 0 AND seg BETWEEN 0 AND 99 AND"
+)
+
 SEGMENT_TRAVEL_TIMES_SQL = f"""
-WITH trips AS ({traffic.TRIP_SUMMARY_SQL}), moving AS (
+WITH trips AS ({_SINGLE_VEHICLE_TRIPS_SQL}), moving AS (
   SELECT xway, dir, time1, CAST(time2 - time1 AS DOUBLE) / adv AS pace, least(first_seg, last_seg) AS lo,
          greatest(first_seg, last_seg) AS hi
   FROM (SELECT *, CASE WHEN dir = 1 THEN first_seg - last_seg ELSE last_seg - first_seg END AS adv FROM trips)
@@ -234,7 +243,7 @@ WITH marked AS (
   SELECT vid, xway, dir, seg, time_s,
          CASE WHEN time_s - lag(time_s) OVER (PARTITION BY vid, xway, dir, seg ORDER BY time_s) <= 30
               THEN 0 ELSE 1 END AS opens
-  FROM position_reports WHERE seg IS NOT NULL
+  FROM position_reports WHERE vid <> 0 AND seg BETWEEN 0 AND 99
 ), numbered AS (
   SELECT *, sum(opens) OVER (PARTITION BY vid, xway, dir, seg ORDER BY time_s) AS visit FROM marked
 ), visits AS (

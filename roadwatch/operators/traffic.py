@@ -72,13 +72,13 @@ def minute_totals(per_vehicle: DataFrame) -> DataFrame:
     )
 
 
-def approx_segment_minute_traffic(reports: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_segment_minute_traffic(reports: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per (xway, dir, seg, minute): n_reports (exact) and n_vehicles_est, a HyperLogLog
-    estimate of the distinct vehicles with relative standard deviation ``rsd``.
+    estimate of the distinct vehicles from a sketch of 2**``lg_config_k`` registers.
 
-    One partial aggregation with a fixed-size sketch per group (about 3 KB at the
-    default) instead of a vehicle set.  The default keeps a 10% error bound at five
-    standard deviations; small counts are estimated almost exactly.  The estimate
+    One partial aggregation with a sketch of bounded size per group (about 2 KB at
+    the default) instead of a vehicle set.  The default keeps a 10% error bound at
+    five standard deviations; small counts are exact.  The estimate
     is kept within [1, n_reports], bounds that the exact count also obeys.
     """
     rows = reports.where(F.col("seg").isNotNull()).select(
@@ -86,7 +86,7 @@ def approx_segment_minute_traffic(reports: DataFrame, rsd: float = 0.02) -> Data
     )
     per_minute = rows.groupBy(*SEGMENT_KEYS, "minute").agg(
         F.count(F.lit(1)).alias("n_reports"),
-        F.approx_count_distinct("vid", rsd).alias("est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("vid", lg_config_k)).alias("est"),
     )
     return per_minute.select(
         *SEGMENT_KEYS,

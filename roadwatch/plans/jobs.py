@@ -1,7 +1,7 @@
 """Whole batch jobs: from a typed table or a raw feed to the three CSV reports.
 
 One read of the input serves all three reports: the typed rows are persisted
-(only the seven columns the reports use) and each report is a separate write.
+(only the columns and rows the reports use) and each report is a separate write.
 Each report is a folder of CSV part files named ``speedfines.csv``,
 ``avgspeedfines.csv`` and ``accidents.csv`` inside the output folder, or a
 single file of that name with ``single_file=True``.
@@ -18,7 +18,8 @@ from roadwatch.operators.radar import SPEED_FINES_SQL, speed_fines
 from roadwatch.operators.stops import ACCIDENTS_SQL, accidents
 from roadwatch.operators.zone import AVG_SPEED_FINES_SQL, avg_speed_fines
 from roadwatch.functions.lines import with_typed_fields
-from roadwatch.schema import REPORT_FIELDS, REPORT_NAMES
+from roadwatch.schema import REPORT_FIELDS, REPORT_NAMES, SPEED_LIMIT_MPH, ZONE_FIRST_SEG, ZONE_LAST_SEG
+from roadwatch.sinks import files
 from roadwatch.sinks.csv import read_report_lines, write_report_csv, write_report_single_file
 from roadwatch.sinks.tables import TYPED_FEED_COLUMNS, arrival_day, merge_typed_lines
 
@@ -26,8 +27,15 @@ REPORT_COLUMNS_USED = ["time_s", "vid", "spd", "xway", "dir", "seg", "pos"]
 
 
 def _judged_with_text(lines: DataFrame) -> DataFrame:
-    """Judged feed lines that keep their text, for the quarantine."""
-    return with_typed_fields(lines.select("line_id", "file_id", "line_no", "line"))
+    """Judged feed lines; rejected ones keep their text, for the quarantine."""
+    judged = with_typed_fields(lines.select("line_id", "file_id", "line_no", "line"))
+    return judged.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+
+
+def _reported_rows(reports: DataFrame) -> DataFrame:
+    """The columns and rows that some report uses: fast, standing or in the control zone."""
+    used = (F.col("spd") > SPEED_LIMIT_MPH) | (F.col("spd") == 0) | F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG)
+    return reports.select(*REPORT_COLUMNS_USED).where(used)
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
@@ -63,7 +71,7 @@ def telematics_reports_batch(reports: DataFrame, output_dir: str, single_file: b
     source).  Without it each report scans the columnar source itself, which on
     very large tables costs less than holding a copy.
     """
-    shared = reports.select(*REPORT_COLUMNS_USED)
+    shared = _reported_rows(reports)
     if shared_read:
         shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -79,7 +87,7 @@ def telematics_feed_batch(lines: DataFrame, output_dir: str, single_file: bool =
     The feed is typed once and persisted; materializing it runs the line check,
     so an invalid line fails the job before any report is written.
     """
-    typed = ingest_position_reports(lines).select(*REPORT_COLUMNS_USED).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = _reported_rows(ingest_position_reports(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         typed.count()
         return write_reports(typed, output_dir, single_file)
@@ -98,7 +106,7 @@ def telematics_feed_batch_quarantine(lines: DataFrame, output_dir: str, single_f
         judged.where(~F.col("accepted")).select("line_id", "file_id", "line_no", "line").write.mode(
             "overwrite"
         ).parquet(quarantine)
-        counts = write_reports(judged.where(F.col("accepted")).select(*REPORT_COLUMNS_USED), output_dir, single_file)
+        counts = write_reports(_reported_rows(judged.where(F.col("accepted"))), output_dir, single_file)
         rejected = _counts(spark, [("rejected", spark.read.parquet(quarantine).count())])
         return counts.unionByName(rejected)
     finally:
@@ -137,6 +145,8 @@ def incremental_feed_upsert(lines: DataFrame, runs: list[DataFrame], table_path:
         chosen = run_files.select("file_id", arrival_day().alias("arrival_day")).dropDuplicates(["file_id"])
         batch = judged.join(chosen, "file_id")
         merge_typed_lines(batch.select("arrival_day", *TYPED_FEED_COLUMNS), table_path)
+    if not files.exists(spark, table_path):
+        return judged.select(*TYPED_FEED_COLUMNS).limit(0)
     return spark.read.parquet(table_path).select(*TYPED_FEED_COLUMNS)
 
 

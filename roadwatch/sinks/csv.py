@@ -3,7 +3,8 @@
 Rows are rendered to text lines with column expressions and written with the
 text source, whose line separator may be two characters (the CSV source allows
 one).  Numbers are written as Spark casts them to strings: integers in plain
-decimal, doubles with at least one decimal digit (61 is written ``61.0``).
+decimal, doubles without an exponent and with at least one decimal digit (61 is
+written ``61.0``).
 Nulls become empty fields; a text value holding a comma, quote or line break
 is quoted.
 """
@@ -26,6 +27,10 @@ def _field(df: DataFrame, name: str) -> Column:
     if isinstance(df.schema[name].dataType, T.StringType):
         quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
         col = F.when(col.rlike('[",\r\n]'), quoted).otherwise(col)
+    elif isinstance(df.schema[name].dataType, T.DoubleType):
+        # A double in plain decimal digits, as its shortest form has them; NaN and infinities keep their names.
+        plain = F.regexp_replace(F.col(name).try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0*$", "$1")
+        col = F.when(col.cast("string").contains("E"), F.coalesce(plain, col.cast("string"))).otherwise(col.cast("string"))
     return F.coalesce(col.cast("string"), F.lit(""))
 
 

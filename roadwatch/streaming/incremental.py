@@ -47,9 +47,6 @@ from roadwatch.schema import (
 )
 from roadwatch.streaming.state import FINAL_BATCH, BatchOutputs, BatchStore
 
-# Files of one micro-batch scanned by one task when computing their lateness bound.
-FILES_PER_RANGE = 100_000
-
 # Later than any report time: closes every window when a feed is finished.
 END_OF_FEED_S = 2**40
 AFTER_LAST_BATCH = 2**62
@@ -73,15 +70,12 @@ def stamp_batch(batch: DataFrame, seen_before: int | None, delay_s: int, partiti
     judged = with_typed_fields(batch.select("line_id", "file_id", "line_no", "line", "arrived_at"))
     per_file = judged.where(F.col("accepted")).groupBy("file_id").agg(F.max("time_s").alias("file_max"))
     files = batch.select("file_id", "arrived_at").distinct().join(per_file, "file_id", "left")
-    # One micro-batch holds at most max_files_per_trigger files; split the scan only
-    # when there are many of them.
-    ranges = min(partitions, 1 + files.count() // FILES_PER_RANGE)
-    progress = max_before(files, ["arrived_at", "file_id"], "file_max", "in_batch", ranges)
+    progress = max_before(files, ["arrived_at", "file_id"], "file_max", "in_batch", partitions)
     progress = progress.select(
         "file_id", F.greatest(F.col("in_batch"), F.lit(seen_before).cast("int")).alias("seen_max")
     )
     marked = judged.join(progress, "file_id", "left")
-    late = F.col("accepted") & F.col("seen_max").isNotNull() & (F.col("time_s") <= F.col("seen_max") - delay_s)
+    late = F.col("accepted") & F.col("seen_max").isNotNull() & (F.col("time_s") <= F.col("seen_max").cast("bigint") - delay_s)
     return marked.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
@@ -243,9 +237,6 @@ def process_batch(ctx: StreamContext, reports: list[Report], batch: DataFrame, b
     progress_like = ctx.spark.createDataFrame([], "seen_max INT")
     earlier = ctx.store.read("progress", batch_id, like=progress_like).first()
     seen_before = earlier["seen_max"] if earlier else None
-    # Landing files are small and each is read as its own split; pack them into at
-    # most one task per available core (no shuffle).
-    batch = batch.coalesce(ctx.spark.sparkContext.defaultParallelism)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     marked = stamp_batch(batch, seen_before, ctx.delay_s, ctx.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     batch_max = marked.where(F.col("accepted")).agg(F.max("time_s")).first()[0]

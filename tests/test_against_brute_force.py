@@ -159,7 +159,7 @@ def test_vehicle_track_numbers_rows_in_order(spark):
 
 
 def test_approximate_vehicle_counts_stay_within_ten_percent(spark, data_root):
-    reports = spark.read.parquet(f"{data_root}/sf0.01/position_reports.parquet")
+    reports = spark.read.parquet(f"{data_root}/sf0.1/position_reports.parquet")
     exact = traffic.segment_minute_traffic(reports).select("xway", "dir", "seg", "minute_start", "n_vehicles")
     approx = traffic.approx_segment_minute_traffic(reports)
     joined = exact.join(approx, ["xway", "dir", "seg", "minute_start"], "full")

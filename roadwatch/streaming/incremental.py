@@ -70,7 +70,8 @@ def stamp_batch(batch: DataFrame, seen_before: int | None, delay_s: int, partiti
     judged = with_typed_fields(batch.select("line_id", "file_id", "line_no", "line", "arrived_at"))
     per_file = judged.where(F.col("accepted")).groupBy("file_id").agg(F.max("time_s").alias("file_max"))
     files = batch.select("file_id", "arrived_at").distinct().join(per_file, "file_id", "left")
-    progress = max_before(files, ["arrived_at", "file_id"], "file_max", "in_batch", partitions)
+    # One row for each file; the source's maxFilesPerTrigger bounds them.
+    progress = max_before(files, ["arrived_at", "file_id"], "file_max", "in_batch", 1)
     progress = progress.select(
         "file_id", F.greatest(F.col("in_batch"), F.lit(seen_before).cast("int")).alias("seen_max")
     )

@@ -67,7 +67,7 @@ def fit_hinge(rows: list[np.ndarray], scale: np.ndarray, signs: np.ndarray, cost
     values = []
     for row in rows:
         value = scale[row]
-        values.append(value / max(float(np.sqrt(value @ value)), 1e-12))
+        values.append((value / max(float(np.sqrt(value @ value)), 1e-12)).astype(np.float32))
     order = np.random.default_rng(1)
     for _ in range(rounds):
         for i in order.permutation(len(rows)):
@@ -117,9 +117,11 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the model to labelled texts; without both classes, every score is the one class's, or 0.5 for no text."""
     rows: list[np.ndarray] = []
-    for part in slices(pa.array(texts, pa.string())):
+    # Small parts and narrow numbers, as this runs in the driver.
+    for part in slices(pa.array(texts, pa.string()), 1 << 17):
         owner, gram = ngrams(part)
-        rows += np.split(gram, np.searchsorted(owner, np.arange(1, len(part))))
+        ends = np.searchsorted(owner, np.arange(len(part) + 1))
+        rows += [gram[a:b].astype(np.int32) for a, b in zip(ends[:-1], ends[1:], strict=True)]
     is_good = np.array(good, bool)
     size = 2 << BITS
     if is_good.all() or not is_good.any():
@@ -127,7 +129,9 @@ def fit_quality_model(
         return QualityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), 1.0, shift)
 
     def fit(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count = [1 + np.bincount(np.concatenate([rows[i] for i in chosen if is_good[i] == side] or [rows[0][:0]]), minlength=size) for side in (False, True)]
+        count = np.ones((2, size))
+        for i in chosen:
+            count[int(is_good[i]), rows[i]] += 1
         ratio = np.log(count[1] / count[1].sum()) - np.log(count[0] / count[0].sum())
         ratio[(count[0] == 1) & (count[1] == 1)] = 0
         signs = np.where(is_good[chosen], 1.0, -1.0)

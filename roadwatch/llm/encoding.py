@@ -17,7 +17,7 @@ OTHER_SPACE = re.compile(r" (?!\S)")
 MARK = "\x03"
 POINTS = (".", ",")
 LONGEST_KEPT = 40
-MOST_KEPT = 800_000
+MOST_KEPT = 500_000
 
 
 class WordEncoder:

@@ -176,7 +176,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [shared.value.scores(texts) for texts in slices(batch.column("text"), 1 << 20)]
+            parts = [shared.value.scores(texts) for texts in slices(batch.column("text"), 1 << 18)]
             if parts:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(parts))], ["doc_id", "score"])
 
@@ -190,7 +190,7 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataF
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [shared.value.scores(texts) for texts in slices(batch.column("text"), 1 << 20)]
+            parts = [shared.value.scores(texts) for texts in slices(batch.column("text"), 1 << 18)]
             if parts:
                 yield batch.filter(pa.array(np.concatenate(parts) >= least))
 

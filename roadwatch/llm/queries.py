@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.license_scan import scan_licenses
@@ -20,8 +20,11 @@ from roadwatch.llm.vector_search import nearest_vectors
 from roadwatch.session import scratch_path
 
 END_ID = 2
-#: Documents with this remainder of their doc_id's checksum are held out of training.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def is_held_out() -> Column:
+    """Whether a document is held out of training, by the remainder of its doc_id's checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,9 +46,9 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of the labelled ones that are not held out."""
     docs = table(spark, data_dir, "documents")
-    model = train_quality_model(docs, table(spark, data_dir, "labels").where(~HELD_OUT))
+    model = train_quality_model(docs, table(spark, data_dir, "labels").where(~is_held_out()))
     return score_quality(docs, model).select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,6 +17,8 @@ OTHER_SPACE = re.compile(r" (?!\S)")
 #: A control character that parts words encoded together; it is a token of its own after a space.
 MARK = "\x03"
 POINTS = (".", ",")
+#: So many new words are encoded as one text; the tokenizer is slower on much longer or shorter ones.
+WORDS_AT_ONCE = 50
 LONGEST_KEPT = 40
 MOST_KEPT = 500_000
 
@@ -34,6 +37,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
+        #: Which tokens end a word, or begin one after a space where the vocabulary has no word ends.
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.has_ends = bool(suffix)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_edge[[i for t, i in vocabulary.items() if (t.endswith(suffix) if suffix else t.startswith("\u0120"))]] = True
         #: The ids of words as they follow a space.
         self.kept: dict[str, bytes] = {}
         self.points: dict[str, bytes] = {}
@@ -43,12 +52,31 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids after a space; many are encoded as one text with marks between them."""
+        """Each word with its ids after a space; many are encoded as one text."""
+        letters, others = [], []
+        for word in words:
+            (letters if word.isalpha() else others).append(word)
+        groups = [letters[i : i + WORDS_AT_ONCE] for i in range(0, len(letters), WORDS_AT_ONCE)]
+        texts = [" " + " ".join(group) for group in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            edges = np.flatnonzero(self.is_edge[ids])
+            if len(edges) != len(group):
+                # A letter whose small form is no single letter, for example.
+                others += group
+                continue
+            bounds = [0, *(4 * (edges + 1)).tolist()] if self.has_ends else [*(4 * edges).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            yield from zip(group, [data[a:b] for a, b in pairwise(bounds)], strict=True)
+        yield from self._encode_marked(others)
+
+    def _encode_marked(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids after a space; words of any kind, encoded with marks between them."""
         marked = [word for word in words if MARK in word]
         yield from zip(marked, self._bytes([" " + word for word in marked]), strict=True)
         if marked:
             words = [word for word in words if MARK not in word]
-        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
         texts = ["".join([f" {word} {MARK}" for word in group]) for group in groups]
         for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             ids = np.array(encoded.ids, "<u4")
@@ -76,25 +104,24 @@ class WordEncoder:
     def _encode_group(self, firsts: list[str], rests: list[list[str]]) -> Iterator[bytes]:
         if len(self.kept) > MOST_KEPT:
             self.kept = {}
-        new = set().union(*rests).difference(self.kept)
         known = self.kept
-        long = {}
+        new = set().union(*rests).difference(known)
         # Points and commas after a letter or digit are tokens of their own, so words share what is before them.
         ended = [(word, stem) for word in new if word[-1:] in POINTS and (stem := word.rstrip(".,"))[-1:].isalnum()]
         new.difference_update([word for word, _ in ended])
         new.update([stem for _, stem in ended if stem not in known])
-        for word, ids in self._encode_words(list(new)):
-            (known if len(word) <= LONGEST_KEPT else long)[word] = ids
+        known.update(self._encode_words(list(new)))
         for word, stem in ended:
             points = word[len(stem) :]
             if points not in self.points:
                 self.points[points] = self._bytes([points])[0]
-            ids = (known if stem in known else long)[stem] + self.points[points]
-            (known if len(word) <= LONGEST_KEPT else long)[word] = ids
-        if long:
-            known = known | long
+            known[word] = known[stem] + self.points[points]
         for first, rest in zip(self._bytes(firsts), rests, strict=True):
             yield first + b"".join(map(known.__getitem__, rest))
+        new.update([word for word, _ in ended])
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
 
 
 _encoders: dict[str, WordEncoder] = {}

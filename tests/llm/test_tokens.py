@@ -13,7 +13,8 @@ from roadwatch.llm.packing import pack_documents, plan
 from roadwatch.llm.token_files import read_token_files, token_checksums, write_token_files
 from roadwatch.session import scratch_path
 
-ODD = [None, "", "a  b", "a \n b", " x", "\t a b  ", "a b", "I'm it 's  't", "é x ̈a ﬁ ΟΔΟΣ", "<|endoftext|> a", "z" * 5000, "a  b", "b., c.. ²., é, ., a_. ½. a's. 's.", "x a\x03 \x03 \x03b.\x03 c"]
+ODD = [None, "", "a  b", "a \n b", " x", "\t a b  ", "a b", "I'm it 's  't", "é x ̈a ﬁ ΟΔΟΣ", "<|endoftext|> a", "z" * 5000, "a  b", "b., c.. ²., é, ., a_. ½. a's. 's.", "x a\x03 \x03 \x03b.\x03 c",
+       "x İstanbul İ abc", "한글 한 ª ʰ", "ĠA Ġ Ġa"]
 
 
 def tokenizer(name):

@@ -53,8 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     from roadwatch.streaming import jobs as streams
 
     if args.command == "batch":
-        lines = spark.read.text(args.input).select(
-            F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+        # Lines end at line feeds alone; a carriage return inside a line stays part of it.
+        lines = spark.read.text(args.input, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line")
         )
         if args.tolerant:
             lines = lines.select(

@@ -21,7 +21,7 @@ def test_batch_command(spark, capsys):
     main(["batch", feed, os.path.join(work, "out")])
     assert capsys.readouterr().out.split() == ["speedfines,2", "avgspeedfines,4", "accidents,10"]
     with open(feed, "a") as handle:
-        handle.write("1,2,3\r\n")
+        handle.write("1,2\r3\r\n")
     main(["batch", feed, os.path.join(work, "tolerant"), "--tolerant", "--single-file"])
     assert capsys.readouterr().out.split() == ["speedfines,2", "avgspeedfines,4", "accidents,10", "rejected,1"]
     assert os.path.isfile(os.path.join(work, "tolerant", "accidents.csv"))

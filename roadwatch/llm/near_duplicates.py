@@ -4,7 +4,8 @@ Each distinct text gets a ProbMinHash signature of its shingles, weighted by how
 occur: every shingle's arrivals follow a Poisson process whose rate is its weight, each arrival falls on
 a random component, and a component keeps its earliest shingle.  The process stops once no
 later arrival can win.  Two signatures agree in a component with the probability Jaccard
-similarity of the texts.  Texts that agree in all components of a band are candidates:
+similarity of the texts.  A text that repeats shingles has a second signature in which all weigh the
+same, so that its set of shingles alone also finds it copies.  Texts that agree in all components of a band are candidates:
 
 * each bucket's most central text is compared with all others of the bucket, so that a large group
   of copies costs one comparison a copy;
@@ -72,6 +73,26 @@ def _counted(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner[at], values[at], np.diff(np.append(at, len(values)))
 
 
+def _buckets(owner: np.ndarray, values: np.ndarray, weights: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all texts with shingles, one text after the other, and how many each of the n texts has.
+
+    Where no shingle occurs twice both signatures are the same, and one is enough.
+    """
+    repeats = np.bincount(owner[weights > 1], minlength=n) > 0
+    some = repeats[owner]
+    texts = np.concatenate([np.unique(owner), np.flatnonzero(repeats)])
+    signed = np.concatenate(
+        [
+            signatures(owner, values, weights, n, BANDS * ROWS)[np.unique(owner)],
+            signatures(np.cumsum(repeats)[owner[some]] - 1, values[some], np.ones(some.sum()), repeats.sum(), BANDS * ROWS),
+        ]
+    ).reshape(len(texts), BANDS, ROWS)
+    buckets = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :] * _STEP
+    for k in range(ROWS):
+        buckets = mixed(buckets + signed[:, :, k])
+    return buckets[np.argsort(texts, kind="stable")].ravel(), np.bincount(texts, minlength=n) * BANDS
+
+
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
@@ -87,17 +108,14 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(np.diff(total[np.searchsorted(owner, np.arange(n + 1))]))
             filled = np.bincount(owner, minlength=n) > 0
             owner, values, weights = _counted(owner, values)
-            signed = signatures(owner, values, weights, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
-            buckets = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :] * _STEP
-            for k in range(ROWS):
-                buckets = mixed(buckets + signed[:, :, k])
+            buckets, filling = _buckets(owner, values, weights, n)
             where = np.flatnonzero(filled)
-            offsets = np.arange(len(where) + 1, dtype=np.int32) * BANDS
+            offsets = np.concatenate([[0], np.cumsum(filling[where])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(done, n).take(pa.array(where)),
                     *[pa.array(k[where].view(np.int64)) for k in keys],
-                    pa.ListArray.from_arrays(offsets, buckets[where].ravel().view(np.int64)),
+                    pa.ListArray.from_arrays(offsets, buckets.view(np.int64)),
                 ],
                 ["id", "key_a", "key_b", "buckets"],
             )
@@ -188,7 +206,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     # One of each group of equal texts stands for them all.
     distinct = signed.groupBy("key_a", "key_b").agg(F.min("id").alias("rep"), F.min_by("buckets", "id").alias("buckets"))
-    members = distinct.select("rep", F.explode("buckets").alias("bucket"))
+    members = distinct.select("rep", F.explode(F.array_distinct("buckets")).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = (
         members.join(sizes, "bucket")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from roadwatch.llm.near_duplicates import _counted, near_duplicate_classes, signatures, smallest_connected
+from roadwatch.llm.near_duplicates import _buckets, _counted, near_duplicate_classes, signatures, smallest_connected
 from roadwatch.llm.text_arrays import shingles, slices
 
 
@@ -67,3 +67,15 @@ def test_signatures_estimate_weighted_similarity():
         signed = signatures(owner, values, weights, 2, 4000)
     a, b = shingle_set(" ".join(words)), shingle_set(" ".join(changed))
     assert abs(np.mean(signed[0] == signed[1]) - len(a & b) / len(a | b)) < 0.03
+
+
+def test_copies_that_repeat_a_line_are_found():
+    draw = random.Random(8)
+    texts = []
+    for _ in range(60):
+        text, line = ([f"w{draw.randrange(10**6)}" for _ in range(n)] for n in (300, 12))
+        texts += [" ".join(text), " ".join(text + line * 25)]
+    for some in slices(pa.array(texts)):
+        buckets, filling = _buckets(*_counted(*shingles(some, 5)), len(texts))
+    found = [set(x.tolist()) for x in np.split(buckets, np.cumsum(filling)[:-1])]
+    assert all(a & b for a, b in zip(found[::2], found[1::2], strict=True))

@@ -9,8 +9,8 @@ same, so that its set of shingles alone also finds it copies.  Texts that agree
 
 * each bucket's most central text is compared with all others of the bucket, so that a large group
   of copies costs one comparison a copy;
-* the texts that this comparison leaves over are compared with one another in blocks of bounded
-  size, of which only the links that join them leave a task.
+* the texts that no such link joins with the center, however indirectly, are compared with all texts of the
+  bucket, in blocks of bounded size, of which only the links that join them leave a task.
 
 A link needs a Jaccard similarity of the whole texts' shingle sets of ``threshold`` or more.
 Linked texts form a class, found by repeated joins.
@@ -145,8 +145,8 @@ def _similar(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 
 def _joined(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """The links that join a block's similar texts: a spanning forest of them."""
-    group = group.drop_duplicates("id")
+    """The links between similar texts that join a block's texts of different roots: a spanning forest of them."""
+    group = group.drop_duplicates("id").sort_values("own")
     ids = group["id"].to_numpy()
     sets = [
         (owner + 0, values)
@@ -157,9 +157,11 @@ def _joined(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     number = np.unique(values, return_inverse=True)[1]
     starts = np.searchsorted(owner, np.arange(len(ids) + 1))
     size = np.diff(starts)
-    root = np.arange(len(ids))
+    root = group["root"].to_numpy(copy=True)
     links = []
     for i in range(1, len(ids)):
+        if (root[:i] == root[i]).all():
+            continue
         mark = np.zeros(number.max() + 1, bool)
         mark[number[starts[i] : starts[i + 1]]] = True
         shared = np.bincount(owner[: starts[i]][mark[number[: starts[i]]]], minlength=i)[:i]
@@ -234,13 +236,23 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         .checkpoint()
     )
 
-    left = starred.join(compared.where("not linked"), ["a", "b"]).select("bucket", F.col("a").alias("id"))
-    blocks = left.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"), F.count("*").alias("n"))
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
+    # Texts that other links already join with their bucket's center need no comparison with one another.
+    stars = smallest_connected(compared.where("linked").select("a", "b"))
+    placed = shared.select("bucket", F.col("rep").alias("id")).join(stars, "id", "left")
+    placed = placed.select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    main = placed.join(centers.select("bucket", (-F.col("top")["col2"]).alias("id")), ["bucket", "id"])
+    placed = placed.join(main.select("bucket", F.col("root").alias("main")), "bucket")
+    placed = placed.select("bucket", "id", "root", (F.col("root") == F.col("main")).alias("joined")).checkpoint()
+    blocks = placed.groupBy("bucket").agg(
+        F.ceil(F.count_if("joined") / BLOCK).alias("n_joined"), F.ceil(F.count_if(~F.col("joined")) / BLOCK).alias("n_left")
+    )
+    # Blocks of joined texts have negative numbers and meet only blocks of texts left over.
+    own = F.when(F.col("joined"), -1 - F.pmod(F.xxhash64("id"), "n_joined")).otherwise(F.pmod(F.xxhash64("id"), "n_left"))
+    others = F.sequence(F.when(F.col("joined"), F.lit(0)).otherwise(-F.col("n_joined")), F.col("n_left") - 1)
     blocked = (
-        left.join(blocks.where("n > 1"), "bucket")
-        .select("bucket", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
-        .select("id", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        placed.join(blocks.where("n_left > 0"), "bucket")
+        .select("bucket", "id", "root", own.alias("own"), F.explode(others).alias("other"))
+        .select("id", "root", "own", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .join(texts, "id")
     )
 
@@ -249,7 +261,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     rest = blocked.groupBy("bucket", "low", "high").applyInPandas(joined, "a long, b long")
 
-    roots = smallest_connected(compared.where("linked").select("a", "b").union(rest))
+    roots = smallest_connected(stars.select(F.col("id").alias("a"), F.col("root").alias("b")).union(rest))
     classes = distinct.select("key_a", "key_b", "rep").join(roots.withColumnRenamed("id", "rep"), "rep", "left")
     classes = classes.select("key_a", "key_b", F.coalesce("root", "rep").alias("class_id"))
     placed = signed.select("id", "key_a", "key_b").join(classes, ["key_a", "key_b"])

@@ -79,3 +79,21 @@ def test_copies_that_repeat_a_line_are_found():
         buckets, filling = _buckets(*_counted(*shingles(some, 5)), len(texts))
     found = [set(x.tolist()) for x in np.split(buckets, np.cumsum(filling)[:-1])]
     assert all(a & b for a, b in zip(found[::2], found[1::2], strict=True))
+
+
+def test_copies_of_copies_join_a_large_group(spark):
+    draw = random.Random(1)
+
+    def changed(words, edits):
+        words = list(words)
+        for _ in range(edits):
+            words[draw.randrange(300)] = f"w{draw.randrange(10**9)}"
+        return words
+
+    base = [f"w{draw.randrange(10**9)}" for _ in range(300)]
+    copies = [changed(base, draw.choice([1, 3, 5, 6])) for _ in range(300)]
+    copies += [changed(t, 6) for t in copies[:40]]
+    texts = {i: " ".join(t) for i, t in enumerate(copies)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    assert found == expected_classes(texts)

@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
 Every document gets a risk: the largest of its measures, each divided by a reference value.
-Labelled good documents choose, per stratum, the strictest cutoff for which an exact binomial
-test shows that at most ``max_false_rejection`` of good documents lie above it.  The cutoffs
+Labelled good documents that pass the base rules choose, per stratum, the strictest cutoff for which an exact
+binomial test shows that at most ``max_false_rejection`` of such documents lie above it.  The cutoffs
 of a stratum are tried from loose to strict and the first that fails ends the search, so they
 share one error probability; the strata split ``error`` between them.
 """
@@ -10,11 +10,13 @@ share one error probability; the strata split ``error`` between them.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.text_arrays import IS_SPACE, Texts, repeated, slices
@@ -26,8 +28,8 @@ MEASURES = (
 #: A document at one of these values has risk 1: symbols a word, repeated lines a line,
 #: repeated words a word, capitals a byte of its words.
 REFERENCES = {"symbols": 0.5, "dup_lines": 0.5, "repeat_words": 0.5, "capitals": 0.5}
-#: The cutoffs tried, from loose to strict.
-CUTOFFS = (2.0, 1.8, 1.6, 1.4, 1.2, 1.0)
+#: The cutoffs tried, from loose to strict: from 100 down to 0.01 in steps of 2%, then 0.
+CUTOFFS = (*(100 / 1.02**k for k in range(466)), 0.0)
 IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -120,26 +122,29 @@ def certified_cutoff(above: list[int], n: int, max_false_rejection: float, error
     return chosen
 
 
+def fails_base_rules() -> Column:
+    """Whether measured documents have fewer than 50 words, or over half of them in repeated three-word windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def risk_cutoffs(
     measures: DataFrame, labels: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05
 ) -> dict[str, float]:
-    """The certified cutoff of each stratum, from all documents that ``labels`` calls good (quality 1).
+    """The certified cutoff of each stratum, from all documents that pass the base rules and that ``labels`` calls good (quality 1).
 
     A stratum with too few good documents to certify any cutoff has no entry: the risk
-    rejects nothing there.  Only counts a stratum reach the driver.
+    rejects nothing there.  Only counts a stratum and cutoff reach the driver.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    counts = (
-        measures.join(good, "doc_id")
-        .groupBy("stratum")
-        .agg(F.count("*").alias("n"), *[F.count_if(F.col("risk") > c).alias(f"above_{i}") for i, c in enumerate(CUTOFFS)])
-        .collect()
-    )
+    exceeded = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda cutoff: F.col("risk") > cutoff))
+    counts: dict[str, list[int]] = defaultdict(lambda: [0] * (len(CUTOFFS) + 1))
+    passed = measures.where(~fails_base_rules()).join(good, "doc_id")
+    for row in passed.groupBy("stratum", exceeded.alias("exceeded")).agg(F.count("*").alias("n")).collect():
+        counts[row["stratum"]][len(CUTOFFS) - row["exceeded"]] = row["n"]
+    # A document above one cutoff is above all stricter ones.
     found = {
-        row["stratum"]: certified_cutoff(
-            [row[f"above_{i}"] for i in range(len(CUTOFFS))], row["n"], max_false_rejection, error / len(counts)
-        )
-        for row in counts
+        stratum: certified_cutoff(list(accumulate(first[:-1])), sum(first), max_false_rejection, error / len(counts))
+        for stratum, first in counts.items()
     }
     return {stratum: cutoff for stratum, cutoff in found.items() if cutoff is not None}
 
@@ -159,7 +164,7 @@ def apply_quality_rules(
     cutoff = F.lit(None).cast("double")
     for name, value in chosen.items():
         cutoff = F.when(F.col("stratum") == name, F.lit(value)).otherwise(cutoff)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = fails_base_rules()
     return measures.select(
         "doc_id",
         "n_words",

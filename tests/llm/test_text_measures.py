@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from roadwatch.llm.quality_rules import apply_quality_rules, at_most, certified_cutoff, keep_by_rules, text_measures
+from roadwatch.llm.quality_rules import CUTOFFS, apply_quality_rules, at_most, certified_cutoff, keep_by_rules, text_measures
 
 TEXTS = [None, "", " \t\n", "a a a a", "x\n\nx\n x\nx", "a b c a b c", "é é é é\r\né é", "#a $b|\n#a $b|", "one two three " * 40, "w " * 49]
 
@@ -55,7 +55,17 @@ def test_cutoffs_reject_risky_documents_but_few_good_ones(spark):
     assert kept == set(range(400))
 
 
+def test_the_bound_alone_ends_the_search_for_a_cutoff(spark):
+    good = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(400)]
+    short = ["#a #b"] * 40  # They fail the base rules, whatever the cutoff.
+    risky = [" ".join(f"{'#' * (i % 5 == 0)}w{i}" for i in range(60))]
+    docs = rows(spark, good + short + risky)
+    labels = spark.createDataFrame([(i, 1) for i in range(440)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in apply_quality_rules(docs, labels).where("kept").collect()} == set(range(400))
+    assert {r["doc_id"] for r in keep_by_rules(docs, labels).collect()} == set(range(400))
+
+
 def test_binomial_bound():
     assert abs(at_most(1, 3, 0.5) - 0.5) < 1e-12
     assert certified_cutoff([0] * 6, 10, 0.02, 0.05) is None
-    assert certified_cutoff([0, 0, 0, 0, 0, 400], 1000, 0.02, 0.05) == 1.2
+    assert certified_cutoff([0, 0, 0, 0, 0, 400], 1000, 0.02, 0.05) == CUTOFFS[4]

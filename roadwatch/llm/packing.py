@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.encoding import encoder
 
-PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-)
+PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+SUMS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: A block ends at the first of these bounds.
 BLOCK_TOKENS, BLOCK_DOCS = 8_000_000, 20_000
 
@@ -107,18 +106,24 @@ def plan(lengths: list[int], window: int) -> list[list[tuple[int, int, int]]]:
     return sequences
 
 
-def _pack_block(doc_ids: list[int], ids: list[bytes], window: int, first: int) -> pa.RecordBatch:
-    columns: list[list[int]] = [[] for _ in range(7)]
-    sequences = plan([len(x) // 4 for x in ids], window)
-    for k, sequence in enumerate(sequences):
-        offset = 0
-        for i, at, n in sequence:
-            crc = zlib.crc32(memoryview(ids[i])[4 * at : 4 * (at + n)])
-            for column, value in zip(columns, (doc_ids[i], at, n, crc, len(ids[i]) // 4, first + k, offset), strict=True):
-                column.append(value)
-            offset += n
+def _pack_block(doc_ids: list[int], ids: list[bytes], window: int, first: int) -> Generator[pa.RecordBatch, None, int]:
+    """The pieces of a block, some sequences at a time; returns the number after its last sequence."""
     names = [x.split()[0] for x in PIECES.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+    sequences = plan([len(x) // 4 for x in ids], window)
+    for some in range(0, len(sequences), 500):
+        columns: list[list[int]] = [[] for _ in range(6)]
+        parts = []
+        for k, sequence in enumerate(sequences[some : some + 500], first + some):
+            offset = 0
+            for i, at, n in sequence:
+                parts.append(memoryview(ids[i])[4 * at : 4 * (at + n)])
+                for column, value in zip(columns, (doc_ids[i], at, n, len(ids[i]) // 4, k, offset), strict=True):
+                    column.append(value)
+                offset += n
+        ends = np.cumsum([0, *columns[2]]).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(parts), "<i4"))
+        yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], tokens], names)
+    return first + len(sequences)
 
 
 def _pack(batches: Iterable[pa.RecordBatch], tokenizer_file: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
@@ -136,20 +141,17 @@ def _pack(batches: Iterable[pa.RecordBatch], tokenizer_file: str, end_id: int, w
                 ids.append(encoded + end)
                 size += len(encoded) // 4 + 1
                 if size >= BLOCK_TOKENS or len(ids) >= BLOCK_DOCS:
-                    packed = _pack_block(doc_ids, ids, window, first)
-                    yield packed
-                    first = packed.column("sequence_id")[-1].as_py() + 1
+                    first = yield from _pack_block(doc_ids, ids, window, first)
                     doc_ids, ids, size = [], [], 0
     if ids:
-        yield _pack_block(doc_ids, ids, window, first)
+        yield from _pack_block(doc_ids, ids, window, first)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096) -> DataFrame:
     """The pieces of all documents, each with its place in a sequence of at most ``window`` tokens.
 
-    Columns: doc_id; start, the document's tokens before the piece; length; ids_crc32 of its ids as
-    little-endian unsigned 32-bit integers; doc_tokens with the end id; sequence_id;
-    offset in the sequence, without gaps from 0.  Every token lies in exactly one piece.  A sequence is
+    Columns: doc_id; start, the document's tokens before the piece; length; doc_tokens with the end id;
+    sequence_id; offset in the sequence, without gaps from 0; ids, the piece's tokens.  Every token lies in exactly one piece.  A sequence is
     full or has a power of two as its length.  Null and empty texts have the end id alone, repeated
     rows are packed each, and an empty table has no pieces.
     """
@@ -157,3 +159,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
         raise ValueError("window must be at least 1")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(partial(_pack, tokenizer_file=tokenizer_file, end_id=end_id, window=window), PIECES)
+
+
+def _sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [x.split()[0] for x in SUMS.split(", ")]
+    for batch in batches:
+        tokens = batch.column("ids")
+        ids, ends = tokens.values.to_numpy().astype("<u4", copy=False), tokens.offsets.to_numpy()
+        sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+        yield pa.RecordBatch.from_arrays([sums if name == "ids_crc32" else batch.column(name) for name in names], names)
+
+
+def piece_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with ids_crc32, of their ids as little-endian unsigned 32-bit integers, in place of the ids."""
+    return pieces.mapInArrow(_sum, SUMS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadwatch.llm.license_scan import scan_licenses
 from roadwatch.llm.main_text import extract_main_text
 from roadwatch.llm.near_duplicates import near_duplicate_classes
-from roadwatch.llm.packing import pack_documents
+from roadwatch.llm.packing import pack_documents, piece_checksums
 from roadwatch.llm.quality_classifier import score_quality, train_quality_model
 from roadwatch.llm.quality_rules import apply_quality_rules
 from roadwatch.llm.sampled_pieces import encode_sampled
@@ -84,8 +84,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
+    """All documents packed into sequences of at most 4096 tokens, with a checksum of each piece's ids."""
+    return piece_checksums(pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID))
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from roadwatch.llm.encoding import encoder
-from roadwatch.llm.packing import pack_documents, plan
+from roadwatch.llm.packing import pack_documents, piece_checksums, plan
 from roadwatch.llm.token_files import read_token_files, token_checksums, write_token_files
 from roadwatch.session import scratch_path
 
@@ -65,11 +65,15 @@ def test_packing_places_every_token_once(spark, data_root):
     texts, name = documents(spark, data_root), "word_bpe_49k.json"
     whole = tokenizer(name)
     ids = {i: np.array([*whole.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for i, t in texts.items()}
-    pieces = pack_documents(frame(spark, texts), os.path.join(os.environ["TOKENIZER_DIR"], name), 2, window=512).collect()
+    packed = pack_documents(frame(spark, texts), os.path.join(os.environ["TOKENIZER_DIR"], name), 2, window=512)
+    pieces = packed.collect()
+    sums = {(p["sequence_id"], p["offset"]): p["ids_crc32"] for p in piece_checksums(packed).collect()}
+    assert len(sums) == len(pieces)
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         part = ids[p["doc_id"]][p["start"] : p["start"] + p["length"]]
-        assert zlib.crc32(part.tobytes()) == p["ids_crc32"] and p["doc_tokens"] == len(ids[p["doc_id"]])
+        assert p["ids"] == part.tolist() and zlib.crc32(part.tobytes()) == sums[p["sequence_id"], p["offset"]]
+        assert p["doc_tokens"] == len(ids[p["doc_id"]])
         by_doc[p["doc_id"]].append((p["start"], p["length"]))
         by_sequence[p["sequence_id"]].append((p["offset"], p["length"]))
     for spans, full in [*((s, len(ids[i])) for i, s in by_doc.items()), *((s, None) for s in by_sequence.values())]:

@@ -1,7 +1,7 @@
 """Find secrets in texts: by patterns, and by a comparison of two character Markov models.
 
 The patterns find values assigned to names such as ``password``, access keys and long runs of
-hexadecimal digits.  Of the other long strings, those are secrets that a model of random strings explains much better
+hexadecimal digits.  Of the other strings of 12 characters or more, those are secrets that a model of random strings explains much better
 than a model of ordinary words and identifiers: the log-likelihood ratio, summed over the
 string's character pairs, reaches a threshold.  Both models are trained from labelled strings.
 
@@ -20,7 +20,7 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 KINDS = ("assign", "access", "hex", "random")
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-STRING = "[A-Za-z0-9+/_=-]{20,}"
+STRING = "[A-Za-z0-9+/_=-]{12,}"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 

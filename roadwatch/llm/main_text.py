@@ -3,6 +3,7 @@
 A page is cut into blocks at its block elements.  Signs such as the elements around a block, their
 class names, the block's length and its share of links make it cost something to call the block
 boilerplate, or to call it content; these costs are the capacities from the source and to the sink.
+Names such as ``has-sidebar`` don't count against the whole page or what encloses its article.
 Neighbours on the page and in the document tree are joined by edges, which it costs to part.  The minimum cut is the
 cheapest labelling; the blocks on the source's side are the article.
 """
@@ -55,22 +56,49 @@ def _names_weight(rest: str) -> float:
     return -9.0 if words & AGAINST else 2.0 if words & FOR else 0.0
 
 
+def _element_weights(tree: list[tuple[str, int, float, float]], blocks: list[tuple[str, float, int]]) -> list[float]:
+    """What each element and those around it speak for together.
+
+    Names don't count against html, body and main, nor against what encloses a main or an article.  Articles of less
+    than half the longest one's length are left out of this: they may be comments or teasers in a box of their own.
+    """
+    encloses = [False] * len(tree)
+    if any(against for *_, against in tree):
+        length = [0] * len(tree)
+        for text, _, parent in blocks:
+            length[parent] += len(text)
+        for i in range(len(tree) - 1, 0, -1):
+            length[tree[i][1]] += length[i]
+        longest = max((n for n, (name, *_) in zip(length, tree, strict=True) if name == "article"), default=0)
+        for i in range(len(tree) - 1, 0, -1):
+            name, parent, _, _ = tree[i]
+            if encloses[i] or name == "main" or name == "article" and 2 * length[i] >= longest:
+                encloses[parent] = True
+    weights = [0.0]
+    for i, (name, parent, weight, against) in enumerate(tree[1:], 1):
+        spared = encloses[i] or name in ("html", "body", "main")
+        weights.append(weights[parent] + weight + (0.0 if spared else against))
+    return weights
+
+
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
     """Each block's text, what speaks for it (negative: against it), and the number of its parent element."""
     blocks: list[tuple[str, float, int]] = []
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    stack: list[tuple[str, int]] = [("", 0)]
+    # Of each element: its name, its parent, what it speaks for, and what its class, id and role speak against.
+    tree: list[tuple[str, int, float, float]] = [("", 0, 0.0, 0.0)]
     words: list[str] = []
     linked = size = 0
     in_link = heading = False
     has_article = False
-    elements = at = 0
+    at = 0
 
     def end_block() -> None:
         nonlocal words, linked, size, heading
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            weight = stack[-1][1] + min(len(text), 200) / 100 - 0.5 - 4.0 * (linked > 0.5 * size) + 3.0 * heading
-            blocks.append((text, weight, stack[-1][2]))
+            weight = min(len(text), 200) / 100 - 0.5 - 4.0 * (linked > 0.5 * size) + 3.0 * heading
+            blocks.append((text, weight, stack[-1][1]))
         words, linked, size = [], 0, 0
 
     def add(text: str) -> None:
@@ -100,12 +128,15 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
                     del stack[k:]
                     break
         elif not token["rest"].endswith("/"):
-            elements += 1
-            weight = stack[-1][1] + ELEMENTS.get(name, 0.0) + _names_weight(token["rest"])
+            weight, named = ELEMENTS.get(name, 0.0), _names_weight(token["rest"])
+            against = named if named < 0 and "=" in token["rest"] else 0.0
             has_article |= name in ("article", "main")
-            stack.append((name, weight, elements))
+            tree.append((name, stack[-1][1], weight + named - against, against))
+            stack.append((name, len(tree) - 1))
     add(page[at:])
     end_block()
+    weights = _element_weights(tree, blocks)
+    blocks = [(text, weights[parent] + weight, parent) for text, weight, parent in blocks]
     if has_article and any(weight > 0 for _, weight, _ in blocks):
         blocks = [(text, weight - 2.5, parent) for text, weight, parent in blocks]
     return blocks

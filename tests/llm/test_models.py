@@ -53,6 +53,18 @@ def test_article_of_a_page(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_names_around_an_article_do_not_count_against_it():
+    text = "A paragraph of the article, with quite some text in it, so that it is long enough to count."
+    comment = "<article><p>Great post, I liked it.</p></article>"
+    for page in (
+        f'<html class="no-sidebar"><body class="has-sidebar"><nav>Home</nav><p>{text}</p></body></html>',
+        f'<body><div class="has-sidebar"><div class="sidebar">About us and all that we do.</div><article><p>{text}</p></article></div>',
+        f'<div id="search"><main class="no-comments"><p>{text}</p></main></div><footer>x</footer>',
+        f'<body class="has-sidebar"><article><p>{text}</p></article><div class="comments">{comment * 3}</div></body>',
+    ):
+        assert article_text(page) == text
+
+
 def test_minimum_cut_costs_least():
     draw = random.Random(5)
     for _ in range(200):

@@ -29,9 +29,20 @@ def check_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near copies."""
-    copies = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near copies, the one with the smallest doc_id; null comes last.
+
+    Rows are told apart by numbers of their own, as several may share a doc_id or have none.  The numbers
+    are written with the rows, so that they stay the same whenever the rows are read.
+    """
+    path = scratch_path(spark, "numbered")
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+    classes = near_duplicate_classes(numbered.select(F.col("_row").alias("doc_id"), "text")).where("class_size > 1")
+    members = classes.select(F.col("doc_id").alias("_row"), "class_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"].alias("kept")
+    copies = members.join(members.groupBy("class_id").agg(first), "class_id").where("_row <> kept").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import drop_near_duplicates
 from roadwatch.llm.near_duplicates import _buckets, _counted, near_duplicate_classes, signatures, smallest_connected
 from roadwatch.llm.text_arrays import shingles, slices
 
@@ -97,3 +98,13 @@ def test_copies_of_copies_join_a_large_group(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
     assert found == expected_classes(texts)
+
+
+def test_one_row_of_each_class_stays(spark):
+    rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "A b c d e f"), (2, "g h i j k l"), (None, "g h i j k l"), (None, "m n"), (None, "m n")]
+    rows += [(7, "o p"), (7, "q r"), (8, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], (r["text"] or "").lower()) for r in drop_near_duplicates(spark, docs, "").collect()]
+    expected = [(3, "a b c d e f"), (2, "g h i j k l"), (None, "m n"), (7, "o p"), (7, "q r"), (8, ""), (9, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+    assert drop_near_duplicates(spark, docs.limit(0), "").count() == 0

@@ -15,6 +15,7 @@ from roadwatch.llm.quality_classifier import score_quality, train_quality_model
 from roadwatch.llm.quality_rules import apply_quality_rules
 from roadwatch.llm.sampled_pieces import encode_sampled
 from roadwatch.llm.secret_scan import KINDS, labelled_strings, scan_secrets, train_secret_model
+from roadwatch.llm.target_resampling import resample_documents
 from roadwatch.llm.token_files import token_checksums, write_token_files
 from roadwatch.llm.vector_search import nearest_vectors
 from roadwatch.session import scratch_path
@@ -102,3 +103,9 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and passages of every document."""
     return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words are like the benchmark's first."""
+    drawn = resample_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -9,11 +9,12 @@
     python -m roadwatch table DATA_DIR OUTPUT [--single-file]
         The same reports from DATA_DIR/position_reports.parquet.
 
-    python -m roadwatch stream LANDING WORK OUTPUT [--delay SECONDS] [--once] [--finish]
-        The reports as streams over feed files landing in LANDING (Parquet files of
-        line_id, file_id, line_no, line, file_name, arrived_at); checkpoints and
-        state under WORK.  --once processes what is there and stops; --finish then
-        closes all open windows (the feed is complete).
+    python -m roadwatch stream LANDING WORK OUTPUT [--delay SECONDS] [--every SECONDS] [--finish]
+        The reports kept up to date with text files that land in LANDING, one report
+        per line; checkpoints and open windows under WORK, invalid lines with their
+        file and line number in OUTPUT/rejected.  Takes in what is there and stops, or
+        with --every goes on at that interval.  --finish then closes all open windows
+        (the feed is complete).
 
 Prints one ``report,n_rows`` line per output.
 """
@@ -43,37 +44,34 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("work")
     stream.add_argument("output")
     stream.add_argument("--delay", type=int, default=600)
-    stream.add_argument("--once", action="store_true")
+    stream.add_argument("--every", type=float)
     stream.add_argument("--finish", action="store_true")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("roadwatch").getOrCreate()
     from roadwatch.plans import jobs
+    from roadwatch.sources.feed_text import feed_text_stream, read_feed_text
     from roadwatch.sources.tables import position_reports
     from roadwatch.streaming import jobs as streams
 
     if args.command == "batch":
-        # Lines end at line feeds alone; a carriage return inside a line stays part of it.
-        lines = spark.read.text(args.input, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line")
-        )
+        lines = read_feed_text(spark, args.input)
         if args.tolerant:
-            lines = lines.select(
-                F.monotonically_increasing_id().alias("line_id"), F.xxhash64("file_name").alias("file_id"),
-                F.lit(None).cast("int").alias("line_no"), "line",
-            )
+            lines = lines.select(F.lit(None).cast("long").alias("line_id"), F.col("file_name").alias("file_id"), "line_no", "line")
             counts = jobs.telematics_feed_batch_quarantine(lines, args.output, args.single_file)
         else:
             counts = jobs.telematics_feed_batch(lines, args.output, args.single_file)
     elif args.command == "table":
         counts = jobs.telematics_reports_batch(position_reports(spark, args.data_dir), args.output, args.single_file)
     else:
-        streams.run_telematics_feed_stream(spark, args.landing, args.work, args.output, delay_s=args.delay,
-                                           available_now=args.once)
-        if not args.once:
-            spark.streams.awaitAnyTermination()
+        def update() -> None:
+            streams.run_telematics_feed_stream(feed_text_stream(spark, args.landing), args.work, args.output, args.delay)
+
+        if args.every:
+            streams.keep_running(update, args.every)
+        update()
         if args.finish:
-            streams.finish_telematics_feed_stream(spark, args.work, args.output, delay_s=args.delay)
+            streams.finish_telematics_feed_stream(spark, args.work, args.output, args.delay)
         counts = streams.telematics_stream_counts(spark, args.output)
     for row in counts.collect():
         print(f"{row['report']},{row['n_rows']}")

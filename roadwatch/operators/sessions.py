@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.time import event_time, floor_seconds
 
 
-def _gap_interval(start: Column, end: Column, gap_s: int) -> Column:
+def gap_interval(start: Column, end: Column, gap_s: int) -> Column:
     # The session of a row is [start, end + gap + 1 microsecond): the extra
     # microsecond makes "at most gap_s seconds later" inclusive for integer
     # seconds and keeps the gap positive for zero-length rows.
@@ -69,7 +69,7 @@ def sessionize(
         piece_window = F.session_window(event_time(F.col("_start")), f"{gap_s} seconds")
     else:
         piece_window = F.session_window(
-            event_time(F.col("_start")), _gap_interval(F.col("_start"), F.col("_end"), gap_s)
+            event_time(F.col("_start")), gap_interval(F.col("_start"), F.col("_end"), gap_s)
         )
     pieces = staged.groupBy(*keys, "_bucket", piece_window.alias("_sw")).agg(
         F.min("_start").alias("time1"),
@@ -98,7 +98,7 @@ def merge_pieces(pieces: DataFrame, keys: list[str], gap_s: int, merges: dict[st
     Pieces with a non-null ``solo`` value form groups of their own.
     """
     group = [*keys, solo] if solo else list(keys)
-    merge_window = F.session_window(event_time(F.col("time1")), _gap_interval(F.col("time1"), F.col("time2"), gap_s))
+    merge_window = F.session_window(event_time(F.col("time1")), gap_interval(F.col("time1"), F.col("time2"), gap_s))
     merged = pieces.groupBy(*group, merge_window.alias("_sw")).agg(
         F.min("time1").alias("time1"),
         F.max("time2").alias("time2"),

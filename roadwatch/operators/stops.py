@@ -46,8 +46,7 @@ def stop_window_summary(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s
 
 def stop_window_partials(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s: int = STOP_SLIDE_S) -> DataFrame:
     """Per (vid, dir, pos, win_start): n, time1, time2 and ``first`` (struct of time_s, xway,
-    seg of the first report).  Partials of the same window combine with
-    ``merge_window_partials``."""
+    seg of the first report)."""
     stopped = reports.where((F.col("spd") == 0) & F.col("pos").isNotNull())
     expanded = stopped.select(
         *STOP_KEYS,
@@ -63,12 +62,6 @@ def stop_window_partials(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_
     )
 
 
-def merge_window_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*STOP_KEYS, "win_start").agg(
-        F.sum("n").alias("n"), F.min("time1").alias("time1"), F.max("time2").alias("time2"), F.min("first").alias("first")
-    )
-
-
 def window_summary_columns(windows: DataFrame, size_s: int = STOP_WINDOW_S) -> DataFrame:
     return windows.select(
         *STOP_KEYS,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.scan import number_in_order
@@ -33,37 +33,28 @@ def segment_minute_traffic(reports: DataFrame) -> DataFrame:
     The distinct count is two partial aggregations, first per vehicle and then per
     segment-minute, so no group is ever collected into a set.
     """
-    return minute_totals(vehicle_minute_partials(reports))
+    return minute_columns(minute_sums(reports))
 
 
-def merge_vehicle_minutes(partials: DataFrame) -> DataFrame:
-    """Combine partials of the same (xway, dir, seg, minute, vid)."""
-    return partials.groupBy(*SEGMENT_KEYS, "minute", "vid").agg(
-        F.sum("n").alias("n"), F.sum("sum_spd").alias("sum_spd"), F.sum("n_spd").alias("n_spd")
-    )
+def minute_aggregates() -> list[Column]:
+    """Sums over the vehicles of a segment and minute."""
+    return [
+        F.sum("n").alias("n_reports"),
+        F.count(F.lit(1)).alias("n_vehicles"),
+        F.sum("sum_spd").alias("sum_spd"),
+        F.sum("n_spd").alias("n_spd"),
+    ]
 
 
 def minute_sums(reports: DataFrame) -> DataFrame:
     """Per (xway, dir, seg, minute) with reports: minute (epoch seconds), n_reports,
     n_vehicles, sum_spd and n_spd, from which exact means combine."""
-    per_vehicle = vehicle_minute_partials(reports)
-    return per_vehicle.groupBy(*SEGMENT_KEYS, "minute").agg(
-        F.sum("n").alias("n_reports"),
-        F.count(F.lit(1)).alias("n_vehicles"),
-        F.sum("sum_spd").alias("sum_spd"),
-        F.sum("n_spd").alias("n_spd"),
-    )
+    return vehicle_minute_partials(reports).groupBy(*SEGMENT_KEYS, "minute").agg(*minute_aggregates())
 
 
-def minute_totals(per_vehicle: DataFrame) -> DataFrame:
-    """Per (xway, dir, seg, minute) statistics from complete per-vehicle partials."""
-    per_minute = per_vehicle.groupBy(*SEGMENT_KEYS, "minute").agg(
-        F.sum("n").alias("n_reports"),
-        F.count(F.lit(1)).alias("n_vehicles"),
-        F.sum("sum_spd").alias("sum_spd"),
-        F.sum("n_spd").alias("n_spd"),
-    )
-    return per_minute.select(
+def minute_columns(sums: DataFrame) -> DataFrame:
+    """The statistics of each segment and minute from their sums."""
+    return sums.select(
         *SEGMENT_KEYS,
         F.timestamp_seconds("minute").alias("minute_start"),
         F.col("n_reports").cast("bigint"),

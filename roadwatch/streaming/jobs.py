@@ -1,23 +1,19 @@
-"""Streaming jobs over a landing folder of feed files.
-
-* ``run_feed_reports``: the windowed reports (accidents, incidents, average-speed
-  fines, segment-minute traffic, consecutive accidents) with exact per-file
-  lateness, through ``foreachBatch`` and ``roadwatch.streaming.incremental``.
-* ``run_speed_fines_stream`` and ``run_quarantine_stream``: stateless reports on
-  Spark's own file sink, which commits each micro-batch exactly once.
-* ``run_ingest_stream``: the typed table and the quarantine, one judging pass
-  per micro-batch.
-* ``run_latest_positions_stream``: a per-vehicle table kept by Spark's state
-  store (update mode), published as a change log.
-
-Every job takes a checkpoint folder; restarting with the same folders continues
-where the previous run stopped.  With ``available_now=True`` a job processes the
-files present and stops, which suits scheduled runs and tests; otherwise it
-keeps running with ``trigger_interval``.
+"""Streaming jobs over a feed whose files land in a folder.
+
+* ``run_feed_reports``: the windowed reports, on Spark's state store, with lateness decided per delivered file.
+* ``run_speed_fines_stream``, ``run_quarantine_stream`` and ``run_ingest_stream``: reports without windows.
+* ``run_latest_positions_stream``: a table with the latest report of every vehicle.
+* ``run_telematics_feed_stream``: the whole job, with three CSV reports and a quarantine.
+
+Each job takes ``lines``, the feed as a stream (``feed_line_stream`` or ``feed_text_stream``), takes in all files that are
+there and ends.  Run again with the same folders, it goes on where it stopped; ``keep_running`` does so at an interval.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,224 +21,175 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.functions.lines import with_typed_fields
 from roadwatch.operators.radar import speed_fines
 from roadwatch.schema import REPORT_FIELDS, SPEED_LIMIT_MPH
-from roadwatch.session import shuffle_partitions
+from roadwatch.sinks import files
 from roadwatch.sinks.csv import CRLF, csv_lines
-from roadwatch.streaming import incremental
-from roadwatch.streaming.source import feed_line_stream
-from roadwatch.streaming.state import FINAL_BATCH, BatchOutputs, BatchStore
+from roadwatch.sources.feed_text import without_carriage_return
+from roadwatch.streaming import windows
+from roadwatch.streaming.on_time import close_on_time_reports, on_time_stream, write_on_time_reports
 
 DEFAULT_DELAY_S = 600
-REJECTED_SCHEMA = "line_id BIGINT, file_id BIGINT, line_no INT, line STRING"
+REJECTED_COLUMNS = ["line_id", "file_id", "line_no", "line", "file_name"]
 SPEED_FINE_SCHEMA = "time_s INT, vid INT, xway INT, seg INT, dir INT, spd INT"
 
-
-def _run(writer, available_now: bool, trigger_interval: str) -> StreamingQuery:
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    query = writer.start()
-    if available_now:
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "accidents": windows.accidents,
+    "avgspeedfines": windows.avg_speed_fines,
+    "avgspeedfines_full_zone": windows.avg_speed_fines_full_zone,
+    "segment_minute_traffic": windows.segment_minute_traffic,
+    "report_runs": windows.report_runs,
+}
+#: Reports that are made from the output of another one.
+BUILT_ON = {"accident_incidents": "accidents", "accidents_consecutive": "report_runs"}
+
+
+def _append(df: DataFrame, path: str, checkpoint: str, csv: bool = False) -> StreamingQuery:
+    """Start a stream that appends all rows that are there to ``path``; Spark's file sink adds each of them once."""
+    writer = csv_lines(df).writeStream.format("text").option("lineSep", CRLF) if csv else df.writeStream.format("parquet")
+    writer = writer.option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(availableNow=True).start()
+
+
+def _update(spark: SparkSession, work: str, out: str, reports: list[str], delay_s: int, csv: bool) -> None:
+    """Bring the windowed reports up to date with the on-time table."""
+    table = f"{work}/on_time"
+    if not files.exists(spark, f"{table}/reports"):
+        return
+    steps = sorted({BUILT_ON[name] for name in reports if name in BUILT_ON})
+    direct = [(name, f"{work}/steps/{name}", False) for name in steps]
+    direct += [(name, f"{out}/{name}", csv) for name in reports if name not in BUILT_ON]
+    running = [
+        _append(REPORTS[name](on_time_stream(spark, table, delay_s)), path, f"{work}/checkpoints/{path.split('/')[-2]}-{name}", as_csv)
+        for name, path, as_csv in direct
+    ]
+    for query in running:
+        query.awaitTermination()
+    running = []
+    for name in reports:
+        if name == "accident_incidents":
+            rows = spark.readStream.schema(windows.ACCIDENT_SCHEMA).parquet(f"{work}/steps/accidents")
+            clock = on_time_stream(spark, table, delay_s, watermark=False)
+            built = windows.accident_incidents(rows, clock, delay_s)
+        elif name == "accidents_consecutive":
+            built = windows.accidents_consecutive(spark.readStream.schema(windows.REPORT_RUNS_SCHEMA).parquet(f"{work}/steps/report_runs"))
+        else:
+            continue
+        running.append(_append(built, f"{out}/{name}", f"{work}/checkpoints/{name}", csv))
+    for query in running:
         query.awaitTermination()
-    return query
 
 
-def _typed_lines(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
-    lines = feed_line_stream(spark, source, max_files_per_trigger)
-    return with_typed_fields(lines.select("line_id", "file_id", "line_no", "line"))
+def run_feed_reports(lines: DataFrame, work_dir: str, output_dir: str, reports: list[str],
+                     delay_s: int = DEFAULT_DELAY_S, csv: bool = False) -> None:
+    """Bring ``reports`` (of ``REPORTS`` and ``BUILT_ON``) up to date with the feed.
+
+    Lines ``delay_s`` seconds or more behind an earlier file are ignored.  Rows are appended under
+    ``output_dir/<report>`` once no later line can change them; checkpoints and on-time reports live in ``work_dir``.
+    """
+    work = work_dir.rstrip("/")
+    write_on_time_reports(lines, f"{work}/on_time", delay_s)
+    _update(lines.sparkSession, work, output_dir.rstrip("/"), reports, delay_s, csv)
+
+
+def finish_feed_reports(spark: SparkSession, work_dir: str, output_dir: str, reports: list[str],
+                        delay_s: int = DEFAULT_DELAY_S, csv: bool = False) -> None:
+    """Close all open windows of a complete feed and append their rows."""
+    work = work_dir.rstrip("/")
+    close_on_time_reports(spark, f"{work}/on_time")
+    _update(spark, work, output_dir.rstrip("/"), reports, delay_s, csv)
+
 
+def run_speed_fines_stream(lines: DataFrame, output: str, checkpoint: str, limit: int = SPEED_LIMIT_MPH, csv: bool = True) -> None:
+    """Append the speed fines of every valid line.  Event time plays no part, so no line is late."""
+    typed = with_typed_fields(lines.select("line"))
+    _append(speed_fines(typed.where(F.col("accepted")), limit), output, checkpoint, csv).awaitTermination()
 
-def feed_report_context(spark: SparkSession, work_dir: str, output_dir: str, delay_s: int = DEFAULT_DELAY_S,
-                        csv: bool = False) -> incremental.StreamContext:
-    return incremental.StreamContext(
-        spark=spark,
-        store=BatchStore(spark, f"{work_dir.rstrip('/')}/state"),
-        outputs=BatchOutputs(spark, output_dir, csv=csv),
-        delay_s=delay_s,
-        partitions=shuffle_partitions(spark),
-    )
 
+def run_quarantine_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
+    """Append the invalid lines with their place (line_id, file_id, line_no, line, file_name), as Parquet."""
+    judged = with_typed_fields(lines.select(REJECTED_COLUMNS))
+    _append(judged.where(~F.col("accepted")).select(REJECTED_COLUMNS), output, checkpoint).awaitTermination()
 
-def run_feed_reports(spark: SparkSession, source: str, work_dir: str, output_dir: str,
-                     reports: list[incremental.Report], delay_s: int = DEFAULT_DELAY_S,
-                     max_files_per_trigger: int = 1000, csv: bool = False, side_outputs: bool = False,
-                     available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Maintain ``reports`` over the feed landing in ``source``.
 
-    ``delay_s`` is the lateness allowance.  Outputs are appended under
-    ``output_dir/<report>/batch=<id>``; checkpoint and state live in ``work_dir``.
+def run_ingest_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
+    """Append every valid line, typed (line_id, file_id, line_no and the eight fields), as Parquet.
+
+    No line is late, and repeated lines stay.
     """
-    if delay_s < 1:
-        raise ValueError("the lateness allowance must be at least one second")
-    ctx = feed_report_context(spark, work_dir, output_dir, delay_s, csv)
-    lines = feed_line_stream(spark, source, max_files_per_trigger)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        incremental.process_batch(ctx, reports, batch, batch_id, side_outputs)
-
-    writer = lines.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint"
-    )
-    return _run(writer, available_now, trigger_interval)
-
-
-def finish_feed_reports(spark: SparkSession, work_dir: str, output_dir: str,
-                        reports: list[incremental.Report], delay_s: int = DEFAULT_DELAY_S,
-                        csv: bool = False) -> None:
-    """Close all open windows of a completed feed and append their results."""
-    incremental.finish(feed_report_context(spark, work_dir, output_dir, delay_s, csv), reports)
-
-
-def run_speed_fines_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           limit: int = SPEED_LIMIT_MPH, csv: bool = True, max_files_per_trigger: int = 1000,
-                           available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Speed fines of every valid streamed line, appended by Spark's file sink (CSV with CRLF
-    line ends, or Parquet).  Event time plays no part, so nothing is dropped as late."""
-    typed = _typed_lines(spark, source, max_files_per_trigger)
-    fines = speed_fines(typed.where(F.col("accepted")), limit)
-    if csv:
-        writer = csv_lines(fines).writeStream.format("text").option("lineSep", CRLF)
-    else:
-        writer = fines.writeStream.format("parquet")
-    writer = writer.option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(writer, available_now, trigger_interval)
-
-
-def run_quarantine_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          max_files_per_trigger: int = 1000, available_now: bool = True,
-                          trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Invalid streamed lines (line_id, file_id, line_no, line), appended as Parquet."""
-    lines = feed_line_stream(spark, source, max_files_per_trigger)
-    judged = with_typed_fields(lines.select("line_id", "file_id", "line_no", "line"))
-    rejected = judged.where(~F.col("accepted")).select("line_id", "file_id", "line_no", "line")
-    writer = rejected.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now, trigger_interval)
-
-
-def run_ingest_stream(spark: SparkSession, source: str, output_dir: str, checkpoint: str,
-                      max_files_per_trigger: int = 1000, available_now: bool = True,
-                      trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Type streamed lines into ``output_dir/typed`` (line_id, file_id, line_no and the eight
-    fields) and ``output_dir/quarantine`` (line_id, file_id, line_no, line).  Nothing is
-    dropped for lateness or deduplicated."""
-    outputs = BatchOutputs(spark, output_dir, csv=False)
-    lines = feed_line_stream(spark, source, max_files_per_trigger)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = with_typed_fields(batch.select("line_id", "file_id", "line_no", "line")).persist()
-        outputs.write("typed", batch_id, judged.where(F.col("accepted")).select(
-            "line_id", "file_id", "line_no", *REPORT_FIELDS
-        ))
-        outputs.write("quarantine", batch_id, judged.where(~F.col("accepted")).select(
-            "line_id", "file_id", "line_no", "line"
-        ))
-        judged.unpersist()
-
-    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now, trigger_interval)
+    typed = with_typed_fields(lines.select("line_id", "file_id", "line_no", "line")).where(F.col("accepted"))
+    _append(typed.select("line_id", "file_id", "line_no", *REPORT_FIELDS), output, checkpoint).awaitTermination()
 
 
 LATEST_ORDER = ["time_s", "line_id", "spd", "xway", "lane", "dir", "seg", "pos"]
 
 
-def run_latest_positions_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                max_files_per_trigger: int = 1000, available_now: bool = True,
-                                trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Keep the latest valid report of every vehicle (greatest time_s, then line_id).
+def run_latest_positions_stream(lines: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the latest valid report of every vehicle (greatest time_s, then line_id) as a table.
 
-    The per-vehicle maximum lives in Spark's state store; each micro-batch emits
-    the vehicles it changed (update mode), appended to ``table/changes``.
-    ``latest_positions`` reads the current table.
+    Spark's state store holds the report of each vehicle.  A micro-batch writes the whole table, in turn into one of
+    two folders, so that one of them is always complete.
     """
-    lines = feed_line_stream(spark, source, max_files_per_trigger)
-    typed = with_typed_fields(lines.select("line_id", "file_id", "line_no", "line")).where(F.col("accepted"))
-    latest = typed.groupBy("vid").agg(F.max(F.struct(*LATEST_ORDER)).alias("r"))
-    changes = BatchOutputs(spark, f"{table.rstrip('/')}", csv=False)
+    typed = with_typed_fields(lines.select("line_id", "line")).where(F.col("accepted"))
+    latest = typed.groupBy("vid").agg(F.max(F.struct(*LATEST_ORDER)).alias("r")).select("vid", "r.*")
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        changes.write("changes", batch_id, batch.select("vid", "r.*"))
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{batch_id % 2}")
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now, trigger_interval)
+    writer = latest.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def latest_positions(spark: SparkSession, table: str) -> DataFrame:
     """The current per-vehicle table: vid, time_s, spd, xway, lane, dir, seg, pos, line_id."""
-    changes = spark.read.parquet(f"{table.rstrip('/')}/changes")
-    latest = changes.groupBy("vid").agg(F.max(F.struct(*LATEST_ORDER)).alias("r"))
-    return latest.select("vid", "r.time_s", "r.spd", "r.xway", "r.lane", "r.dir", "r.seg", "r.pos", "r.line_id")
+    versions = spark.read.option("recursiveFileLookup", True).parquet(table)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).select("vid", "time_s", "spd", "xway", "lane", "dir", "seg", "pos", "line_id")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None, csv: bool = False) -> DataFrame:
-    """All rows appended under ``path`` (its batch folders), without the batch column.
-    CSV outputs are read with ``schema`` when given, else as text lines."""
-    if csv:
-        frame = spark.read.schema(schema).csv(path) if schema else spark.read.text(path)
-    else:
-        frame = spark.read.parquet(path)
-    return frame.drop("batch")
+TELEMATICS_REPORTS = ["avgspeedfines", "accidents"]
 
 
-def run_telematics_feed_stream(spark: SparkSession, source: str, work_dir: str, output_dir: str,
-                               delay_s: int = DEFAULT_DELAY_S, max_files_per_trigger: int = 1000,
-                               available_now: bool = True, trigger_interval: str = "1 minute") -> list[StreamingQuery]:
-    """The whole job as streams, each output with its own checkpoint under ``work_dir``:
+def run_telematics_feed_stream(lines: DataFrame, work_dir: str, output_dir: str, delay_s: int = DEFAULT_DELAY_S) -> None:
+    """Bring the whole job up to date with the feed, each output with its own checkpoint under ``work_dir``:
 
-    * ``speedfines.csv``: speed fines of every valid line (Spark's file sink);
-    * ``avgspeedfines.csv`` and ``accidents.csv``: the windowed reports, lines later
-      than ``delay_s`` dropped, appended once final;
-    * ``rejected``: invalid lines (Parquet).
+    * ``speedfines``: the speed fines of every valid line;
+    * ``avgspeedfines`` and ``accidents``: the windowed reports, without lines that are late by ``delay_s`` seconds;
+    * ``rejected``: the invalid lines with their place, as Parquet.
 
-    All three reports are CSV with CRLF line ends and no header.
+    The three reports are CSV with CRLF line ends and no header.
     """
-    work = work_dir.rstrip("/")
-    out = output_dir.rstrip("/")
-    common = dict(max_files_per_trigger=max_files_per_trigger, available_now=available_now,
-                  trigger_interval=trigger_interval)
-    return [
-        run_speed_fines_stream(spark, source, f"{out}/speedfines.csv", f"{work}/speedfines/checkpoint",
-                               csv=True, **common),
-        run_feed_reports(spark, source, f"{work}/avgspeedfines", out, telematics_reports()[:1],
-                         delay_s=delay_s, csv=True, **common),
-        run_feed_reports(spark, source, f"{work}/accidents", out, telematics_reports()[1:],
-                         delay_s=delay_s, csv=True, **common),
-        run_quarantine_stream(spark, source, f"{out}/rejected", f"{work}/rejected/checkpoint", **common),
-    ]
+    work, out = work_dir.rstrip("/"), output_dir.rstrip("/")
+    run_speed_fines_stream(lines, f"{out}/speedfines", f"{work}/checkpoints/speedfines")
+    run_quarantine_stream(lines, f"{out}/rejected", f"{work}/checkpoints/rejected")
+    run_feed_reports(lines, work, out, TELEMATICS_REPORTS, delay_s, csv=True)
 
 
-def telematics_reports() -> list[incremental.Report]:
-    return [incremental.PassReports("avgspeedfines.csv"), incremental.StopReports("accidents.csv")]
+def finish_telematics_feed_stream(spark: SparkSession, work_dir: str, output_dir: str, delay_s: int = DEFAULT_DELAY_S) -> None:
+    """Close the windowed reports of a complete feed."""
+    finish_feed_reports(spark, work_dir, output_dir, TELEMATICS_REPORTS, delay_s, csv=True)
 
 
-def finish_telematics_feed_stream(spark: SparkSession, work_dir: str, output_dir: str,
-                                  delay_s: int = DEFAULT_DELAY_S) -> None:
-    """Close the windowed reports of a completed feed."""
-    work = work_dir.rstrip("/")
-    avg, acc = telematics_reports()
-    finish_feed_reports(spark, f"{work}/avgspeedfines", output_dir, [avg], delay_s, csv=True)
-    finish_feed_reports(spark, f"{work}/accidents", output_dir, [acc], delay_s, csv=True)
+def keep_running(update: Callable[[], None], interval_s: float) -> None:
+    """Call ``update`` again and again, ``interval_s`` seconds apart at least, until it fails or the process ends."""
+    while True:
+        started = time.monotonic()
+        update()
+        time.sleep(max(0.0, started + interval_s - time.monotonic()))
 
 
-def telematics_stream_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """(report, n_rows) for the outputs of ``run_telematics_feed_stream``, read back."""
+def telematics_stream_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All rows of the job's outputs as text: report (the output), file_name and line_no of a rejected line, and line."""
     out = output_dir.rstrip("/")
-    rows = [
-        ("speedfines", spark.read.text(f"{out}/speedfines.csv").count()),
-        ("avgspeedfines", spark.read.text(f"{out}/avgspeedfines.csv").count()),
-        ("accidents", spark.read.text(f"{out}/accidents.csv").count()),
-        ("rejected", spark.read.schema(REJECTED_SCHEMA).parquet(f"{out}/rejected").count()),
-    ]
-    return spark.createDataFrame(rows, "report string, n_rows bigint")
-
-
-__all__ = [
-    "FINAL_BATCH",
-    "finish_feed_reports",
-    "latest_positions",
-    "read_batches",
-    "run_feed_reports",
-    "run_ingest_stream",
-    "run_latest_positions_stream",
-    "run_quarantine_stream",
-    "run_speed_fines_stream",
-    "run_telematics_feed_stream",
-    "finish_telematics_feed_stream",
-    "telematics_stream_counts",
-]
+    place = [F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no")]
+    rows = spark.read.parquet(f"{out}/rejected")
+    rows = rows.select(F.lit("rejected").alias("report"), "file_name", F.col("line_no").cast("int"), without_carriage_return("line").alias("line"))
+    for name in ("speedfines", *TELEMATICS_REPORTS):
+        written = spark.read.option("lineSep", CRLF).text(f"{out}/{name}")
+        rows = rows.unionByName(written.select(F.lit(name).alias("report"), *place, F.col("value").alias("line")))
+    return rows
+
+
+def telematics_stream_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(report, n_rows) for each output of the job; 0 for an empty one."""
+    names = spark.createDataFrame([(n,) for n in ("speedfines", *TELEMATICS_REPORTS, "rejected")], "report string")
+    lines = telematics_stream_lines(spark, output_dir)
+    return names.join(lines, "report", "left").groupBy("report").agg(F.count("line").alias("n_rows"))

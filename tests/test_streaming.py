@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import feed, radar, stops, traffic, zone
 from roadwatch.session import scratch_path
-from roadwatch.sources.feed_text import read_feed_text
-from roadwatch.streaming import incremental
+from roadwatch.sources.feed_text import feed_text_stream, read_feed_text
 from roadwatch.streaming import jobs as streams
+from roadwatch.streaming.on_time import write_on_time_reports
+from roadwatch.streaming.source import feed_line_stream
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -79,13 +80,9 @@ def rows_of(df):
     return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
-def reports_list():
-    return [
-        incremental.StopReports("accidents", incidents="incidents"),
-        incremental.PassReports("avg", full_zone="full"),
-        incremental.SegmentMinuteReport("traffic"),
-        incremental.ConsecutiveReport("consecutive"),
-    ]
+REPORTS = [
+    "accidents", "accident_incidents", "avgspeedfines", "avgspeedfines_full_zone", "segment_minute_traffic", "accidents_consecutive",
+]
 
 
 def expected(spark, rows, delay):
@@ -93,69 +90,110 @@ def expected(spark, rows, delay):
     on_time = feed.watermarked_reports(lines, files, delay)
     return {
         "accidents": rows_of(stops.accidents(on_time)),
-        "incidents": rows_of(stops.accident_incidents(on_time)),
-        "avg": rows_of(zone.avg_speed_fines(on_time)),
-        "full": rows_of(zone.avg_speed_fines_full_zone(on_time)),
-        "traffic": rows_of(traffic.segment_minute_traffic(on_time)),
-        "consecutive": rows_of(stops.accidents_consecutive(on_time)),
+        "accident_incidents": rows_of(stops.accident_incidents(on_time)),
+        "avgspeedfines": rows_of(zone.avg_speed_fines(on_time)),
+        "avgspeedfines_full_zone": rows_of(zone.avg_speed_fines_full_zone(on_time)),
+        "segment_minute_traffic": rows_of(traffic.segment_minute_traffic(on_time)),
+        "accidents_consecutive": rows_of(stops.accidents_consecutive(on_time)),
     }
 
 
-@pytest.mark.parametrize("per_trigger", [1, 4, 100])
-def test_stream_equals_batch_for_any_batch_size(spark, per_trigger):
+def written(spark, work, name):
+    return rows_of(spark.read.parquet(f"{work}/out/{name}"))
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """State of a small feed in two partitions, so that micro-batches are quick."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_streams_equal_the_batch_reports(spark):
     rows = make_feed()
     work = scratch_path(spark, "stream")
     land(rows, f"{work}/landing")
-    reports = reports_list()
-    streams.run_feed_reports(spark, f"{work}/landing", work, f"{work}/out", reports, delay_s=600,
-                             max_files_per_trigger=per_trigger)
-    streams.finish_feed_reports(spark, work, f"{work}/out", reports, delay_s=600)
-    want = expected(spark, rows, 600)
-    assert sum(len(v) for v in want.values()) > 0
-    for name, rows_wanted in want.items():
-        assert rows_of(streams.read_batches(spark, f"{work}/out/{name}")) == rows_wanted, name
+    streams.run_feed_reports(feed_line_stream(spark, f"{work}/landing", 5), work, f"{work}/out", REPORTS)
+    streams.finish_feed_reports(spark, work, f"{work}/out", REPORTS)
+    for name, wanted in expected(spark, rows, 600).items():
+        assert wanted and written(spark, work, name) == wanted, name
 
 
 def test_restart_from_checkpoint_changes_nothing(spark):
     rows = make_feed(seed=9)
     work = scratch_path(spark, "restart")
     order = land(rows, f"{work}/ignored")
-    reports = reports_list()
-    land(rows, f"{work}/landing", set(order[:5]))
-    streams.run_feed_reports(spark, f"{work}/landing", work, f"{work}/out", reports, max_files_per_trigger=2)
-    land(rows, f"{work}/landing", set(order[5:]))
-    streams.run_feed_reports(spark, f"{work}/landing", work, f"{work}/out", reports, max_files_per_trigger=5)
+    reports = ["accidents", "accident_incidents", "accidents_consecutive"]
+    counts = []
+    for some in (order[:7], [], order[7:]):
+        land(rows, f"{work}/landing", set(some))
+        streams.run_feed_reports(feed_line_stream(spark, f"{work}/landing", 4), work, f"{work}/out", reports)
+        counts.append(sum(written(spark, work, "accidents").values()))
+    # Rows come as soon as their windows close, and a run without new files adds none.
+    assert 0 < counts[0] == counts[1] < counts[2]
     streams.finish_feed_reports(spark, work, f"{work}/out", reports)
-    for name, rows_wanted in expected(spark, rows, 600).items():
-        assert rows_of(streams.read_batches(spark, f"{work}/out/{name}")) == rows_wanted, name
+    wanted = expected(spark, rows, 600)
+    for name in reports:
+        assert written(spark, work, name) == wanted[name], name
 
 
-def test_native_streams(spark):
+def test_streams_without_windows(spark):
     rows = make_feed(seed=3)
-    work = scratch_path(spark, "native")
+    work = scratch_path(spark, "plain")
     land(rows, f"{work}/landing")
     lines, _ = tables(spark, rows)
     valid = feed.ingest_with_quarantine(lines).where(F.col("accepted"))
-    streams.run_speed_fines_stream(spark, f"{work}/landing", f"{work}/fines", f"{work}/ck1", csv=False,
-                                   max_files_per_trigger=3)
-    assert rows_of(spark.read.parquet(f"{work}/fines")) == rows_of(radar.speed_fines(valid))
-    streams.run_latest_positions_stream(spark, f"{work}/landing", f"{work}/latest", f"{work}/ck2",
-                                        max_files_per_trigger=3)
-    latest = streams.latest_positions(spark, f"{work}/latest")
-    want = valid.groupBy("vid").agg(F.max(F.struct("time_s", "line_id")).alias("m"))
-    assert latest.count() == want.count()
-    assert latest.join(want, (latest.vid == want.vid) & (latest.time_s == want.m.time_s)
-                       & (latest.line_id == want.m.line_id)).count() == want.count()
-    streams.run_ingest_stream(spark, f"{work}/landing", f"{work}/ingest", f"{work}/ck3", max_files_per_trigger=3)
-    typed = streams.read_batches(spark, f"{work}/ingest/typed")
-    quarantine = streams.read_batches(spark, f"{work}/ingest/quarantine")
-    assert typed.count() == valid.count()
-    assert typed.count() + quarantine.count() == len(rows)
+    stream = feed_line_stream(spark, f"{work}/landing", 3)
+    streams.run_speed_fines_stream(stream, f"{work}/out/fines", f"{work}/ck1", csv=False)
+    assert written(spark, work, "fines") == rows_of(radar.speed_fines(valid))
+    streams.run_latest_positions_stream(stream, f"{work}/latest", f"{work}/ck2")
+    latest = {(r["vid"], r["time_s"], r["line_id"]) for r in streams.latest_positions(spark, f"{work}/latest").collect()}
+    want = valid.groupBy("vid").agg(F.max(F.struct("time_s", "line_id")).alias("m")).select("vid", "m.*")
+    assert latest == {tuple(r) for r in want.collect()}
+    streams.run_ingest_stream(stream, f"{work}/out/typed", f"{work}/ck3")
+    streams.run_quarantine_stream(stream, f"{work}/out/rejected", f"{work}/ck4")
+    assert sum(written(spark, work, "typed").values()) == valid.count()
+    assert sum(written(spark, work, "rejected").values()) == len(rows) - valid.count()
+
+
+def test_text_files_stream_into_the_reports(spark):
+    """Feed files as text give the reports of the landed feed, and rejected lines name their file and line."""
+    rows = make_feed(seed=4)
+    work = scratch_path(spark, "text-stream")
+    local = work[len("file:"):] if work.startswith("file:") else work
+    by_file = {}
+    for r in rows:
+        by_file.setdefault((r[5], r[1], r[4]), []).append(r[3])
+    for seq, ((arrived, _, name), texts) in enumerate(sorted(by_file.items())):
+        path = f"{local}/landing/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as handle:
+            handle.write("".join(t + ("\r\n" if seq % 2 else "\n") for t in texts))
+        os.utime(path, ns=(int(arrived.timestamp()) * 10**9 + seq * 10**6,) * 2)
+    streams.run_telematics_feed_stream(feed_text_stream(spark, f"{work}/landing", 4), work, f"{work}/out")
+    streams.finish_telematics_feed_stream(spark, work, f"{work}/out")
+    found = Counter(map(tuple, streams.telematics_stream_lines(spark, f"{work}/out").collect()))
+    want = expected(spark, rows, 600)
+    lines, _ = tables(spark, rows)
+    want["speedfines"] = rows_of(radar.speed_fines(feed.ingest_with_quarantine(lines).where("accepted")))
+    plain = Counter()
+    for name in ("speedfines", "avgspeedfines", "accidents"):
+        for row, n in want[name].items():
+            plain[(name, None, None, ",".join(map(str, row)))] += n
+    for (_, _, name), texts in by_file.items():
+        for no, text in enumerate(texts, 1):
+            if text in ("", "1,2,3.0,4,5,6,7,8") or text.startswith("Time"):
+                plain[("rejected", name, no, text)] += 1
+    assert found == plain
+    counts = {tuple(r) for r in streams.telematics_stream_counts(spark, f"{work}/out").collect()}
+    assert counts == {(name, sum(n for row, n in plain.items() if row[0] == name)) for name in ("speedfines", "avgspeedfines", "accidents", "rejected")}
 
 
 def test_a_zero_lateness_allowance_is_rejected(spark):
     with pytest.raises(ValueError):
-        streams.run_feed_reports(spark, "unused", "unused", "unused", reports_list(), delay_s=0)
+        write_on_time_reports(None, "unused", 0)
 
 
 def test_read_feed_text_keeps_every_line(spark):
@@ -181,33 +219,3 @@ def test_read_feed_text_keeps_every_line(spark):
         for no, piece in enumerate(pieces, start=1):
             want[(name, no, piece[:-1] if piece.endswith("\r") else piece)] += 1
     assert got == want
-
-
-def test_watermark_variant_equals_exact_rule_without_late_lines(spark):
-    from roadwatch.streaming import native
-
-    # Files arrive slightly out of order but no line is late, so Spark's per-window
-    # eviction and the per-line rule agree.
-    rows = make_feed(seed=13, n_files=6, resend=False)
-    # A made-up end-of-feed report far in the future closes every window; it is
-    # in the zone at 50 mph with a position, so it starts no fine and no stop.
-    last = max(r[5] for r in rows) + dt.timedelta(hours=1)
-    rows.append((10**6, 10**6, 1, "10000000,-1,50,0,1,0,54,0", "in/end.csv", last))
-    work = scratch_path(spark, "native-windows")
-    land(rows, f"{work}/landing")
-    native.run_reports_on_watermark(spark, f"{work}/landing", f"{work}/out", work, delay_s=600,
-                                    max_files_per_trigger=1)
-    want = expected(spark, rows, 600)
-    lines, files = tables(spark, rows)
-    assert feed.late_feed_lines(lines, files, 600).count() == 0
-    assert len(want["accidents"]) > 0 and len(want["avg"]) > 0
-    assert rows_of(spark.read.parquet(f"{work}/out/accidents")) == want["accidents"]
-    assert rows_of(spark.read.parquet(f"{work}/out/avgspeedfines")) == want["avg"]
-
-
-def test_watermark_variant_rejects_a_zero_delay(spark):
-    from roadwatch.streaming import native
-
-    lines = spark.createDataFrame([(1, 1, 1, "1,2,3,4,5,6,7,8")], "line_id long, file_id long, line_no int, line string")
-    with pytest.raises(ValueError):
-        native.stamped_reports(lines, 0)

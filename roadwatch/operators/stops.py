@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.time import floor_seconds
 from roadwatch.operators.sessions import sessionize
-from roadwatch.schema import ACCIDENT_COLUMNS, ACCIDENT_REPORTS, REPORT_FIELDS, STOP_SLIDE_S, STOP_WINDOW_S
+from roadwatch.schema import ACCIDENT_COLUMNS, ACCIDENT_REPORTS, PLACEHOLDER_VID, REPORT_FIELDS, STOP_SLIDE_S, STOP_WINDOW_S
 
 STOP_KEYS = ["vid", "dir", "pos"]
 
@@ -91,46 +91,35 @@ def accidents_consecutive(reports: DataFrame, n_reports: int = ACCIDENT_REPORTS,
     """Accidents as documented: every ``n_reports`` consecutive reports of a vehicle that
     share highway, direction and position, whatever their speed or spacing.
 
-    A vehicle's reports (with a position) are ordered by time_s, xway, dir, pos,
-    seg.  To keep one busy vehicle id from landing in a single task, the order is
-    cut into ``bucket_s``-second time buckets: runs inside a bucket are found per
-    (vid, bucket); runs that cross a bucket edge only involve the first and last
-    ``n_reports - 1`` reports of each bucket, which are ordered again per vid.
+    A vehicle's reports (with a position) are ordered by time_s, xway, dir, pos, seg.  The order is cut into
+    ``bucket_s``-second time buckets, and those of the placeholder vehicle 0, which stands for many, into seconds first,
+    so that no vehicle id fills a task.  Each level finds the runs inside its pieces and passes on the first and last
+    ``n_reports - 1`` reports of each piece, among which are all runs that cross its edges.
     """
     k = n_reports - 1
-    # The place is a column of its own, so both uses below read one shuffle.
-    rows = reports.where(F.col("pos").isNotNull()).select(
-        "vid", "time_s", "xway", "dir", "pos", "seg", floor_seconds(F.col("time_s"), bucket_s).alias("bucket"),
-        F.struct("xway", "dir", "pos").alias("place"),
-    )
-    order = [F.col(c).asc_nulls_first() for c in ("time_s", "xway", "dir", "pos", "seg")]
-    in_bucket = Window.partitionBy("vid", "bucket").orderBy(*order)
-    place = F.col("place")
-
-    def run_columns(window: Window) -> list[Column]:
+    base = ["vid", "bucket", "cell", "time_s", "xway", "dir", "pos", "seg"]
+    second = F.when(F.col("vid") == PLACEHOLDER_VID, F.col("time_s")).otherwise(0)
+    rows = reports.where(F.col("pos").isNotNull()).withColumn("bucket", floor_seconds(F.col("time_s"), bucket_s))
+    rows = rows.withColumn("cell", second).select(*base, F.lit(0).alias("place"))
+    in_order = [F.col(c).asc_nulls_first() for c in ("time_s", "xway", "dir", "pos", "seg")]
+    found = None
+    for keys, order in ((["vid", "bucket", "cell"], in_order), (["vid", "bucket"], ["cell", "place"]), (["vid"], ["bucket", "place"])):
+        piece = Window.partitionBy(*keys)
+        along = piece.orderBy(*order)
         same = F.lit(True)
-        for i in range(1, k + 1):
-            same = same & (F.lag(place, i).over(window) == place)
-        return [
-            F.lag("time_s", k).over(window).alias("time1"),
-            F.lag("seg", k).over(window).alias("seg1"),
-            F.coalesce(same, F.lit(False)).alias("run"),
-        ]
-
-    # One ordering pass per (vid, bucket) gives the runs inside buckets and marks the
-    # first and last k reports of each bucket for the pass across bucket edges.
-    ranked = rows.select(
-        "*",
-        F.row_number().over(in_bucket).alias("rn"),
-        F.count(F.lit(1)).over(Window.partitionBy("vid", "bucket")).alias("cnt"),
-        *run_columns(in_bucket),
-    )
-    inside = ranked.where(F.col("run") & (F.col("rn") > k))
-    edges = ranked.where((F.col("rn") <= k) | (F.col("rn") > F.col("cnt") - k)).drop("time1", "seg1", "run")
-    across = edges.select("*", *run_columns(Window.partitionBy("vid").orderBy("bucket", "rn")))
-    across = across.where(F.col("run") & (F.col("rn") <= k))
-    columns = ["time1", F.col("time_s").alias("time2"), "vid", "xway", F.col("seg1").alias("seg"), "dir", "pos"]
-    return inside.select(*columns).unionByName(across.select(*columns))
+        for c in ("xway", "dir", "pos"):
+            for i in range(1, k + 1):
+                same = same & (F.lag(c, i).over(along) == F.col(c))
+        ranked = rows.select(
+            *base, F.col("place").alias("below"), F.row_number().over(along).alias("place"), F.count(F.lit(1)).over(piece).alias("n"),
+            F.lag("time_s", k).over(along).alias("time1"), F.lag("seg", k).over(along).alias("seg1"), same.alias("run"),
+        )
+        # A run that ends later in its piece below was found there.
+        runs = ranked.where(F.col("run") & (F.col("below") <= k))
+        runs = runs.select("time1", F.col("time_s").alias("time2"), "vid", "xway", F.col("seg1").alias("seg"), "dir", "pos")
+        found = runs if found is None else found.unionByName(runs)
+        rows = ranked.where((F.col("place") <= k) | (F.col("place") > F.col("n") - k)).select(*base, "place")
+    return found
 
 
 def accident_incidents(reports: DataFrame, n_reports: int = ACCIDENT_REPORTS,

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import abnormal, feed, fleet, quality, radar, stops, summaries, traffic, zone
+from roadwatch.operators import abnormal, feed, fleet, quality, radar, review, stops, summaries, traffic, zone
 from roadwatch.operators import event_time as stamps
-from roadwatch.plans import jobs
+from roadwatch.plans import jobs, refresh
 from roadwatch.session import scratch_path, shuffle_partitions
 from roadwatch.sinks import csv, tables
 from roadwatch.sources.tables import feed_files, feed_lines, position_reports
@@ -313,12 +313,34 @@ def telematics_feed_batch_quarantine(spark: SparkSession, data_dir: str) -> Data
     return jobs.telematics_feed_batch_quarantine(feed_lines(spark, data_dir), scratch_path(spark, "telematics-feed"))
 
 
-def incremental_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two merge runs: the files that arrived in the first half of the feed's arrival span,
-    then every file (the first run's files load again and change nothing)."""
-    files = feed_files(spark, data_dir)
+def _first_half_and_all(files: DataFrame) -> list[DataFrame]:
+    """Two runs: the files that arrived in the first half of the feed's arrival span, then every file."""
     span = files.agg(F.min(F.unix_micros("arrived_at")).alias("lo"), F.max(F.unix_micros("arrived_at")).alias("hi"))
     bounds = span.first()
     middle = (bounds["lo"] + bounds["hi"]) // 2 if bounds["lo"] is not None else 0
-    runs = [files.where(F.unix_micros("arrived_at") <= middle), files]
+    return [files.where(F.unix_micros("arrived_at") <= middle), files]
+
+
+def incremental_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two merge runs; the first one's files load again in the second and change nothing."""
+    runs = _first_half_and_all(feed_files(spark, data_dir))
     return jobs.incremental_feed_upsert(feed_lines(spark, data_dir), runs, scratch_path(spark, "typed-feed"))
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reports after two runs that correct them, the first one's files loaded again in the second."""
+    path = scratch_path(spark, "refreshed-reports")
+    valid = feed.ingest_with_quarantine(feed_lines(spark, data_dir)).where("accepted")
+    for files in _first_half_and_all(feed_files(spark, data_dir)):
+        refresh.refresh_reports(valid.join(files.select("file_id").distinct(), "file_id", "left_semi"), path)
+    return refresh.refreshed_reports(spark, path)
+
+
+def doubtful_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fines of vehicles that were also reporting from another highway."""
+    return review.doubtful_fines(position_reports(spark, data_dir))
+
+
+def accident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds on the approach to each accident, before and during the stop."""
+    return review.accident_impact(position_reports(spark, data_dir))

@@ -21,6 +21,7 @@ PASS_GAP_S = 30                 # a larger gap between reports starts a new pass
 STOP_WINDOW_S = 120             # accident window length
 STOP_SLIDE_S = 30               # accident window slide
 ACCIDENT_REPORTS = 4            # zero-speed reports that make an accident
+PLACEHOLDER_VID = 0             # sent by all unregistered transponders
 EASTBOUND = 0
 WESTBOUND = 1
 

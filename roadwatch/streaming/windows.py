@@ -24,6 +24,7 @@ from roadwatch.schema import (
     AVG_SPEED_FINE_COLUMNS,
     AVG_SPEED_LIMIT_MPH,
     PASS_GAP_S,
+    PLACEHOLDER_VID,
     STOP_SLIDE_S,
     STOP_WINDOW_S,
     WESTBOUND,
@@ -114,7 +115,7 @@ def report_runs(reports: DataFrame, n_reports: int = ACCIDENT_REPORTS) -> DataFr
     reports, which may belong to accidents across pieces; whole tells that no report between them is missing.
     """
     k = n_reports - 1
-    cell = F.when(F.col("vid") == 0, F.col("time_s")).otherwise(0)
+    cell = F.when(F.col("vid") == PLACEHOLDER_VID, F.col("time_s")).otherwise(0)
     pieces = reports.where(above_watermark(F.col("pos").isNotNull())).groupBy("vid", cell.alias("cell"), F.window("event_time", "600 seconds"))
     listed = pieces.agg(F.array_sort(F.collect_list(F.struct("time_s", "xway", "dir", "pos", "seg"))).alias("r"))
     same = " and ".join(f"r[i + {j}].{c} = x.{c}" for j in range(1, n_reports) for c in ("xway", "dir", "pos"))

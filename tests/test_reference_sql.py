@@ -3,8 +3,8 @@ on the sf0.01 tables and on the small tables with nulls, repeats and glitches.""
 
 import pytest
 
-from roadwatch.operators import event_time, feed, fleet, quality, radar, stops, summaries, traffic, zone
-from roadwatch.plans import catalog, jobs
+from roadwatch.operators import event_time, feed, fleet, quality, radar, review, stops, summaries, traffic, zone
+from roadwatch.plans import catalog, jobs, refresh
 
 from tests.helpers import assert_same_rows, duck
 
@@ -51,6 +51,9 @@ CASES = [
     (catalog.write_partitioned_reports, catalog.WRITE_PARTITIONED_REPORTS_SQL),
     (catalog.ingest_with_quarantine_tables, feed.INGEST_WITH_QUARANTINE_SQL),
     (catalog.vehicle_track, catalog.VEHICLE_TRACK_SQL),
+    (catalog.incremental_report_refresh, refresh.REFRESHED_REPORTS_SQL),
+    (catalog.doubtful_fines, review.DOUBTFUL_FINES_SQL),
+    (catalog.accident_impact, review.ACCIDENT_IMPACT_SQL),
     (catalog.congestion_episodes, fleet.CONGESTION_EPISODES_SQL),
 ]
 

@@ -26,8 +26,8 @@ MOST_KEPT = 500_000
 class WordEncoder:
     """Encodes texts word by word, asking the tokenizer only for words not seen lately.
 
-    The memory holds at most ``MOST_KEPT`` words and starts anew when full, so a
-    worker's memory stays bounded however many texts it encodes.
+    When the memory holds more than ``MOST_KEPT`` words, only those that the next texts use stay, so a worker's memory
+    stays bounded however many texts it encodes, and frequent words are not encoded again.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -35,7 +35,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
         #: Which tokens end a word, or begin one after a space where the vocabulary has no word ends.
         suffix = self.tokenizer.model.end_of_word_suffix
@@ -102,12 +101,14 @@ class WordEncoder:
         yield from self._encode_group(firsts, rests)
 
     def _encode_group(self, firsts: list[str], rests: list[list[str]]) -> Iterator[bytes]:
+        words = set().union(*rests)
         if len(self.kept) > MOST_KEPT:
-            self.kept = {}
+            self.kept = {word: self.kept[word] for word in words.intersection(self.kept)}
         known = self.kept
-        new = set().union(*rests).difference(known)
-        # Points and commas after a letter or digit are tokens of their own, so words share what is before them.
-        ended = [(word, stem) for word in new if word[-1:] in POINTS and (stem := word.rstrip(".,"))[-1:].isalnum()]
+        new = words.difference(known)
+        # Points and commas after a letter or digit are tokens of their own, so words share what is before them.  The small
+        # form of a letter may end in a mark, which would join them.
+        ended = [(word, stem) for word in new if word[-1:] in POINTS and (stem := word.rstrip(".,"))[-1:].isalnum() and stem[-1].lower()[-1].isalnum()]
         new.difference_update([word for word, _ in ended])
         new.update([stem for _, stem in ended if stem not in known])
         known.update(self._encode_words(list(new)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -112,16 +113,9 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
 
 
-def fit_quality_model(
-    texts: list[str | None], good: list[bool], cost: float = 1.0, rounds: int = 12, folds: int = 3
-) -> QualityModel:
-    """Fit the model to labelled texts; without both classes, every score is the one class's, or 0.5 for no text."""
-    rows: list[np.ndarray] = []
-    # Small parts and narrow numbers, as this runs in the driver.
-    for part in slices(pa.array(texts, pa.string()), 1 << 17):
-        owner, gram = ngrams(part)
-        ends = np.searchsorted(owner, np.arange(len(part) + 1))
-        rows += [gram[a:b].astype(np.int32) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+def fit_quality_model(rows: list[np.ndarray], good: list[bool], cost: float = 1.0, rounds: int = 12, folds: int = 3) -> QualityModel:
+    """Fit the model to labelled texts, given as their n-grams; without both classes, every score is the one class's, or 0.5
+    for no text."""
     is_good = np.array(good, bool)
     size = 2 << BITS
     if is_good.all() or not is_good.any():
@@ -149,22 +143,35 @@ def fit_quality_model(
     return QualityModel((weights * ratio).astype(np.float32), ratio.astype(np.float32), slope, shift)
 
 
+def _labelled_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for texts in slices(batch.column("text"), 1 << 18):
+            owner, gram = ngrams(texts)
+            ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+            rows += [gram[a:b].astype("<i4").tobytes() for a, b in pairwise(ends)]
+        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("good"), pa.array(rows, pa.binary())], ["place", "good", "grams"])
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> QualityModel:
     """Fit a model to at most ``rows_per_class`` labelled documents of either quality, chosen by a hash of doc_id.
 
-    The bound keeps the driver's share small; scoring has no bound.
+    Tasks take the texts apart; the driver holds their distinct n-grams, of which there are at most 2 ** 19 a text.
+    Scoring has no bound.
     """
-    keyed = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    texts, good = [], []
+    keyed = docs.select("doc_id", F.xxhash64("doc_id").alias("place"), F.col("text").cast("string").alias("text"))
+    chosen = None
     for quality in (0, 1):
-        chosen = (
-            labels.where(F.col("quality") == quality).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
-        )
-        for row in keyed.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").toLocalIterator():
-            texts.append(row["text"])
-            good.append(bool(quality))
-    order = np.random.default_rng(0).permutation(len(texts))
-    return fit_quality_model([texts[i] for i in order], [good[i] for i in order])
+        some = labels.where(F.col("quality") == quality).select("doc_id", F.lit(bool(quality)).alias("good"))
+        some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
+        chosen = some if chosen is None else chosen.unionByName(some)
+    parts = keyed.join(F.broadcast(chosen), "doc_id").select("place", "good", "text")
+    parts = parts.mapInArrow(_labelled_ngrams, "place long, good boolean, grams binary").orderBy("place", "good", "grams")
+    rows, good = [], []
+    for row in parts.toLocalIterator():
+        rows.append(np.frombuffer(row["grams"], "<i4"))
+        good.append(row["good"])
+    return fit_quality_model(rows, good)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token files and packing: exact round trips against the tokenizer itself."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -14,13 +15,11 @@ from roadwatch.llm.token_files import read_token_files, token_checksums, write_t
 from roadwatch.session import scratch_path
 
 ODD = [None, "", "a  b", "a \n b", " x", "\t a b  ", "a b", "I'm it 's  't", "é x ̈a ﬁ ΟΔΟΣ", "<|endoftext|> a", "z" * 5000, "a  b", "b., c.. ²., é, ., a_. ½. a's. 's.", "x a\x03 \x03 \x03b.\x03 c",
-       "x İstanbul İ abc", "한글 한 ª ʰ", "ĠA Ġ Ġa"]
+       "x İstanbul İ abc", "BELEDİYESİ. x BELEDİYESİ. İ, ŞTİ.,", "a <|endoftext|> b<|endoftext|>. <|startoftext|>", " <|endoftext|>  x", "한글 한 ª ʰ", "ĠA Ġ Ġa"]
 
 
 def tokenizer(name):
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def documents(spark, data_root):
@@ -41,6 +40,16 @@ def test_words_encode_as_whole_texts_do(name, spark, data_root):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_characters_encode_as_whole_texts_do(name):
+    draw, whole = random.Random(9), tokenizer(name)
+    signs = [*"  ..,,aBcİıßéǅʰª²½٣'’-_\n\t\x03\u0301\u0307\u200d\ufeffก한あΣς", "<|endoftext|>", "'s"]
+    texts = ["".join(draw.choice(signs) if draw.random() < 0.9 else chr(draw.randrange(32, 0xD7FF)) for _ in range(60)) for _ in range(3000)]
+    encode = encoder(os.path.join(os.environ["TOKENIZER_DIR"], name)).encode
+    wrong = [t for t, ids in zip(texts, encode(texts), strict=True) if np.frombuffer(ids, "<u4").tolist() != whole.encode(t, add_special_tokens=False).ids]
+    assert not wrong, (len(wrong), min(wrong, key=len))
+
+
 def test_token_files_round_trip(spark, data_root):
     texts, path = documents(spark, data_root), scratch_path(spark, "token-test")
     name = "byte_bpe_50k.json"

@@ -22,6 +22,17 @@ ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 STRING = "[A-Za-z0-9+/_=-]{12,}"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Words that names in programs, paths and product codes are made of; ordinary strings are trained from them too.
+NAME_WORDS = (
+    "get set is has add remove create update delete find load save read write open close start stop run main test user name id key value"
+    " list map set array string object index count size length type class method function module package import export config setting"
+    " option default version build release master branch source target input output file path folder directory local system service"
+    " server client request response session context handler manager factory provider controller model view component button window"
+    " screen page image video audio color style script json xml html http https www com org net java python javascript example sample"
+    " usr lib bin etc var tmp home src app api node pool data base table column row query cache memory thread process worker queue event"
+    " listener message notification error exception warning info debug log logger date time stamp order item product part number customer"
+    " account address email phone payment price total summary report analysis control center network connection socket stream"
+)
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
@@ -75,12 +86,30 @@ def labelled_strings(docs: DataFrame, sample: int = 2000) -> DataFrame:
     """Strings to train from: value and is_random, made from at most ``sample`` documents chosen by a hash of doc_id.
 
     The ordinary strings are the documents' words and identifiers of four characters or more, without what the patterns
-    call secret.  The random ones are digests of the texts, written in hexadecimal digits and in base 64.
+    call secret, and names made of these words and of NAME_WORDS in the usual ways: joined by capitals, underscores, hyphens or
+    slashes, some with a date or a number.  The random ones are digests of the texts, written in hexadecimal digits and in base 64.
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").where("text is not null")
     plain = F.regexp_replace(F.col("text"), f"{ASSIGN}|{ACCESS}|{HEX}", " ")
-    ordinary = texts.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"))
+    words = texts.select(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0)).alias("words"), "text")
+    known = F.split(F.lit(NAME_WORDS), " +")
+    # Every text gives the known words in an order of its own.
+    mixed = words.select("words", F.transform(known, lambda w: F.struct(F.xxhash64("text", w).alias("place"), w.alias("word"))).alias("known"))
+    mixed = mixed.select("words", F.sort_array("known")["word"].alias("known"))
+    number = "if(i % 3 = 0, cast(abs(hash(w)) % 100 as string), '')"
+    names = "flatten(transform(slice({0}, 1, greatest(size({0}) - 2, 0)), (w, i) -> array(" + ", ".join([
+        "concat(w, initcap({0}[i + 1]), initcap({0}[i + 2]), " + number + ")",
+        "concat(initcap(w), initcap({0}[i + 1]), initcap({0}[i + 2]))",
+        "concat_ws('_', w, {0}[i + 1], {0}[i + 2])",
+        "concat_ws('_', upper(w), upper({0}[i + 1]))",
+        "concat_ws('-', w, {0}[i + 1], concat({0}[i + 2], " + number + "))",
+        "concat(initcap(w), upper(left({0}[i + 1], 1)), abs(hash(w)) % 100, initcap({0}[i + 2]))",
+        "concat_ws('_', upper(w), cast(abs(xxhash64(w)) as string))",
+        "concat_ws('-', w, 2000 + abs(hash(w)) % 30, lpad(abs(hash(w)) % 12 + 1, 2, '0'), lpad(abs(hash(w)) % 28 + 1, 2, '0'))",
+        "concat('/', w, '/', {0}[i + 1], '/', {0}[i + 2], " + number + ")",
+    ]) + ")))"
+    ordinary = mixed.select(F.explode(F.concat("words", F.expr(names.format("known")), F.expr(names.format("slice(words, 1, 50)")))).alias("value"))
     digests = F.array(*[F.sha2(F.concat(F.lit(str(i)), F.col("text")), 256) for i in range(4)])
     random = texts.select(F.explode(digests).alias("digest")).select(
         F.explode(F.array("digest", F.upper("digest"), *[F.base64(F.unhex("digest"))] * 4)).alias("value")

@@ -48,9 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mask."""
     ratios = train_secret_model(labelled_strings(docs))
-    masked = docs.withColumn("spans", secret_spans(F.col("text"), ratios))
-    masked = masked.withColumn("text", mask_secrets(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    # An array of one, so that the spans are found once and need no column.
+    masked = F.get(F.transform(F.array(secret_spans(F.col("text"), ratios)), lambda spans: mask_secrets(F.col("text"), spans)), 0)
+    return docs.withColumn("text", masked).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -146,6 +146,22 @@ def duplicate_feed_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def rejected_feed_lines(lines: DataFrame) -> DataFrame:
+    """Every invalid line of ``lines`` (file_name, line_no, line) with the first of its eight fields that fails.
+
+    Lines have no line end, as ``read_feed_text`` returns them.  bad_field counts from 1; value is the field as received, null
+    if the line ends before it.
+    """
+    n = len(REPORT_FIELDS)
+    fields = lines.select("file_name", "line_no", "line", F.split("line", ",", -1).alias("fields"))
+    fails = F.filter(
+        F.sequence(F.lit(1), F.lit(n)),
+        lambda i: ~F.coalesce(F.get("fields", i - 1).rlike(r"\A[+-]?[0-9]+\z") & F.get("fields", i - 1).try_cast("int").isNotNull(), F.lit(False)),
+    )
+    found = fields.withColumn("bad_field", F.get(fails, 0)).where(F.col("bad_field").isNotNull())
+    return found.select("file_name", "line_no", "line", "bad_field", F.get("fields", F.col("bad_field") - 1).alias("value"))
+
+
 # Reference SQL (DuckDB, over views named feed_lines and feed_files), used by the tests.
 # The judged lines: one trailing carriage return removed, eight signed decimal
 # fields first, each within the 32-bit range.
@@ -226,3 +242,13 @@ WITH contents AS (
 )
 SELECT file_id, file_name, first_file_id, n_lines FROM ranked WHERE file_id <> first_file_id
 """
+
+REJECTED_FEED_LINES_SQL = r"""
+WITH bodies AS (
+  SELECT f.file_name, l.line_no, regexp_replace(l.line, '\r$', '') AS line FROM feed_lines l JOIN feed_files f USING (file_id)
+), split AS (SELECT *, string_split(line, ',') AS fields FROM bodies), judged AS (
+  SELECT *, list_filter(range(1, 9), lambda i: NOT coalesce(regexp_full_match(fields[i], '[+-]?[0-9]+') AND TRY_CAST(fields[i] AS INT) IS NOT NULL, false))[1] AS bad
+  FROM split
+)
+SELECT file_name, line_no, line, CAST(bad AS INT) AS bad_field, fields[bad] AS value FROM judged WHERE bad IS NOT NULL
+"""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.schema import POS_RANGE, REPORT_FIELDS, SEG_RANGE, SPEED_RANGE
+from roadwatch.functions.time import hour_start
+from roadwatch.schema import PLACEHOLDER_VID, POS_RANGE, REPORT_FIELDS, SEG_RANGE, SPEED_RANGE
 
 
 def dedupe_position_reports(reports: DataFrame) -> DataFrame:
@@ -58,6 +59,24 @@ def latest_vehicle_positions(reports: DataFrame) -> DataFrame:
     return latest.select("vid", "r.time_s", "r.spd", "r.xway", "r.lane", "r.dir", "r.seg", "r.pos")
 
 
+def missed_reports(reports: DataFrame, period_s: int = 30, longest_gap_s: int = 300) -> DataFrame:
+    """How many reports arrived and how many are missing, per segment and hour.
+
+    A vehicle reports every ``period_s`` seconds.  A gap of up to ``longest_gap_s`` seconds to its next report on the
+    same highway and direction holds missed ones, placed where the vehicle was before; a longer one ends a trip.
+    Repeated reports count once; vehicle 0, which stands for many, is left out.  A vehicle sends few reports a day, so its
+    order is short.  Columns: xway, dir, seg, hour_start, n_reports, n_missed.
+    """
+    keys = ["vid", "xway", "dir"]
+    once = reports.where(F.col("vid") != PLACEHOLDER_VID).groupBy(*keys, "time_s").agg(F.min("seg").alias("seg"))
+    gap = F.lead("time_s").over(Window.partitionBy(*keys).orderBy("time_s")) - F.col("time_s")
+    missed = F.when(gap <= longest_gap_s, F.greatest(F.floor(gap / period_s) - 1, F.lit(0))).otherwise(0)
+    counted = once.withColumn("missed", missed).where(F.col("seg").isNotNull())
+    return counted.groupBy("xway", "dir", "seg", hour_start().alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_reports"), F.sum("missed").cast("bigint").alias("n_missed")
+    )
+
+
 # Reference SQL (DuckDB, over a view named position_reports), used by the tests.
 DEDUPE_POSITION_REPORTS_SQL = """
 SELECT DISTINCT time_s, vid, spd, xway, lane, dir, seg, pos FROM position_reports
@@ -85,3 +104,12 @@ SELECT vid, time_s, spd, xway, lane, dir, seg, pos FROM position_reports
 QUALIFY row_number() OVER (PARTITION BY vid ORDER BY time_s DESC, xway DESC NULLS LAST, dir DESC NULLS LAST,
                            seg DESC NULLS LAST, pos DESC NULLS LAST, lane DESC NULLS LAST, spd DESC NULLS LAST) = 1
 """
+
+MISSED_REPORTS_SQL = """
+WITH once AS (SELECT vid, xway, dir, time_s, min(seg) AS seg FROM position_reports WHERE vid <> 0 GROUP BY ALL), gaps AS (
+  SELECT *, lead(time_s) OVER (PARTITION BY vid, xway, dir ORDER BY time_s) - time_s AS gap FROM once
+)
+SELECT xway, dir, seg, to_timestamp(time_s - time_s % 3600) AS hour_start, count(*) AS n_reports,
+       CAST(sum(CASE WHEN gap <= 300 THEN greatest(gap // 30 - 1, 0) ELSE 0 END) AS BIGINT) AS n_missed
+FROM gaps WHERE seg IS NOT NULL GROUP BY ALL
+"""

@@ -344,3 +344,8 @@ def doubtful_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds on the approach to each accident, before and during the stop."""
     return review.accident_impact(position_reports(spark, data_dir))
+
+
+def missed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that arrived and reports that are missing, per segment and hour."""
+    return quality.missed_reports(position_reports(spark, data_dir))

@@ -52,6 +52,7 @@ CASES = [
     (catalog.ingest_with_quarantine_tables, feed.INGEST_WITH_QUARANTINE_SQL),
     (catalog.vehicle_track, catalog.VEHICLE_TRACK_SQL),
     (catalog.incremental_report_refresh, refresh.REFRESHED_REPORTS_SQL),
+    (catalog.missed_reports, quality.MISSED_REPORTS_SQL),
     (catalog.doubtful_fines, review.DOUBTFUL_FINES_SQL),
     (catalog.accident_impact, review.ACCIDENT_IMPACT_SQL),
     (catalog.congestion_episodes, fleet.CONGESTION_EPISODES_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators import radar, stops, traffic, zone
-from roadwatch.schema import EASTBOUND, WESTBOUND
+from roadwatch.schema import EASTBOUND, PLACEHOLDER_VID, SEG_RANGE, SPEED_RANGE, WESTBOUND
 
 FINE_COLUMNS = ["report", "time1", "time2", "vid", "xway", "dir", "spd"]
 
@@ -16,25 +16,54 @@ def _buckets(first: Column, last: Column, size_s: int) -> Column:
     return F.sequence(F.floor(first / size_s), F.floor(last / size_s))
 
 
+def _elsewhere(rows: DataFrame, trips: DataFrame, bucket_s: int) -> DataFrame:
+    """The ``rows`` (vid, xway, time1, time2, ...) with each trip of the vehicle on another highway that shares a second with them.
+
+    The column ``other`` names that highway.  Rows and trips meet in the time buckets they touch; a pair that meets in
+    several is returned for each.
+    """
+    spans = trips.select("vid", F.col("xway").alias("other"), F.col("time1").alias("from_s"), F.col("time2").alias("to_s"))
+    meeting = rows.withColumn("bucket", F.explode(_buckets(F.col("time1"), F.col("time2"), bucket_s))).join(
+        spans.withColumn("bucket", F.explode(_buckets(F.col("from_s"), F.col("to_s"), bucket_s))), ["vid", "bucket"]
+    )
+    return meeting.where("xway <> other and from_s <= time2 and time1 <= to_s").select(*rows.columns, "other")
+
+
 def doubtful_fines(reports: DataFrame, bucket_s: int = 1800) -> DataFrame:
     """Fines of a vehicle that was also on another highway at the time, as a cloned or misread transponder is.
 
     A fine is doubtful if the vehicle has a trip on another highway that shares a second with it; vehicle 0, which
     stands for many, is left out.  Columns: report, time1, time2, vid, xway, dir, spd and other_xways, ascending.
-    Fines and trips meet in the time buckets they touch; a pair that meets in several counts once.
     """
     speed = radar.speed_fines(reports).select(F.lit("speedfines").alias("report"), F.col("time_s").alias("time1"), F.col("time_s").alias("time2"), "vid", "xway", "dir", F.col("spd").cast("double"))
     average = zone.avg_speed_fines(reports).select(F.lit("avgspeedfines").alias("report"), "time1", "time2", "vid", "xway", "dir", F.col("avg_spd").alias("spd"))
     fines = speed.unionByName(average).where("vid <> 0").groupBy(FINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    trips = traffic.trip_summary(reports).where("vid <> 0").select("vid", F.col("xway").alias("other"), F.col("time1").alias("from_s"), F.col("time2").alias("to_s"))
-    meeting = fines.withColumn("bucket", F.explode(_buckets(F.col("time1"), F.col("time2"), bucket_s))).join(
-        trips.withColumn("bucket", F.explode(_buckets(F.col("from_s"), F.col("to_s"), bucket_s))), ["vid", "bucket"]
-    )
-    doubtful = meeting.where("xway <> other and from_s <= time2 and time1 <= to_s").groupBy(*FINE_COLUMNS, "n")
+    doubtful = _elsewhere(fines, traffic.trip_summary(reports).where("vid <> 0"), bucket_s).groupBy(*FINE_COLUMNS, "n")
     listed = doubtful.agg(F.array_sort(F.collect_set("other")).alias("other_xways"))
     return listed.withColumn("n", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select(*FINE_COLUMNS, "other_xways")
 
 
+def fine_notices(reports: DataFrame, bucket_s: int = 1800) -> DataFrame:
+    """One notice for each trip with fines, to be sent or held back.
+
+    Only plausible reports of known vehicles count, and repeated ones once, so that glitches and retransmissions
+    aren't fined.  Columns: vid, xway, dir, time1 and time2 of the trip; n_speed_fines and max_spd; n_avg_speed_fines and
+    max_avg_spd; held, true if the vehicle was also on another highway during the trip.
+    """
+    plausible = (F.col("vid") != PLACEHOLDER_VID) & F.col("dir").isin(EASTBOUND, WESTBOUND) & F.col("spd").between(*SPEED_RANGE) & F.col("seg").between(*SEG_RANGE)
+    once = reports.where(plausible).select("time_s", "vid", "spd", "xway", "dir", "seg").distinct()
+    trip = ["vid", "xway", "dir", "time1", "time2"]
+    trips = traffic.trip_summary(once).select(trip)
+    speed = radar.speed_fines(once).select("vid", "xway", "dir", F.col("time_s").alias("at"), "spd")
+    average = zone.avg_speed_fines(once).select("vid", "xway", "dir", F.col("time1").alias("at"), "avg_spd")
+    fined = trips.join(speed.unionByName(average, allowMissingColumns=True), ["vid", "xway", "dir"]).where("at between time1 and time2")
+    notices = fined.groupBy(trip).agg(
+        F.count("spd").alias("n_speed_fines"), F.max("spd").alias("max_spd"), F.count("avg_spd").alias("n_avg_speed_fines"), F.max("avg_spd").alias("max_avg_spd")
+    )
+    held = _elsewhere(notices.select(trip), trips, bucket_s).select(trip).distinct().withColumn("held", F.lit(True))
+    return notices.join(held, trip, "left").withColumn("held", F.coalesce("held", F.lit(False)))
+
+
 def accident_impact(reports: DataFrame, segments: int = 4, before_s: int = 600, bucket_s: int = 300) -> DataFrame:
     """How fast traffic approached each accident before and during the stop.
 
@@ -97,6 +126,21 @@ FROM fines f JOIN ({traffic.TRIP_SUMMARY_SQL}) t ON t.vid = f.vid AND t.xway <>
 GROUP BY f.fine, f.report, f.time1, f.time2, f.vid, f.xway, f.dir, f.spd
 """
 
+FINE_NOTICES_SQL = f"""
+WITH position_reports AS (
+  SELECT DISTINCT time_s, vid, spd, xway, dir, seg FROM position_reports
+  WHERE vid <> 0 AND dir IN (0, 1) AND spd BETWEEN 0 AND 100 AND seg BETWEEN 0 AND 99
+), trips AS MATERIALIZED ({traffic.TRIP_SUMMARY_SQL}), fines AS (
+  SELECT vid, xway, dir, time_s AS at, spd, NULL AS avg_spd FROM ({radar.SPEED_FINES_SQL})
+  UNION ALL SELECT vid, xway, dir, time1, NULL, avg_spd FROM ({zone.AVG_SPEED_FINES_SQL})
+)
+SELECT t.vid, t.xway, t.dir, t.time1, t.time2, count(f.spd) AS n_speed_fines, max(f.spd) AS max_spd, count(f.avg_spd) AS n_avg_speed_fines,
+       max(f.avg_spd) AS max_avg_spd,
+       EXISTS (SELECT 1 FROM trips o WHERE o.vid = t.vid AND o.xway <> t.xway AND o.time1 <= t.time2 AND t.time1 <= o.time2) AS held
+FROM trips t JOIN fines f ON f.vid = t.vid AND f.xway = t.xway AND f.dir = t.dir AND f.at BETWEEN t.time1 AND t.time2
+GROUP BY t.vid, t.xway, t.dir, t.time1, t.time2
+"""
+
 ACCIDENT_IMPACT_SQL = f"""
 SELECT a.vid, a.dir, a.pos, a.time1, a.time2, a.xway, a.seg,
        count(r.time_s) FILTER (r.time_s < a.time1) AS n_before, count(r.time_s) FILTER (r.time_s >= a.time1) AS n_during,

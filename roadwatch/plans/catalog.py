@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import abnormal, feed, fleet, quality, radar, review, stops, summaries, traffic, zone
+from roadwatch.operators import abnormal, feed, fleet, journeys, quality, radar, review, stops, summaries, traffic, zone
 from roadwatch.operators import event_time as stamps
 from roadwatch.plans import jobs, refresh
 from roadwatch.session import scratch_path, shuffle_partitions
@@ -349,3 +349,23 @@ def accident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that arrived and reports that are missing, per segment and hour."""
     return quality.missed_reports(position_reports(spark, data_dir))
+
+
+def fine_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notice for each trip with fines, held back where the vehicle was also elsewhere."""
+    return review.fine_notices(position_reports(spark, data_dir))
+
+
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys from each entry segment to each exit segment."""
+    return journeys.origin_destination_flows(position_reports(spark, data_dir))
+
+
+def segment_crossing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the time to cross each segment, per hour."""
+    return journeys.segment_crossing_quantiles(position_reports(spark, data_dir))
+
+
+def unregistered_vehicle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks of the vehicles that report under the placeholder id."""
+    return journeys.unregistered_vehicle_tracks(position_reports(spark, data_dir))

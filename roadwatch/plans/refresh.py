@@ -13,6 +13,7 @@ from roadwatch.sinks import files
 
 HOUR_S = 3600
 LINES = ", ".join(f"{name} INT" for name in REPORT_FIELDS) + ", hour BIGINT"
+REPORT_COLUMNS = ["report", "time1", "time2", "vid", "xway", "dir", "seg", "pos", "spd"]
 REPORT_ROWS = "report STRING, time1 INT, time2 INT, vid INT, xway INT, dir INT, seg INT, pos INT, spd DOUBLE, hour BIGINT"
 
 
@@ -20,16 +21,34 @@ def _hour(time_s: str):
     return F.floor(F.col(time_s) / HOUR_S).alias("hour")
 
 
-def report_rows(reports: DataFrame) -> DataFrame:
-    """The rows of the three reports in one layout: report, time1, time2, vid, xway, dir, seg, pos, spd and the hour of time1."""
-    speed = radar.speed_fines(reports).select(
+def in_one_layout(speed: DataFrame, average: DataFrame, accidents: DataFrame) -> DataFrame:
+    """The rows of the three reports together: report, time1, time2, vid, xway, dir, seg, pos and spd, null where a report lacks it."""
+    speed = speed.select(
         F.lit("speedfines").alias("report"), F.col("time_s").alias("time1"), F.col("time_s").alias("time2"), "vid", "xway", "dir", "seg",
         F.col("spd").cast("double"),
     )
-    average = zone.avg_speed_fines(reports).withColumnRenamed("avg_spd", "spd").withColumn("report", F.lit("avgspeedfines"))
-    accidents = stops.accidents(reports).withColumn("report", F.lit("accidents"))
+    average = average.withColumnRenamed("avg_spd", "spd").withColumn("report", F.lit("avgspeedfines"))
+    accidents = accidents.withColumn("report", F.lit("accidents"))
     rows = speed.unionByName(average, allowMissingColumns=True).unionByName(accidents, allowMissingColumns=True)
-    return rows.select("report", "time1", "time2", "vid", "xway", "dir", "seg", "pos", "spd", _hour("time1"))
+    return rows.select(REPORT_COLUMNS)
+
+
+def report_rows(reports: DataFrame) -> DataFrame:
+    """The rows of the three reports over ``reports`` in one layout, with the hour of time1."""
+    return in_one_layout(radar.speed_fines(reports), zone.avg_speed_fines(reports), stops.accidents(reports)).select("*", _hour("time1"))
+
+
+def report_corrections(streamed: DataFrame, correct: DataFrame) -> DataFrame:
+    """What to withdraw from and add to ``streamed`` report rows so that they equal the ``correct`` ones.
+
+    Both have the columns of ``refreshed_reports``.  One row for each distinct report row that they hold a different
+    number of times, with these numbers, n_streamed and n_correct; nulls are equal.  A changed fine gives two rows.
+    """
+    both = streamed.select(*REPORT_COLUMNS, F.lit(1).alias("s"), F.lit(0).alias("c")).unionByName(
+        correct.select(*REPORT_COLUMNS, F.lit(0).alias("s"), F.lit(1).alias("c"))
+    )
+    counted = both.groupBy(REPORT_COLUMNS).agg(F.sum("s").alias("n_streamed"), F.sum("c").alias("n_correct"))
+    return counted.where("n_streamed <> n_correct")
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -3,7 +3,7 @@ on the sf0.01 tables and on the small tables with nulls, repeats and glitches.""
 
 import pytest
 
-from roadwatch.operators import event_time, feed, fleet, quality, radar, review, stops, summaries, traffic, zone
+from roadwatch.operators import event_time, feed, fleet, journeys, quality, radar, review, stops, summaries, traffic, zone
 from roadwatch.plans import catalog, jobs, refresh
 
 from tests.helpers import assert_same_rows, duck
@@ -55,6 +55,9 @@ CASES = [
     (catalog.missed_reports, quality.MISSED_REPORTS_SQL),
     (catalog.doubtful_fines, review.DOUBTFUL_FINES_SQL),
     (catalog.accident_impact, review.ACCIDENT_IMPACT_SQL),
+    (catalog.fine_notices, review.FINE_NOTICES_SQL),
+    (catalog.origin_destination_flows, journeys.ORIGIN_DESTINATION_FLOWS_SQL),
+    (catalog.unregistered_vehicle_tracks, journeys.UNREGISTERED_VEHICLE_TRACKS_SQL),
     (catalog.congestion_episodes, fleet.CONGESTION_EPISODES_SQL),
 ]
 

@@ -73,13 +73,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, passages:
     first and last such place (words count from 0; null without one); base_labels of the phrases
     and labels of all templates found, distinct, sorted and joined by commas; score, the largest share of a template that was
     found, 1 for a phrase.  A template has two words or more.  Null and empty texts have no
-    words.  Rows that repeat a doc_id are scanned as one document and return one row.
+    words.  Rows that repeat a doc_id are documents of their own if their words differ; equal rows return one.
     """
     words = _words(F.coalesce(F.col("text").cast("string"), F.lit("")))
     runs = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
-        .select("doc_id", F.size("words").alias("n_words"), F.expr(_runs("words")).alias("runs"))
-        .select("doc_id", "n_words", F.posexplode_outer("runs").alias("at", "run"))
+        .select("doc_id", F.xxhash64("words").alias("text_key"), F.size("words").alias("n_words"), F.expr(_runs("words")).alias("runs"))
+        .select("doc_id", "text_key", "n_words", F.posexplode_outer("runs").alias("at", "run"))
     )
     places = F.broadcast(template_places(docs.sparkSession, phrases, passages))
     # A document's first row stays without a match, so that every document has a row.
@@ -87,15 +87,15 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, passages:
         runs.join(places, "run", "left")
         .where("template is not null or coalesce(at, 0) = 0")
         .withColumn("diagonal", F.col("at") - F.col("place"))
-        .groupBy("doc_id", "template", "label", "exact", "n_runs", "diagonal")
+        .groupBy("doc_id", "text_key", "template", "label", "exact", "n_runs", "diagonal")
         .agg(F.max("n_words").alias("n_words"), F.collect_set("place").alias("places"))
     )
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact"), F.lit(True)) | (F.col("diagonal") - F.lag("diagonal").over(along) > NEAR)
     copies = (
         votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("copy", F.sum("new").over(along))
-        .groupBy("doc_id", "template", "label", "exact", "n_runs", "copy")
+        .groupBy("doc_id", "text_key", "template", "label", "exact", "n_runs", "copy")
         .agg(
             F.max("n_words").alias("n_words"),
             F.min("diagonal").alias("start"),
@@ -109,7 +109,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, passages:
     def listed(flag: str) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(F.col(flag), F.col("label")))), ",")
 
-    return copies.groupBy("doc_id").agg(
+    by_document = copies.groupBy("doc_id", "text_key").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.count_if("base").alias("n_base"),
         F.min(F.when(F.col("base"), F.col("start"))).cast("long").alias("first_word"),
@@ -118,3 +118,4 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, passages:
         listed("found").alias("labels"),
         F.coalesce(F.max(F.when(F.col("found"), F.col("share"))), F.lit(0.0)).alias("score"),
     )
+    return by_document.drop("text_key")

@@ -4,7 +4,8 @@ A page is cut into blocks at its block elements.  Signs such as the elements aro
 class names, the block's length and its share of links make it cost something to call the block
 boilerplate, or to call it content; these costs are the capacities from the source and to the sink.
 Names such as ``has-sidebar`` don't count against the whole page or what encloses its article.
-Neighbours on the page and in the document tree are joined by edges, which it costs to part.  The minimum cut is the
+Neighbours on the page and in the document tree are joined by edges, which it costs to part, so a linked sentence between
+paragraphs stays with them and a list of links does not.  The minimum cut is the
 cheapest labelling; the blocks on the source's side are the article.
 """
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|iframe|template|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+    r"|<(?P<raw>script|style|title|textarea|noscript|iframe|template|svg)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -45,6 +47,8 @@ AGAINST = frozenset(
     " sharing social related recommended recommendations comment comments reply replies discussion disqus widget popup modal"
     " login signup search pagination pager toolbar complementary contentinfo".split()
 )
+#: A name that begins so tells what an element has or is about, such as has-sidebar or category-social, not what it is.
+ABOUT = frozenset("has no with without category tag topic".split())
 FOR = frozenset("article content story post entry main".split())
 NEAR, SAME_PARENT = 0.4, 0.8
 
@@ -52,7 +56,8 @@ NEAR, SAME_PARENT = 0.4, 0.8
 def _names_weight(rest: str) -> float:
     if "=" not in rest:
         return -9.0 if re.search(r"\bhidden\b", rest, re.IGNORECASE) else 0.0
-    words = {w for value in NAMED.findall(rest) for w in re.split(r"[^a-z]+", value.lower())}
+    names = [re.findall(r"[a-z]+", name) for value in NAMED.findall(rest) for name in value.lower().split()]
+    words = {w for name in names if name and name[0] not in ABOUT for w in name}
     return -9.0 if words & AGAINST else 2.0 if words & FOR else 0.0
 
 
@@ -97,7 +102,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         nonlocal words, linked, size, heading
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            weight = min(len(text), 200) / 100 - 0.5 - 4.0 * (linked > 0.5 * size) + 3.0 * heading
+            weight = min(len(text), 200) / 100 - 0.5 - 3.0 * (linked > 0.5 * size) + 3.0 * heading
             blocks.append((text, weight, stack[-1][1]))
         words, linked, size = [], 0, 0
 

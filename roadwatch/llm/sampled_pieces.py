@@ -23,6 +23,8 @@ from roadwatch.llm.text_arrays import mixed, powers
 
 SPACE = 32
 GROUP_CHARS = 500_000
+#: So few parts left are filtered one by one, so many characters at a time.
+FEW, LONG_CHARS = 8, 100_000
 _CODE_BITS = 21
 
 
@@ -93,29 +95,78 @@ class PieceSampler:
         weights[1, unknown] = self.rare ** _utf8(codes[unknown])[1]
         return weights, ids
 
+    def _parts(self, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the parts of the stretches start, and their sizes.
+
+        A place that no piece spans parts a stretch, as all its segmentations lead through it.
+        """
+        # How far the pieces from each place and before it reach.
+        reach = np.arange(1, weights.shape[1] + 1)
+        for n in range(2, self.longest + 1):
+            at = np.flatnonzero(weights[n])
+            reach[at] = at + n
+        begins = np.concatenate([[True], np.maximum.accumulate(reach)[:-1] <= np.arange(1, weights.shape[1])])
+        begins[starts] = True
+        parts = np.flatnonzero(begins)
+        return parts, np.diff(np.append(parts, weights.shape[1]))
+
     def _shares(self, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each place but a stretch's start, the cumulative shares of the lengths that end there.
+        """For each place but a part's start, the cumulative shares of the lengths that end there.
 
-        The stretches are sorted by falling size; row ``start + j - 1`` is for the place after j characters.
+        Row ``start + j - 1`` is for the place after j characters.
         """
         longest = self.longest
-        shares = np.zeros((int(sizes.sum()), longest), np.float32)
+        shares = np.ones((int(sizes.sum()), longest), np.float32)
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
         recent = np.zeros((longest, len(sizes)))
         recent[0] = 1.0
         for j in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
             n = int(np.searchsorted(-sizes, -j, "right"))
+            if n <= FEW:
+                for i in range(n):
+                    self._finish(weights, shares, int(starts[i]), j, int(sizes[i]), recent[:, i].tolist())
+                break
             recent = recent[:, :n]
             most = min(j, longest)
             ways = np.stack([recent[k - 1] * weights[k, starts[:n] + j - k] for k in range(1, most + 1)])
             total = np.cumsum(ways, axis=0)
             shares[starts[:n] + j - 1, :most] = (total / total[-1]).T
-            shares[starts[:n] + j - 1, most:] = 1.0
             recent = np.concatenate([total[-1:], recent[:-1]])
             if total[-1].min() < 1e-100:
                 # Only ratios count.
                 recent = recent * np.where(total[-1] < 1e-100, 1e100, 1.0)
         return shares
 
+    def _finish(self, weights: np.ndarray, shares: np.ndarray, start: int, j: int, size: int, recent: list[float]) -> None:
+        """The shares of one long part from its j-th character on; ``recent`` has the ways to the places before it, last first."""
+        longest = self.longest
+        for first in range(j, size + 1, LONG_CHARS):
+            last = min(first + LONG_CHARS, size + 1)
+            # The pieces that end in these places, in order of the places and then of their lengths.
+            ends, lengths = np.arange(first, last)[:, None], np.arange(1, longest + 1)
+            begin = ends - lengths
+            weight = np.where(begin >= 0, weights[lengths, start + np.maximum(begin, 0)], 0.0)
+            place, k = np.nonzero(weight)
+            many = np.bincount(place, minlength=last - first).tolist()
+            pieces = zip(k.tolist(), weight[place, k].tolist(), strict=True)
+            ways = []
+            for count in many:
+                total = 0.0
+                for _ in range(count):
+                    back, w = next(pieces)
+                    way = recent[back] * w
+                    total += way
+                    ways.append(way)
+                recent.insert(0, total)
+                recent.pop()
+                if total < 1e-100:
+                    recent = [x * 1e100 for x in recent]
+            table = np.zeros((last - first, longest))
+            table[place, k] = ways
+            table = np.cumsum(table, axis=1)
+            shares[start + first - 1 : start + last - 1] = table / table[:, -1:]
+
     def encode(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts' segmentations, and where each text's ids start; equal seeds give equal pieces."""
         sizes = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
@@ -146,22 +197,44 @@ class PieceSampler:
         within = np.arange(int(own.sum())) - np.repeat(starts, own)
         chars = codes[np.repeat(begin[example], own) + within]
         weights, ids = self._matches(chars, np.repeat(own, own) - within)
-        shares = self._shares(weights, starts, own)
+        part_start, part_size = self._parts(weights, starts)
+        shares = self._shares(weights, part_start, part_size)
+        # The parts of every stretch in the texts; shift leads from a part's place here to its place there.
+        first_part = np.searchsorted(part_start, starts)
+        n_parts = np.diff(np.append(first_part, len(part_start)))[which]
+        part = np.arange(int(n_parts.sum())) + np.repeat(first_part[which] - (np.cumsum(n_parts) - n_parts), n_parts)
+        shift = np.repeat(begin - starts[which], n_parts)
+        begin, first_row = part_start[part] + shift, part_start[part]
 
         salt = np.repeat(mixed(seeds.astype(np.uint64) + np.uint64(1)), sizes) + np.uint64(base) * (
             np.arange(len(codes)) - np.repeat(first[:-1], sizes)
         ).astype(np.uint64)
+        def lengths(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+            """The length drawn for the piece that ends with the character of each row, which is at ``at`` in the texts."""
+            draw = ((mixed(salt[at]) >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 23)
+            return 1 + (shares[rows] < draw[:, None]).sum(axis=1)
+
         found = np.full(len(codes), -1, np.int32)
-        going, end = np.arange(len(begin)), size.copy()
-        while len(going):
-            row = starts[which[going]] + end - 1
-            draw = ((mixed(salt[begin[going] + end - 1]) >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 23)
-            length = 1 + (shares[row] < draw[:, None]).sum(axis=1)
+        going, end = np.arange(len(begin)), part_size[part]
+        while len(going) > FEW:
+            row = first_row[going] + end - 1
+            length = lengths(row, begin[going] + end - 1)
             end = end - length
             piece = ids[length, row + 1 - length]
             found[begin[going] + end] = np.where(piece < 0, -2, piece)
             more = end > 0
             going, end = going[more], end[more]
+        for one, last in zip(going.tolist(), end.tolist(), strict=True):
+            inside = np.arange(last)
+            drawn = np.concatenate([lengths(first_row[one] + some, begin[one] + some) for some in np.split(inside, range(LONG_CHARS, last, LONG_CHARS))])
+            back, taken = drawn.tolist(), []
+            while last:
+                taken.append(last - 1)
+                last -= back[last - 1]
+            taken = np.array(taken)
+            start = taken + 1 - drawn[taken]
+            piece = ids[drawn[taken], first_row[one] + start]
+            found[begin[one] + start] = np.where(piece < 0, -2, piece)
 
         places = np.flatnonzero(found != -1)
         found = found[places]

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from roadwatch.llm.main_text import article_text, extract_main_text, minimum_cut
+from roadwatch.llm.main_text import article_text, extract_main_text, minimum_cut, text_blocks
 from roadwatch.llm.quality_classifier import keep_good, score_quality, train_quality_model
 from roadwatch.llm.sampled_pieces import decode_pieces, encode_sampled, sampler
 from roadwatch.llm.vector_search import nearest_vectors
@@ -65,6 +65,24 @@ def test_names_around_an_article_do_not_count_against_it():
         assert article_text(page) == text
 
 
+def test_what_stands_in_an_article_stays():
+    text = "A paragraph of the article, with quite some text in it, so that it is long enough to count."
+    linked = "The whole report is on another page."
+    for page, expected in (
+        (f'<article><p>{text}</p><svg class="i"/><p>{text}</p></article>', f"{text} {text}"),
+        (f"<article><template-card><p>{text}</p></template-card><title-bar></title-bar><p>{text}</p></article>", f"{text} {text}"),
+        (f"<article><p>{text}</p><svg><text>Icon</text></svg><template>x</template></article>", text),
+        (f'<article class="post category-social"><p>{text}</p></article>', text),
+        (f'<div class="content has-sidebar"><p>{text}</p></div><div class="cookie-notice">We use cookies on this page.</div>', text),
+    ):
+        assert article_text(page) == expected
+    # The cut overrules what speaks against a linked sentence between paragraphs, but not against a list of links.
+    page = f'<article><p>{text}</p><p><a href="/r">{linked}</a></p><p>{text}</p></article>'
+    assert text_blocks(page)[1][1] < 0 and article_text(page) == f"{text} {linked} {text}"
+    links = "".join(f'<li><a href="/{i}">{linked}</a></li>' for i in range(5))
+    assert article_text(f"<article><p>{text}</p><ul>{links}</ul><p>{text}</p></article>") == f"{text} {text}"
+
+
 def test_minimum_cut_costs_least():
     draw = random.Random(5)
     for _ in range(200):
@@ -93,6 +111,16 @@ def test_pieces_decode_to_the_text(spark, data_root):
     assert encode_sampled(docs.limit(0), model).count() == 0
 
 
+def test_pieces_of_very_long_texts_without_spaces():
+    pieces = sampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(letters, k=300_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "a", "0123456789abcdef", "漢字中文é")]
+    ids, starts = pieces.encode(texts, np.arange(4))
+    assert [pieces.decode(ids[a:b].tolist()) for a, b in itertools.pairwise(starts)] == texts
+    alone, _ = pieces.encode(texts[:1], np.arange(1))
+    assert np.array_equal(alone, ids[: starts[1]])
+
+
 def test_pieces_are_drawn_by_weight():
     pieces = sampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.3)
 

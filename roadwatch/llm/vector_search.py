@@ -16,8 +16,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 FOUND = "query_id long, vec_id long, score double"
+QUERY_BATCH = 128
 
 
 class PrefixForest:
@@ -65,20 +67,32 @@ class PrefixForest:
 
 
 def _searched(index: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, candidates: int) -> pd.DataFrame:
+    """The ``k`` nearest candidates of each query.  Queries go in batches, so that memory holds the candidates of one batch."""
     if index.empty or queries.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
     index = index.sort_values("vec_id", kind="stable").drop_duplicates("vec_id")
     queries = queries.drop_duplicates("vec_id")
     ids, vectors = index["vec_id"].to_numpy(), np.stack(index["vector"].to_list()).astype(float)
-    wanted = np.stack(queries["vector"].to_list()).astype(float)
+    query_ids, wanted = queries["vec_id"].to_numpy(), np.stack(queries["vector"].to_list()).astype(float)
     forest = PrefixForest(vectors, trees)
-    parts = []
-    for query_id, vector, rows in zip(queries["vec_id"], wanted, forest.candidates(wanted, candidates), strict=True):
-        rows = rows[ids[rows] != query_id]
-        scores = np.einsum("ij,j->i", vectors[rows], vector)
-        best = np.lexsort((ids[rows], -scores))[:k]
-        parts.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows][best], "score": scores[best]}))
-    return pd.concat(parts)
+    longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
+    asked, found, scored = [], [], []
+    for start in range(0, len(wanted), QUERY_BATCH):
+        batch = wanted[start : start + QUERY_BATCH]
+        # One product of matrices costs less than picking out each query's candidates, but its last digits vary.
+        products = batch @ vectors.T
+        for query_id, vector, rough, rows in zip(query_ids[start:], batch, products, forest.candidates(batch, candidates), strict=False):
+            rows = rows[ids[rows] != query_id]
+            if len(rows) > k:
+                near = rough[rows]
+                doubt = 1e-11 * longest * np.sqrt(vector @ vector)
+                rows = rows[~(near < np.partition(near, -k)[-k] - doubt)]
+            scores = np.einsum("ij,j->i", vectors[rows], vector)
+            best = np.lexsort((ids[rows], -scores))[:k]
+            asked.append(np.full(len(best), query_id))
+            found.append(ids[rows][best])
+            scored.append(scores[best])
+    return pd.DataFrame({"query_id": np.concatenate(asked), "vec_id": np.concatenate(found), "score": np.concatenate(scored)})
 
 
 def nearest_vectors(
@@ -98,9 +112,10 @@ def nearest_vectors(
     vec_id count once.  ``candidates`` bounds the rows that a query compares in each block of ``index_rows``
     vectors; a block that holds fewer is compared whole.
     """
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query")
-    ).where(
+    # Every block of queries gets its copy of the vectors: single precision stays as small as it is.
+    single = vectors.schema["embedding"].dataType == ArrayType(FloatType(), True)
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector, is_query.alias("is_query")).where(
         "vec_id is not null and not exists(vector, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
         " and exists(vector, x -> x <> 0)"
     )

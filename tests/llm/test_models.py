@@ -3,15 +3,17 @@
 import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from roadwatch.llm.main_text import article_text, extract_main_text, minimum_cut, text_blocks
 from roadwatch.llm.quality_classifier import keep_good, score_quality, train_quality_model
 from roadwatch.llm.sampled_pieces import decode_pieces, encode_sampled, sampler
-from roadwatch.llm.vector_search import nearest_vectors
+from roadwatch.llm.vector_search import _searched, nearest_vectors
 
 
 def test_quality_of_held_out_documents(spark, data_root):
@@ -160,3 +162,14 @@ def test_nearest_vectors(spark, data_root):
     small = found[found.query_id < 0].sort_values(["query_id", "rank"])
     assert small[["query_id", "vec_id", "score"]].values.tolist() == [[-40, -20, 3], [-40, -6, 2], [-20, -40, 3], [-20, -6, 3]]
     assert nearest_vectors(both.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_memory_of_a_search_does_not_grow_with_its_queries():
+    vectors = np.random.default_rng(3).standard_normal((2000, 8))
+    table = pd.DataFrame({"vec_id": np.arange(2000), "vector": list(vectors)})
+    tracemalloc.start()
+    found = _searched(table, table, k=3, trees=2, candidates=4000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The candidates of all queries together are 32 MB.
+    assert len(found) == 6000 and peak < 16_000_000

@@ -1,7 +1,8 @@
 """The feed as a stream: delivered files landing in a folder.
 
-Each delivered feed file lands as one Parquet file holding its lines with the
-delivery metadata (line_id, file_id, line_no, line, file_name, arrived_at).
+Delivered feed files land as Parquet files that hold their lines with the
+delivery metadata (line_id, file_id, line_no, line, file_name, arrived_at).  A
+Parquet file may hold many deliveries, each with all its lines.
 Spark's file source picks new files up in order of their modification time;
 ``max_files_per_trigger`` bounds the size of one micro-batch.
 """

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.time import event_time, floor_seconds
+from roadwatch.session import spread_for_sorting
 
 
 def gap_interval(start: Column, end: Column, gap_s: int) -> Column:
@@ -46,11 +47,13 @@ def sessionize(
     end: str | None = None,
     max_span_s: int = 0,
     bucket_s: int = 600,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Return one row per session: ``keys``, ``time1`` (first start), ``time2`` (last end)
     and the merged aggregate columns named in ``partials``.
 
     ``max_span_s`` bounds ``end - start`` of any row; it must hold for correctness.
+    ``n_rows``, the number of rows if known, keeps the partitions of a large table small enough to sort in memory.
     """
     if bucket_s <= gap_s + max_span_s:
         raise ValueError("bucket_s must exceed gap_s + max_span_s")
@@ -62,6 +65,7 @@ def sessionize(
         end_col.alias("_end"),
         floor_seconds(start_col, bucket_s).alias("_bucket"),
     )
+    staged = spread_for_sorting(staged, n_rows, [*keys, "_bucket"])
 
     if end is None:
         # Point rows: a fixed gap; Spark merges sessions that touch, so a report

@@ -98,7 +98,7 @@ def trip_summary(reports: DataFrame, gap_s: int = PASS_GAP_S) -> DataFrame:
         "vid", "xway", "dir", "time_s", "spd", "seg",
         order_key(F.col("time_s"), F.col("seg"), F.col("dir"), WESTBOUND).alias("ord"),
     )
-    trips = speed_runs(rows, gap_s)
+    trips = speed_runs(rows, gap_s, n_rows=reports.count())
     return trips.select(
         "vid", "xway", "dir",
         F.col("time1").cast("int").alias("time1"),

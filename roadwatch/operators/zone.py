@@ -68,13 +68,13 @@ def run_merges() -> dict:
     }
 
 
-def speed_runs(rows: DataFrame, gap_s: int = PASS_GAP_S, bucket_s: int = 600) -> DataFrame:
+def speed_runs(rows: DataFrame, gap_s: int = PASS_GAP_S, bucket_s: int = 600, n_rows: int = 0) -> DataFrame:
     """Sessionize reports (vid, xway, dir, time_s, spd, seg, ord) into runs.
 
     One row per run: vid, xway, dir, time1, time2, n, sum_spd, max_spd,
     first_ord, first_seg, last_ord, last_seg.
     """
-    return sessionize(rows, PASS_KEYS, "time_s", gap_s, run_partials(), run_merges(), bucket_s=bucket_s)
+    return sessionize(rows, PASS_KEYS, "time_s", gap_s, run_partials(), run_merges(), bucket_s=bucket_s, n_rows=n_rows)
 
 
 def zone_passes(reports: DataFrame, lo: int = ZONE_FIRST_SEG, hi: int = ZONE_LAST_SEG,

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Rows that one task sorts at most, on average.
+ROWS_PER_SORT = 250_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,3 +29,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread_for_sorting(rows: DataFrame, n_rows: int, keys: list[str]) -> DataFrame:
+    """``rows`` spread by ``keys`` over more partitions if the session's number would leave large ones to sort."""
+    partitions = -(-n_rows // ROWS_PER_SORT)
+    return rows.repartition(partitions, *keys) if partitions > shuffle_partitions(rows.sparkSession) else rows

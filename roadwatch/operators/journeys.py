@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.time import hour_start
 from roadwatch.operators.traffic import trip_summary
 from roadwatch.schema import EASTBOUND, PASS_GAP_S, PLACEHOLDER_VID, WESTBOUND
-from roadwatch.session import scratch_path
+from roadwatch.session import scratch_path, spread_for_sorting
 
 
 def _of_known_vehicles(reports: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def segment_crossing_quantiles(reports: DataFrame, accuracy: int = 1000) -> Data
 POINT = ["time_s", "pos", "spd"]
 
 
-def _links(points: DataFrame, period_s: int, within_ft: int) -> DataFrame:
+def _links(points: DataFrame, period_s: int, within_ft: int, n_points: int) -> DataFrame:
     """Pairs of reports that are each other's nearest: xway, dir, the later report (POINT) and the earlier one (``before``).
 
     Every report stands on the road twice: where it is, and where its vehicle is expected ``period_s`` seconds later.  Along
@@ -80,7 +80,7 @@ def _links(points: DataFrame, period_s: int, within_ft: int) -> DataFrame:
         F.struct(F.lit(False).alias("earlier"), F.col("time_s").alias("second"), F.col("pos").alias("place")),
         F.struct(F.lit(True).alias("earlier"), (F.col("time_s") + period_s).alias("second"), expected.alias("place")),
     )
-    road = points.select("*", F.inline(stands))
+    road = spread_for_sorting(points.select("*", F.inline(stands)), 2 * n_points, ["xway", "dir", "second"])
     keys = Window.partitionBy("xway", "dir", "second")
     up, down = keys.orderBy("place"), keys.orderBy(F.desc("place"))
 
@@ -126,14 +126,16 @@ def unregistered_vehicle_tracks(reports: DataFrame, within_ft: int = 440, period
     spark = reports.sparkSession
     usable = reports.where((F.col("vid") == PLACEHOLDER_VID) & F.col("dir").isin(EASTBOUND, WESTBOUND) & F.col("pos").isNotNull() & F.col("spd").isNotNull())
     points = usable.select("xway", "dir", *POINT).distinct()
+    n_points = usable.count()
     work = scratch_path(spark, "tracks")
-    points.join(_links(points, period_s, within_ft), ["xway", "dir", *POINT], "left").write.parquet(f"{work}/0")
+    spread = spread_for_sorting(points, n_points, ["xway", "dir", *POINT])
+    spread.join(_links(points, period_s, within_ft, n_points), ["xway", "dir", *POINT], "left").write.parquet(f"{work}/0")
     step = 0
     while True:
         tracks = spark.read.parquet(f"{work}/{step}")
         linked = tracks.where("before is not null")
         known = linked.select("xway", "dir", F.struct(*POINT).alias("before"), F.col("before").alias("further"))
-        moved = tracks.join(known, ["xway", "dir", "before"], "left")
+        moved = spread_for_sorting(tracks, n_points, ["xway", "dir", "before"]).join(known, ["xway", "dir", "before"], "left")
         if linked.join(known, ["xway", "dir", "before"], "left_semi").isEmpty():
             break
         step += 1

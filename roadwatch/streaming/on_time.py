@@ -34,7 +34,8 @@ def on_time_reports(lines: DataFrame, seen_before: int | None, delay_s: int) ->
     # One row for each file of a micro-batch, which the source bounds.
     files = max_before(files, ["arrived_at", "file_id"], "file_max", "in_batch", 1)
     seen = F.greatest("in_batch", F.lit(seen_before).cast("int")).cast("bigint")
-    marked = typed.join(files.select("file_id", seen.alias("seen_max")), "file_id")
+    # Without the hint Spark may send the lines themselves through its driver, as their compressed files look small.
+    marked = typed.join(F.broadcast(files.select("file_id", seen.alias("seen_max"))), "file_id")
     return marked.where(F.col("seen_max").isNull() | (F.col("time_s") > F.col("seen_max") - delay_s)).select(*REPORT_FIELDS)
 
 

@@ -15,7 +15,7 @@ from roadwatch.operators import feed, radar, stops, traffic, zone
 from roadwatch.session import scratch_path
 from roadwatch.sources.feed_text import feed_text_stream, read_feed_text
 from roadwatch.streaming import jobs as streams
-from roadwatch.streaming.on_time import write_on_time_reports
+from roadwatch.streaming.on_time import on_time_reports, write_on_time_reports
 from roadwatch.streaming.source import feed_line_stream
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -219,3 +219,12 @@ def test_read_feed_text_keeps_every_line(spark):
         for no, piece in enumerate(pieces, start=1):
             want[(name, no, piece[:-1] if piece.endswith("\r") else piece)] += 1
     assert got == want
+
+
+def test_lateness_sends_files_not_lines_to_every_task(spark):
+    folder = scratch_path(spark, "few-lines")
+    land(make_feed(), folder)
+    plan = on_time_reports(spark.read.parquet(folder), None, 600)._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    sent = plan.split("BroadcastExchange")
+    assert all("file_max" in part for part in sent[1:])

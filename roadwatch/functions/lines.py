@@ -9,6 +9,9 @@ alone would accept padding), ``try_cast`` the range check.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +32,14 @@ def line_body(line: str | Column = "line") -> Column:
 def with_typed_fields(df: DataFrame, line: str = "line", accepted: str = "accepted") -> DataFrame:
     """Add ``accepted`` and the eight typed report columns to a DataFrame of raw lines.
 
-    The typed columns are null unless the line is accepted.  The line is split and
-    cast once, into one array of eight values, so a filter on ``accepted`` that the
-    optimizer pushes below this projection repeats only that one expression.
+    The typed columns are null unless the line is accepted.  The fields come from a generator of one row, below which the
+    optimizer moves no filter, so that each line is split and cast once whatever is filtered later.
     """
     n = len(REPORT_FIELDS)
-    body = line_body(line)
-    staged = df.select("*", body.alias("_body"))
-    values = F.transform(F.slice(F.split(F.col("_body"), ",", n + 1), 1, n), lambda v: v.try_cast("int"))
-    staged = staged.select("*", F.when(F.col("_body").rlike(LINE_PATTERN), values).alias("_values"))
-    ok = F.coalesce(F.forall(F.col("_values"), lambda v: v.isNotNull()), F.lit(False))
-    staged = staged.select(*df.columns, "_values", ok.alias(accepted))
-    return staged.select(
-        *df.columns,
-        F.col(accepted),
-        *[F.when(F.col(accepted), F.get(F.col("_values"), i)).alias(name) for i, name in enumerate(REPORT_FIELDS)],
-    )
+    staged = df.select("*", line_body(line).alias("_body"))
+    parts = F.when(F.col("_body").rlike(LINE_PATTERN), F.split(F.col("_body"), ",", n + 1))
+    staged = staged.select(*df.columns, parts.alias("_parts"))
+    fields = F.struct(*[F.get(F.col("_parts"), i).try_cast("int").alias(name) for i, name in enumerate(REPORT_FIELDS)])
+    staged = staged.select(*df.columns, F.inline(F.array(fields)))
+    ok = reduce(and_, [F.col(name).isNotNull() for name in REPORT_FIELDS])
+    return staged.select(*df.columns, ok.alias(accepted), *[F.when(ok, F.col(name)).alias(name) for name in REPORT_FIELDS])

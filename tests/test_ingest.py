@@ -89,3 +89,10 @@ def test_judging_keeps_every_line(spark):
     judged = with_typed_fields(df)
     assert judged.count() == len(lines)
     assert judged.where(F.col("accepted")).count() == len(ACCEPTED)
+
+
+def test_filters_do_not_make_spark_judge_a_line_twice(spark):
+    df = spark.range(5).select(F.concat(F.col("id").cast("string"), F.lit(",2,99,4,5,6,7,8")).alias("line"))
+    fast = with_typed_fields(df).where("accepted").where("spd > 90 and time_s > 1").select("time_s", "spd")
+    assert fast._jdf.queryExecution().executedPlan().toString().count("RLIKE") == 1
+    assert sorted(row["time_s"] for row in fast.collect()) == [2, 3, 4]

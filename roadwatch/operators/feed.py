@@ -7,7 +7,7 @@ line).  Lines are judged by ``roadwatch.functions.lines``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.lines import with_typed_fields
@@ -153,12 +153,16 @@ def rejected_feed_lines(lines: DataFrame) -> DataFrame:
     if the line ends before it.
     """
     n = len(REPORT_FIELDS)
-    fields = lines.select("file_name", "line_no", "line", F.split("line", ",", -1).alias("fields"))
-    fails = F.filter(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda i: ~F.coalesce(F.get("fields", i - 1).rlike(r"\A[+-]?[0-9]+\z") & F.get("fields", i - 1).try_cast("int").isNotNull(), F.lit(False)),
-    )
-    found = fields.withColumn("bad_field", F.get(fails, 0)).where(F.col("bad_field").isNotNull())
+    # A generator of one row, into which the optimizer moves no filter, so that each line is split once.
+    parts = F.struct(F.split("line", ",", n + 1).alias("fields"))
+    fields = lines.select("file_name", "line_no", "line", F.inline(F.array(parts)))
+
+    def fails(i: int) -> Column:
+        field = F.get("fields", F.lit(i))
+        return ~F.coalesce(field.rlike(r"\A[+-]?[0-9]+\z") & field.try_cast("int").isNotNull(), F.lit(False))
+
+    found = fields.withColumn("bad_field", F.coalesce(*[F.when(fails(i), F.lit(i + 1)) for i in range(n)]))
+    found = found.where(F.col("bad_field").isNotNull())
     return found.select("file_name", "line_no", "line", "bad_field", F.get("fields", F.col("bad_field") - 1).alias("value"))
 
 

@@ -43,9 +43,14 @@ def read_feed_text(spark: SparkSession, folder: str) -> DataFrame:
     )
     blocks = lines.groupBy("uri", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("uri", "block", (F.col("first") - F.coalesce(before, F.lit(0)) - 1).alias("zero"))
-    return lines.join(blocks, ["uri", "block"]).select(
+    blocks = blocks.select(
+        "uri",
+        "block",
+        (F.col("first") - F.coalesce(before, F.lit(0)) - 1).alias("zero"),
         relative_name(F.col("uri"), _root_path(spark, folder)).alias("file_name"),
+    )
+    return lines.join(blocks, ["uri", "block"]).select(
+        "file_name",
         (F.col("at") - F.col("zero")).cast("int").alias("line_no"),
         without_carriage_return("line").alias("line"),
     )

@@ -1,5 +1,7 @@
 """Rejected lines and missed reports on hand-made rows."""
 
+from pyspark.sql import functions as F
+
 from roadwatch.operators.feed import rejected_feed_lines
 from roadwatch.operators.quality import missed_reports
 
@@ -17,6 +19,13 @@ def test_the_first_bad_field_of_a_line(spark):
     assert found == {i: bad for i, bad in enumerate(lines.values()) if bad}
 
 
+def test_looking_for_bad_fields_splits_a_line_once(spark):
+    lines = spark.range(5).select(F.lit("f").alias("file_name"), F.col("id").cast("int").alias("line_no"), F.concat(F.col("id").cast("string"), F.lit(",2")).alias("line"))
+    found = rejected_feed_lines(lines)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert {(r["bad_field"], r["value"]) for r in found.collect()} == {(3, None)}
+
+
 def test_gaps_hold_missed_reports_up_to_five_minutes(spark):
     def report(time_s, vid=1, seg=5, spd=50):
         return (time_s, vid, spd, 0, 1, 0, seg, 100)

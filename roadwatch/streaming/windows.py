@@ -138,31 +138,42 @@ REPORT_RUNS_SCHEMA = (
 )
 
 
+#: Vehicles are handed to Python in so many groups, as each group costs milliseconds whatever it holds.
+VEHICLE_GROUPS = 2048
+
+
 def accidents_consecutive(runs: DataFrame, n_reports: int = ACCIDENT_REPORTS) -> DataFrame:
     """Every ``n_reports`` consecutive reports of a vehicle from one place, from the output of ``report_runs`` as a stream.
 
-    That output comes in the order of time, so the state of a vehicle is its last ``n_reports - 1`` reports.
+    That output comes in the order of time, so the state of a vehicle is its last ``n_reports - 1`` reports.  A group of
+    vehicles keeps its states together.
     """
     k = n_reports - 1
 
     def across(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (vid,) = key
-        last = list(state.get[0]) if state.exists else []
-        pieces = sorted((r for frame in frames for r in frame.itertuples(index=False)), key=lambda r: (r.start, r.cell))
+        lasts = {vid: [tuple(r) for r in last] for vid, last in zip(*state.get, strict=True)} if state.exists else {}
+        pieces = [piece for frame in frames for piece in zip(*[frame[c].tolist() for c in ("vid", "start", "cell", "whole", "ends")], strict=True)]
         found = []
-        for piece in pieces:
-            ends = [tuple(None if r[c] is None else int(r[c]) for c in ("time_s", "xway", "dir", "pos", "seg")) for r in piece.ends]
-            row = [tuple(r) for r in last] + ends[:k]
+        for vid, _, _, whole, numbers in sorted(pieces, key=lambda piece: piece[:3]):
+            last = lasts.get(vid, [])
+            # A null makes the numbers floating ones, with NaN in its place.
+            values = [None if v != v else int(v) for v in numbers.tolist()]
+            ends = list(zip(*[iter(values)] * 5, strict=True))
+            row = last + ends[:k]
             for i in range(max(len(last) - k, 0), min(len(last), len(row) - k)):
                 if all(r[1:4] == row[i][1:4] for r in row[i : i + n_reports]):
                     time1, xway, dir_, pos, seg = row[i]
                     found.append((time1, row[i + k][0], vid, xway, seg, dir_, pos))
-            last = ((last if piece.whole else []) + ends)[-k:]
-        state.update(([list(r) for r in last],))
+            lasts[vid] = ((last if whole else []) + ends)[-k:]
+        state.update((list(lasts), [[list(r) for r in last] for last in lasts.values()]))
         if found:
             yield pd.DataFrame(found, columns=ACCIDENT_COLUMNS).astype("Int32")
 
-    state = "last ARRAY<ARRAY<INT>>"
-    crossing = runs.groupBy("vid").applyInPandasWithState(across, ACCIDENT_SCHEMA, state, "append", GroupStateTimeout.NoTimeout)
+    state = "vids ARRAY<INT>, lasts ARRAY<ARRAY<ARRAY<INT>>>"
+    # Five plain numbers for each report, as nested rows take longer to hand over.
+    numbers = F.flatten(F.transform("ends", lambda r: F.array(*[r[c] for c in ("time_s", "xway", "dir", "pos", "seg")])))
+    group = F.pmod(F.hash("vid"), F.lit(VEHICLE_GROUPS)).alias("group")
+    pieces = runs.select(group, "vid", "start", "cell", "whole", numbers.alias("ends"))
+    crossing = pieces.groupBy("group").applyInPandasWithState(across, ACCIDENT_SCHEMA, state, "append", GroupStateTimeout.NoTimeout)
     inside = runs.select("vid", F.inline("runs")).select(*ACCIDENT_COLUMNS)
     return inside.unionByName(crossing)

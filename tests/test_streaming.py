@@ -15,6 +15,7 @@ from roadwatch.operators import feed, radar, stops, traffic, zone
 from roadwatch.session import scratch_path
 from roadwatch.sources.feed_text import feed_text_stream, read_feed_text
 from roadwatch.streaming import jobs as streams
+from roadwatch.streaming import windows
 from roadwatch.streaming.on_time import on_time_reports, write_on_time_reports
 from roadwatch.streaming.source import feed_line_stream
 
@@ -121,6 +122,18 @@ def test_streams_equal_the_batch_reports(spark):
         assert wanted and written(spark, work, name) == wanted, name
 
 
+def test_vehicles_with_a_common_state_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(windows, "VEHICLE_GROUPS", 1)
+    rows = make_feed(seed=5)
+    work = scratch_path(spark, "one-group")
+    order = land(rows, f"{work}/ignored")
+    for some in (order[:7], order[7:]):
+        land(rows, f"{work}/landing", set(some))
+        streams.run_feed_reports(feed_line_stream(spark, f"{work}/landing", 100), work, f"{work}/out", ["accidents_consecutive"])
+    streams.finish_feed_reports(spark, work, f"{work}/out", ["accidents_consecutive"])
+    assert written(spark, work, "accidents_consecutive") == expected(spark, rows, 600)["accidents_consecutive"]
+
+
 def test_restart_from_checkpoint_changes_nothing(spark):
     rows = make_feed(seed=9)
     work = scratch_path(spark, "restart")

@@ -26,7 +26,8 @@ LINE_PATTERN = r"^[+-]?[0-9]+(?:,[+-]?[0-9]+){7}(?:,[\s\S]*)?\z"
 def line_body(line: str | Column = "line") -> Column:
     """The line without one trailing carriage return."""
     col = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(col, r"\r\z", "")
+    # Cheaper than a regular expression for every line.
+    return F.when(F.endswith(col, F.lit("\r")), F.substr(col, F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def with_typed_fields(df: DataFrame, line: str = "line", accepted: str = "accepted") -> DataFrame:

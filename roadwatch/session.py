@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,15 @@ def spread_for_sorting(rows: DataFrame, n_rows: int, keys: list[str]) -> DataFra
     """``rows`` spread by ``keys`` over more partitions if the session's number would leave large ones to sort."""
     partitions = -(-n_rows // ROWS_PER_SORT)
     return rows.repartition(partitions, *keys) if partitions > shuffle_partitions(rows.sparkSession) else rows
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Streams that run here look up the files of a micro-batch in a few tasks for each core, not in a task for each file."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -21,11 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.functions.lines import with_typed_fields
 from roadwatch.operators.radar import speed_fines
 from roadwatch.schema import REPORT_FIELDS, SPEED_LIMIT_MPH
+from roadwatch.session import few_listing_tasks
 from roadwatch.sinks import files
 from roadwatch.sinks.csv import CRLF, csv_lines
 from roadwatch.sources.feed_text import without_carriage_return
 from roadwatch.streaming import windows
-from roadwatch.streaming.on_time import close_on_time_reports, on_time_stream, write_on_time_reports
+from roadwatch.streaming.on_time import close_on_time_reports, judged, judged_line_stream, on_time_stream, write_on_time_reports
 
 DEFAULT_DELAY_S = 600
 REJECTED_COLUMNS = ["line_id", "file_id", "line_no", "line", "file_name"]
@@ -49,6 +50,12 @@ def _append(df: DataFrame, path: str, checkpoint: str, csv: bool = False) -> Str
     return writer.trigger(availableNow=True).start()
 
 
+def _append_all(df: DataFrame, path: str, checkpoint: str, csv: bool = False) -> None:
+    """Append all rows that are there to ``path``."""
+    with few_listing_tasks(df.sparkSession):
+        _append(df, path, checkpoint, csv).awaitTermination()
+
+
 def _update(spark: SparkSession, work: str, out: str, reports: list[str], delay_s: int, csv: bool) -> None:
     """Bring the windowed reports up to date with the on-time table."""
     table = f"{work}/on_time"
@@ -87,7 +94,8 @@ def run_feed_reports(lines: DataFrame, work_dir: str, output_dir: str, reports:
     """
     work = work_dir.rstrip("/")
     write_on_time_reports(lines, f"{work}/on_time", delay_s)
-    _update(lines.sparkSession, work, output_dir.rstrip("/"), reports, delay_s, csv)
+    with few_listing_tasks(lines.sparkSession):
+        _update(lines.sparkSession, work, output_dir.rstrip("/"), reports, delay_s, csv)
 
 
 def finish_feed_reports(spark: SparkSession, work_dir: str, output_dir: str, reports: list[str],
@@ -95,19 +103,25 @@ def finish_feed_reports(spark: SparkSession, work_dir: str, output_dir: str, rep
     """Close all open windows of a complete feed and append their rows."""
     work = work_dir.rstrip("/")
     close_on_time_reports(spark, f"{work}/on_time")
-    _update(spark, work, output_dir.rstrip("/"), reports, delay_s, csv)
+    with few_listing_tasks(spark):
+        _update(spark, work, output_dir.rstrip("/"), reports, delay_s, csv)
+
+
+def taken_in(lines: DataFrame, work_dir: str) -> DataFrame:
+    """The lines that ``run_feed_reports`` has taken in from ``lines``, judged and typed, as a stream for other reports."""
+    return judged_line_stream(lines.sparkSession, f"{work_dir.rstrip('/')}/on_time", lines.schema["file_id"].dataType.simpleString())
 
 
 def run_speed_fines_stream(lines: DataFrame, output: str, checkpoint: str, limit: int = SPEED_LIMIT_MPH, csv: bool = True) -> None:
     """Append the speed fines of every valid line.  Event time plays no part, so no line is late."""
-    typed = with_typed_fields(lines.select("line"))
-    _append(speed_fines(typed.where(F.col("accepted")), limit), output, checkpoint, csv).awaitTermination()
+    typed = judged(lines)
+    _append_all(speed_fines(typed.where(F.col("accepted")), limit), output, checkpoint, csv)
 
 
 def run_quarantine_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
     """Append the invalid lines with their place (line_id, file_id, line_no, line, file_name), as Parquet."""
-    judged = with_typed_fields(lines.select(REJECTED_COLUMNS))
-    _append(judged.where(~F.col("accepted")).select(REJECTED_COLUMNS), output, checkpoint).awaitTermination()
+    rejected = judged(lines, *REJECTED_COLUMNS).where(~F.col("accepted"))
+    _append_all(rejected.select(REJECTED_COLUMNS), output, checkpoint)
 
 
 def run_ingest_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
@@ -116,7 +130,7 @@ def run_ingest_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
     No line is late, and repeated lines stay.
     """
     typed = with_typed_fields(lines.select("line_id", "file_id", "line_no", "line")).where(F.col("accepted"))
-    _append(typed.select("line_id", "file_id", "line_no", *REPORT_FIELDS), output, checkpoint).awaitTermination()
+    _append_all(typed.select("line_id", "file_id", "line_no", *REPORT_FIELDS), output, checkpoint)
 
 
 LATEST_ORDER = ["time_s", "line_id", "spd", "xway", "lane", "dir", "seg", "pos"]
@@ -158,9 +172,11 @@ def run_telematics_feed_stream(lines: DataFrame, work_dir: str, output_dir: str,
     The three reports are CSV with CRLF line ends and no header.
     """
     work, out = work_dir.rstrip("/"), output_dir.rstrip("/")
-    run_speed_fines_stream(lines, f"{out}/speedfines", f"{work}/checkpoints/speedfines")
-    run_quarantine_stream(lines, f"{out}/rejected", f"{work}/checkpoints/rejected")
     run_feed_reports(lines, work, out, TELEMATICS_REPORTS, delay_s, csv=True)
+    # The outputs of a feed without files are made too.
+    typed = taken_in(lines, work) if files.exists(lines.sparkSession, f"{work}/on_time/lines") else lines
+    run_speed_fines_stream(typed, f"{out}/speedfines", f"{work}/checkpoints/speedfines")
+    run_quarantine_stream(typed, f"{out}/rejected", f"{work}/checkpoints/rejected")
 
 
 def finish_telematics_feed_stream(spark: SparkSession, work_dir: str, output_dir: str, delay_s: int = DEFAULT_DELAY_S) -> None:

@@ -6,11 +6,12 @@ closed, so lateness is decided here, file by file, and the streams behind this t
 
 Each micro-batch adds one folder of reports and a clock row: a report without a vehicle whose time is the largest one seen.
 The next micro-batch starts from it, and it moves the watermark of every reader, whatever they filter.
+
+The feed is read and typed once: a micro-batch first stores its judged lines, late ones too, for all steps that follow.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +19,28 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.functions.lines import with_typed_fields
 from roadwatch.functions.scan import max_before
 from roadwatch.schema import REPORT_FIELDS
+from roadwatch.session import few_listing_tasks
 
+#: Where a line stands in the feed; a feed of text files has names as file_id.
+PLACE_COLUMNS = ["line_id", "file_id", "line_no", "file_name", "arrived_at"]
 ON_TIME_SCHEMA = ", ".join(f"{name} INT" for name in REPORT_FIELDS)
 #: Later than any real report; as a clock row it closes every window.
 END_OF_FEED_S = 2**31 - 1
 
 
+def judged(lines: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of ``lines``, accepted and the typed fields; lines that have these already aren't typed again."""
+    if "accepted" in lines.columns:
+        return lines.select(*columns, "accepted", *REPORT_FIELDS)
+    return with_typed_fields(lines.select(*dict.fromkeys([*columns, "line"])))
+
+
 def on_time_reports(lines: DataFrame, seen_before: int | None, delay_s: int) -> DataFrame:
-    """The valid reports of ``lines`` (file_id, arrived_at, line) that are not late.
+    """The valid reports of ``lines`` (file_id, arrived_at and line, or judged lines) that are not late.
 
     ``seen_before`` is the largest valid time of all files that arrived before these.
     """
-    typed = with_typed_fields(lines.select("file_id", "arrived_at", "line")).where(F.col("accepted"))
+    typed = judged(lines, "file_id", "arrived_at").where(F.col("accepted"))
     files = typed.groupBy("file_id", "arrived_at").agg(F.max("time_s").alias("file_max"))
     # One row for each file of a micro-batch, which the source bounds.
     files = max_before(files, ["arrived_at", "file_id"], "file_max", "in_batch", 1)
@@ -55,17 +66,29 @@ def write_on_time_reports(lines: DataFrame, table: str, delay_s: int) -> Streami
         if batch_id:
             previous = spark.read.schema(ON_TIME_SCHEMA).parquet(f"{table}/reports/{batch_id - 1}")
             before = previous.agg(F.max("time_s")).first()[0]
-        reports = on_time_reports(batch, before, delay_s).persist(StorageLevel.MEMORY_AND_DISK)
+        typed = judged(batch, *PLACE_COLUMNS, "line").withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+        typed.write.mode("overwrite").parquet(f"{table}/lines/{batch_id}")
+        lines = spark.read.schema(typed.schema).parquet(f"{table}/lines/{batch_id}")
         # The largest time of all is never late.
-        times = [t for t in (before, reports.agg(F.max("time_s")).first()[0]) if t is not None]
+        times = [t for t in (before, lines.agg(F.max("time_s")).first()[0]) if t is not None]
+        reports = on_time_reports(lines, before, delay_s)
         reports.unionByName(_clock(spark, max(times, default=None))).write.mode("overwrite").parquet(f"{table}/reports/{batch_id}")
-        reports.unpersist()
 
-    query = lines.writeStream.foreachBatch(add).option("checkpointLocation", f"{table}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+    with few_listing_tasks(lines.sparkSession):
+        query = lines.writeStream.foreachBatch(add).option("checkpointLocation", f"{table}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
     return query
 
 
+def judged_line_stream(spark: SparkSession, table: str, file_id: str = "BIGINT") -> DataFrame:
+    """Every line that the table has taken in, as a stream: its place, accepted, the typed fields, and the text of an invalid line.
+
+    ``file_id`` is that column's type in the feed.
+    """
+    schema = f"line_id BIGINT, file_id {file_id}, line_no INT, file_name STRING, arrived_at TIMESTAMP, line STRING, accepted BOOLEAN, {ON_TIME_SCHEMA}"
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{table.rstrip('/')}/lines")
+
+
 def close_on_time_reports(spark: SparkSession, table: str) -> None:
     """Add the clock row that ends a complete feed."""
     _clock(spark, END_OF_FEED_S).write.mode("overwrite").parquet(f"{table.rstrip('/')}/reports/end")

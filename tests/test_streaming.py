@@ -15,7 +15,7 @@ from roadwatch.operators import feed, radar, stops, traffic, zone
 from roadwatch.session import scratch_path
 from roadwatch.sources.feed_text import feed_text_stream, read_feed_text
 from roadwatch.streaming import jobs as streams
-from roadwatch.streaming import windows
+from roadwatch.streaming import on_time, windows
 from roadwatch.streaming.on_time import on_time_reports, write_on_time_reports
 from roadwatch.streaming.source import feed_line_stream
 
@@ -204,6 +204,27 @@ def test_text_files_stream_into_the_reports(spark):
     assert counts == {(name, sum(n for row, n in plain.items() if row[0] == name)) for name in ("speedfines", "avgspeedfines", "accidents", "rejected")}
 
 
+def test_the_whole_job_types_each_line_once(spark, monkeypatch):
+    work, typed = scratch_path(spark, "typed-once"), []
+    land(make_feed(seed=6, n_files=4), f"{work}/landing")
+    for module in (on_time, streams):
+        typing = module.with_typed_fields
+        monkeypatch.setattr(module, "with_typed_fields", lambda lines, typing=typing: typed.append(1) or typing(lines))
+    streams.run_telematics_feed_stream(feed_line_stream(spark, f"{work}/landing"), work, f"{work}/out")
+    assert len(typed) == 1
+
+
+def test_files_of_a_micro_batch_are_looked_up_in_few_tasks(spark):
+    work = scratch_path(spark, "many-files")
+    n_files = 4 * spark.sparkContext.defaultParallelism + 40
+    spark.createDataFrame([(f"{n},1,95,0,1,0,53,9",) for n in range(n_files)], "line string").repartition(n_files).write.option("maxRecordsPerFile", 1).text(f"{work}/landing")
+    query = write_on_time_reports(feed_text_stream(spark, f"{work}/landing"), f"{work}/on_time", 600)
+    assert spark.read.parquet(f"{work}/on_time/lines/0").count() == n_files
+    log = spark.sparkContext.statusTracker()
+    stages = [log.getStageInfo(stage) for job in log.getJobIdsForGroup(str(query.runId)) for stage in log.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_a_zero_lateness_allowance_is_rejected(spark):
     with pytest.raises(ValueError):
         write_on_time_reports(None, "unused", 0)

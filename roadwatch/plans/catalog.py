@@ -330,9 +330,9 @@ def incremental_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports after two runs that correct them, the first one's files loaded again in the second."""
     path = scratch_path(spark, "refreshed-reports")
-    valid = feed.ingest_with_quarantine(feed_lines(spark, data_dir)).where("accepted")
     for files in _first_half_and_all(feed_files(spark, data_dir)):
-        refresh.refresh_reports(valid.join(files.select("file_id").distinct(), "file_id", "left_semi"), path)
+        lines = feed_lines(spark, data_dir).join(files.select("file_id").distinct(), "file_id", "left_semi")
+        refresh.refresh_reports(feed.ingest_with_quarantine(lines).where("accepted"), path)
     return refresh.refreshed_reports(spark, path)
 
 

@@ -59,14 +59,20 @@ def _hours_to_refresh(lines: DataFrame, added: DataFrame, vehicles: DataFrame) -
     """The hours in which report rows of the ``vehicles`` may change: those of the added lines and of the stop windows and
     passes that they belong to.  There is one value for each hour."""
     first = F.floor((F.col("time_s") - STOP_WINDOW_S + 1) / HOUR_S)
-    hours = {r[0] for r in added.select(F.explode(F.array(first, _hour("time_s")))).distinct().collect()}
+    hours, reach = {r[0] for r in added.select(F.explode(F.array(first, _hour("time_s")))).distinct().collect()}, 1
     while hours:
-        rows = lines.where(F.col("hour").isin([h + d for h in hours for d in (-1, 0, 1)])).join(vehicles, "vid", "left_semi")
+        near = {h + d for h in hours for d in range(-reach, reach + 1)}
+        rows = lines.where(F.col("hour").isin(list(near))).join(vehicles, "vid", "left_semi")
         spans = zone.zone_passes(rows).select(_hour("time1").alias("a"), _hour("time2").alias("b")).where("a < b").distinct().collect()
-        wider = hours.union(*[range(a, b + 1) for a, b in spans if hours.intersection(range(a, b + 1))])
-        if wider == hours:
-            break
+        wider, size = set(hours), 0
+        while size < len(wider):
+            size = len(wider)
+            wider.update(*[range(a, b + 1) for a, b in spans if not wider.isdisjoint(range(a, b + 1))])
         hours = wider
+        if near.issuperset(h + d for h in hours for d in (-1, 1)):
+            break
+        # Passes may go on beyond what was read.  A long chain of them takes few rounds, as each looks further.
+        reach *= 4
     return hours
 
 
@@ -93,8 +99,8 @@ def refresh_reports(reports: DataFrame, path: str) -> None:
     marks = spark.createDataFrame([(h,) for h in hours], "hour BIGINT")
     rows.unionByName(marks, allowMissingColumns=True).write.parquet(f"{work}/reports")
     fresh = spark.read.schema(REPORT_ROWS).parquet(f"{work}/reports")
-    fresh.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(f"{path}/reports")
-    added.repartition("hour").write.mode("append").partitionBy("hour").parquet(f"{path}/lines")
+    fresh.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(f"{path}/reports")
+    added.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(f"{path}/lines")
 
 
 def refreshed_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -4,8 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from roadwatch.operators import feed
-from roadwatch.plans.refresh import refresh_reports, refreshed_reports, report_rows
+from roadwatch.operators import feed, zone
+from roadwatch.plans.refresh import LINES, _hours_to_refresh, refresh_reports, refreshed_reports, report_rows
 from roadwatch.session import scratch_path
 
 from tests.test_streaming import make_feed, rows_of, tables
@@ -37,3 +37,14 @@ def test_nothing_to_take_in(spark):
     path = scratch_path(spark, "refresh-empty")
     refresh_reports(feed.ingest_with_quarantine(lines).where("accepted").limit(0), path)
     assert refreshed_reports(spark, path).count() == 0
+
+
+def test_a_pass_of_many_hours_is_followed_in_few_rounds(spark, monkeypatch):
+    # A made-up vehicle that stands in the control zone for twelve hours, and a line that comes last.
+    rows = [(t, 7, 0, 0, 1, 0, 53, 9, t // 3600) for t in range(0, 12 * 3600, 30)]
+    lines = spark.createDataFrame(rows, LINES)
+    rounds, passes = [], zone.zone_passes
+    monkeypatch.setattr(zone, "zone_passes", lambda reports: rounds.append(1) or passes(reports))
+    added = lines.where(F.col("time_s") == 12 * 3600 - 30)
+    assert _hours_to_refresh(lines, added, added.select("vid")) == set(range(12))
+    assert len(rounds) <= 3
